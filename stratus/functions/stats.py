@@ -1,0 +1,31 @@
+"""Aggregate helpers with results that do not depend on partitioning."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Decimals kept when summing measures: temperatures are stored with 2, wind speeds
+# and coordinates with a few more, humidity and pressure are whole numbers.
+TEMPERATURE_DIGITS = 2
+MEASURE_DIGITS = 6
+WHOLE_DIGITS = 0
+
+
+def exact_mean(x: Column | str, digits: int = MEASURE_DIGITS) -> Column:
+    """Arithmetic mean of the non-null values, null when there are none.
+
+    Values are summed as whole multiples of ``10**-digits`` in a long, so the sum
+    is exact and the same whatever the partitioning or the order in which partial
+    sums meet; one double division then gives the mean. A plain double ``avg``
+    differs in the last bits between runs and between engines, which would break
+    exact comparisons such as ties of daily maxima and rerun checks. Inputs are
+    taken at ``digits`` decimals, so ``digits`` must cover the measure's precision.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    scale = 10**digits
+    units = F.sum(F.round(x * F.lit(scale)).cast("long"))
+    n = F.count(x)
+    return F.when(
+        n > 0, units.cast("double") / (n.cast("double") * F.lit(float(scale)))
+    )
