@@ -56,12 +56,17 @@ def load_lines(
     lines: DataFrame,
     mode: str = IDEMPOTENT,
     strict: bool = False,
+    before: dict[str, int] | None = None,
 ) -> LoadReport:
-    """Load bronze lines (``path, line_no, value``) into the lakehouse."""
+    """Load bronze lines (``path, line_no, value``) into the lakehouse.
+
+    ``before`` may carry the table counts a previous load reported, which saves
+    counting them again when loads run one after another.
+    """
     if mode not in (IDEMPOTENT, APPEND):
         raise ValueError(f"unknown load mode {mode!r}")
     TB.create_tables(spark, lake)
-    report = LoadReport(before=_counts(spark, lake))
+    report = LoadReport(before=dict(before) if before else _counts(spark, lake))
 
     batch = silver.silver_batch(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -109,3 +114,31 @@ def report_frame(spark: SparkSession, report: LoadReport) -> DataFrame:
         report.rows(),
         "table_name string, rows_before bigint, rows_added bigint, rows_after bigint",
     )
+
+
+def rebuild_gold(spark: SparkSession, lake: TB.Lakehouse) -> None:
+    """Replace the fact and both dimensions with ones derived from the whole silver table.
+
+    Readings are the stored silver's (deduplicated, default rows and rows
+    without a date left out); the date and city dimensions are written before
+    the fact. Rebuilding twice gives the same tables.
+    """
+    TB.create_tables(spark, lake)
+    readings = silver.stored_readings(TB.read(spark, lake, TB.SILVER)).where(
+        F.col("obs_date").isNotNull()
+    )
+    readings = readings.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        TB.replace(gold.date_dim_distinct(readings), lake, TB.DATE_DIM)
+        TB.replace(gold.city_dim_distinct(gold.city_dim_prepare(readings)), lake, TB.CITY_DIM)
+        TB.replace(gold.daily_averages(readings), lake, TB.FACT)
+    finally:
+        readings.unpersist()
+
+
+def repair_dimension(spark: SparkSession, lake: TB.Lakehouse, table: str, key: str) -> int:
+    """Rewrite a dimension with one row per key (the smallest); return the rows removed."""
+    stored = TB.read(spark, lake, table)
+    before = stored.count()
+    TB.replace(gold.one_row_per_key(stored, key), lake, table)
+    return before - TB.count_rows(spark, lake, table)
