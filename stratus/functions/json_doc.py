@@ -78,3 +78,15 @@ def as_long(v: Column, v_kind: Column) -> Column:
 def as_string(v: Column, v_kind: Column) -> Column:
     """The text of a JSON string, unchanged; NULL for any other type."""
     return F.when(v_kind == STRING, F.try_variant_get(v, "$", "string"))
+
+
+def with_top_level(doc: Column, key: str, text: Column) -> Column:
+    """JSON text of an object document with top-level ``key`` set to the string ``text``.
+
+    An earlier value of ``key`` is replaced at the top level only; every other
+    field keeps its value and nesting (numbers keep their exact digits).
+    """
+    fields = F.try_variant_get(doc, "$", "map<string,variant>")
+    kept = F.map_filter(fields, lambda k, _: k != F.lit(key))
+    stamped = F.map_concat(kept, F.create_map(F.lit(key), text.cast("variant")))
+    return F.to_json(F.to_variant_object(stamped))

@@ -77,3 +77,30 @@ def read_bronze_text(spark: SparkSession, root: str, day: _dt.date | str | None
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
     return split_files(files, root)
+
+
+LANDING_FILE_ROWS = 50_000
+
+
+def land_documents(documents: DataFrame, root: str) -> None:
+    """Append documents (``ingest_date, document``) as JSON lines under ``root``.
+
+    One folder ``ingest_date=YYYY-MM-DD`` per landing day, many documents per
+    file and at most :data:`LANDING_FILE_ROWS` per file. A document is one
+    line: its JSON text has no raw line break. Landing comes before any
+    transformation, so every field of a document is kept.
+    """
+    (
+        documents.select("ingest_date", "document")
+        .hint("rebalance", "ingest_date")
+        .write.mode("append")
+        .option("maxRecordsPerFile", LANDING_FILE_ROWS)
+        .partitionBy("ingest_date")
+        .text(root)
+    )
+
+
+def read_landed(spark: SparkSession, root: str) -> DataFrame:
+    """``ingest_date, value`` of every line under a bronze root written by :func:`land_documents`."""
+    lines = spark.read.option("basePath", root).text(root)
+    return lines.select(F.col("ingest_date").cast("date").alias("ingest_date"), "value")
