@@ -20,3 +20,16 @@ def city_key(city: Column | str, country: Column | str) -> Column:
         "_", F.coalesce(city, F.lit("None")), F.coalesce(country, F.lit("None"))
     )
     return F.lower(F.replace(joined, F.lit(" "), F.lit("_")))
+
+
+# Characters whose Unicode case folding differs from lower-casing: sharp s folds
+# to "ss", long s to "s" and final sigma to sigma.
+FOLDS = {"ß": "ss", "ẞ": "ss", "ſ": "s", "ς": "σ"}
+
+
+def casefold(text: Column | str) -> Column:
+    """Unicode case folding of a text: lower case with the few special folds of :data:`FOLDS`."""
+    out = F.lower(F.col(text) if isinstance(text, str) else text)
+    for ch, folded in FOLDS.items():
+        out = F.replace(out, F.lit(ch), F.lit(folded))
+    return out

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.calendar import calendar_parts, date_key, day_name, day_of_week, month_name
-from stratus.functions.keys import city_key
+from stratus.functions.keys import casefold, city_key
 from stratus.functions.stamps import iso_timestamp, read_iso_timestamp
 from stratus.jobs import common as C
-from stratus.operators import reports
+from stratus.operators import identity, reports
 
 
 def stored_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +121,34 @@ def iso_timestamp_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     ts = obs.select("timestamp").where(F.col("timestamp").isNotNull()).distinct()
     text = ts.select("timestamp", iso_timestamp(F.col("timestamp")).alias("iso_text"))
     return text.select("timestamp", "iso_text", read_iso_timestamp(F.col("iso_text")).alias("parsed_back"))
+
+
+def resolve_city_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which landed city keys denote one place, by shared position or equal name.
+
+    Two keys are linked when readings of each share a position (coordinates
+    rounded to 2 decimals) or have the same name (trimmed, ``_`` as space,
+    case-folded) with the same country. The identity of a key is the smallest
+    key of its connected group.
+    """
+    readings = C.landed_real_readings(spark, tables_dir).where(F.col("city") != "Unknown")
+    keyed = readings.select(
+        city_key("city", "country").alias("id"),
+        F.round("latitude", 2).alias("lat2"),
+        F.round("longitude", 2).alias("lon2"),
+        casefold(F.trim(F.replace(F.col("city"), F.lit("_"), F.lit(" ")))).alias("name"),
+        "country",
+    ).persist()
+    try:
+        by_position = identity.star_edges(
+            keyed.where(F.col("lat2").isNotNull() & F.col("lon2").isNotNull()), ["lat2", "lon2"], "id"
+        )
+        by_name = identity.star_edges(keyed.where(F.col("country").isNotNull()), ["name", "country"], "id")
+        vertices = keyed.select("id").distinct()
+        labels = identity.connected_components(vertices, by_position.unionByName(by_name))
+    finally:
+        keyed.unpersist()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "component").select(
+        F.col("id").alias("city_key"), F.col("component").alias("identity"), "group_size"
+    )
