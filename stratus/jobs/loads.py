@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas as S
 from stratus.jobs import common as C
+from stratus.jobs import reports
 from stratus.operators import gold, silver
 from stratus.operators.relational import keep_new
 from stratus.plans import daily
@@ -188,3 +189,18 @@ def date_dim_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = seeded_lakehouse(spark, tables_dir, "date-dim-repair")
     daily.repair_dimension(spark, lake, TB.DATE_DIM, "date_key")
     return TB.read(spark, lake, TB.DATE_DIM)
+
+
+# Reference SQL (DuckDB dialect) of the repaired dimensions and the rebuilt fact.
+CITY_DIM_REPAIR_SQL = """
+SELECT city_key, city_name, country, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_key ORDER BY city_name ASC NULLS LAST,
+    country ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST) AS rn
+  FROM stored_cities) WHERE rn = 1
+"""
+DATE_DIM_REPAIR_SQL = "SELECT DISTINCT * FROM stored_dates"
+GOLD_REBUILD_FROM_SILVER_SQL = reports.WITH_STORED_READINGS_SQL + """
+SELECT date_key, city_key, avg(temp_celsius) AS avg_temp_celsius, avg(humidity) AS avg_humidity,
+       avg(pressure) AS avg_pressure, avg(wind_speed) AS avg_wind_speed
+FROM keyed WHERE obs_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -136,7 +136,7 @@ def resolve_city_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
         city_key("city", "country").alias("id"),
         F.round("latitude", 2).alias("lat2"),
         F.round("longitude", 2).alias("lon2"),
-        casefold(F.trim(F.replace(F.col("city"), F.lit("_"), F.lit(" ")))).alias("name"),
+        casefold(F.replace(F.trim(F.col("city")), F.lit("_"), F.lit(" "))).alias("name"),
         "country",
     ).persist()
     try:
@@ -152,3 +152,55 @@ def resolve_city_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("id").alias("city_key"), F.col("component").alias("identity"), "group_size"
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the reports above return. The city key lower-cases like Spark and Python do:
+# a dotted capital I becomes "i" plus a combining dot above (U+0307).
+CITY_KEY_SQL = (
+    "lower(replace(replace(concat_ws('_', coalesce({city}, 'None'), coalesce({country}, 'None')), "
+    "' ', '_'), 'İ', 'i' || chr(775)))"
+)
+STORED_READINGS_SQL = """
+SELECT city, country, latitude, longitude, temp_celsius, temp_fahrenheit, humidity, pressure,
+       wind_speed, description, timestamp, obs_date
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY city, timestamp
+    ORDER BY country ASC NULLS LAST, latitude ASC NULLS LAST, longitude ASC NULLS LAST,
+             temp_celsius ASC NULLS LAST, temp_fahrenheit ASC NULLS LAST, humidity ASC NULLS LAST,
+             pressure ASC NULLS LAST, wind_speed ASC NULLS LAST, description ASC NULLS LAST,
+             obs_date ASC NULLS LAST) AS rn
+  FROM stored_observations
+  WHERE timestamp IS NOT NULL
+    AND NOT coalesce(city = 'Unknown' AND country = 'Unknown'
+                     AND timestamp = TIMESTAMPTZ '1900-01-01 00:00:00+00', false)
+) WHERE rn = 1
+"""
+WITH_STORED_READINGS_SQL = (
+    f"WITH readings AS ({STORED_READINGS_SQL}), keyed AS (SELECT *, "
+    f"{CITY_KEY_SQL.format(city='city', country='country')} AS city_key, "
+    "CAST(strftime(obs_date, '%Y%m%d') AS BIGINT) AS date_key FROM readings) "
+)
+MONTHLY_CITY_CLIMATE_SQL = WITH_STORED_READINGS_SQL + """
+SELECT city_key, CAST(year(obs_date) AS BIGINT) AS year, CAST(month(obs_date) AS BIGINT) AS month,
+       count(*) AS readings, avg(temp_celsius) AS avg_temp_celsius,
+       min(temp_celsius) AS min_temp_celsius, max(temp_celsius) AS max_temp_celsius,
+       avg(humidity) AS avg_humidity, avg(wind_speed) AS avg_wind_speed
+FROM keyed GROUP BY 1, 2, 3
+"""
+COUNTRY_DAILY_SUMMARY_SQL = WITH_STORED_READINGS_SQL + """
+SELECT country, obs_date, count(DISTINCT city_key) AS cities, count(*) AS readings,
+       avg(temp_celsius) AS avg_temp_celsius
+FROM keyed GROUP BY 1, 2
+"""
+DAILY_TEMPERATURE_RANGE_SQL = WITH_STORED_READINGS_SQL + """
+SELECT date_key, city_key, count(*) AS readings, min(temp_celsius) AS min_temp_celsius,
+       max(temp_celsius) AS max_temp_celsius, max(temp_celsius) - min(temp_celsius) AS range_celsius
+FROM keyed GROUP BY 1, 2
+"""
+WEEKDAY_PROFILE_SQL = WITH_STORED_READINGS_SQL + """
+SELECT city_key, CAST(isodow(obs_date) - 1 AS BIGINT) AS day_of_week, dayname(obs_date) AS day_name,
+       count(*) AS readings, avg(temp_celsius) AS avg_temp_celsius
+FROM keyed GROUP BY 1, 2, 3
+"""
