@@ -39,7 +39,7 @@ def split_files(files: DataFrame, root: str) -> DataFrame:
     blank lines are kept as ``''``. ``path`` is relative to ``root``.
     """
     root = root.rstrip("/") + "/"
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
     rel = F.regexp_replace(F.col("file_path"), r"^.*?" + _escape_root(root), "")
     return files.select(
         rel.alias("path"),
