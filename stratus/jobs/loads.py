@@ -58,7 +58,7 @@ def silver_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lake = seeded_lakehouse(spark, tables_dir, "silver-sink")
     batch = C.landed_readings(spark, tables_dir)
-    added = keep_new(batch, TB.read(spark, lake, TB.SILVER), silver.READING_KEY)
+    added = silver.new_readings(batch, TB.read(spark, lake, TB.SILVER))
     staged = added.select(*S.SILVER_COLUMNS).checkpoint(eager=True)
     TB.append(staged, lake, TB.SILVER)
     return staged

@@ -11,7 +11,7 @@ from stratus import schemas as S
 from stratus.functions.calendar import iso_date, parse_iso_stamp
 from stratus.functions.temperature import kelvin_to_celsius, kelvin_to_fahrenheit
 from stratus.operators.documents import EXTRACTED_COLUMNS, inspect_lines
-from stratus.operators.relational import keep_smallest
+from stratus.operators.relational import keep_new, keep_smallest
 
 LINE_KEY = ["path", "line_no"]
 READING_KEY = ["city", "timestamp"]
@@ -143,6 +143,45 @@ def dedup_readings(rows: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFr
     return keep_smallest(rows.select(*S.SILVER_COLUMNS), keys, order)
 
 
+# Two rows of one reading (same city and instant) have dates at most this many
+# days apart: a row's date is that of its stamp text, which lies within a day of
+# the instant's UTC date whatever offset the text carries.
+DATE_MARGIN_DAYS = 2
+
+
+def touched_dates(rows: DataFrame, margin: int = 0) -> DataFrame:
+    """The distinct dates of ``rows``, widened by ``margin`` days on each side.
+
+    Its size is bounded by the number of calendar days the rows span, so it is
+    broadcast: joined to a table partitioned by ``obs_date`` it prunes the
+    table's partitions at run time.
+    """
+    dates = rows.select("obs_date").where(F.col("obs_date").isNotNull())
+    if margin:
+        dates = dates.select(
+            F.explode(
+                F.sequence(F.date_sub("obs_date", margin), F.date_add("obs_date", margin))
+            ).alias("obs_date")
+        )
+    return F.broadcast(dates.distinct())
+
+
+def rows_of_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
+    """Rows of a silver table (partitioned by ``obs_date``) on the given dates."""
+    return table.join(dates, "obs_date", "left_semi")
+
+
+def new_readings(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows whose reading (city, timestamp) a silver table does not hold yet.
+
+    Only the table's partitions within :data:`DATE_MARGIN_DAYS` of the rows'
+    dates can hold such a reading (accepted rows always have a date), so a
+    daily load reads a few partitions of silver, not all of it.
+    """
+    near = rows_of_dates(table, touched_dates(rows, DATE_MARGIN_DAYS))
+    return keep_new(rows, near, READING_KEY)
+
+
 def silver_batch(lines: DataFrame) -> DataFrame:
     """Deduplicated silver rows of a set of bronze lines, the default row included."""
     return dedup_readings(flatten(lines, keep=()))
@@ -179,6 +218,9 @@ __all__ = [
     "distinct_lines",
     "flatten",
     "is_default_reading",
+    "new_readings",
+    "rows_of_dates",
+    "touched_dates",
     "quarantine",
     "sentinel_report",
     "silver_batch",

@@ -72,7 +72,7 @@ def load_lines(
     try:
         # 1. silver
         stored_silver = TB.read(spark, lake, TB.SILVER)
-        new_rows = batch if mode == APPEND else keep_new(batch, stored_silver, silver.READING_KEY)
+        new_rows = batch if mode == APPEND else silver.new_readings(batch, stored_silver)
         TB.append(new_rows, lake, TB.SILVER)
 
         # 2. rejects, keyed by line so that a rerun adds none
@@ -97,9 +97,8 @@ def load_lines(
         if mode == APPEND:
             TB.append(gold.daily_averages(real), lake, TB.FACT)
         else:
-            touched = real.select("obs_date").where(F.col("obs_date").isNotNull()).distinct()
             after = silver.stored_readings(
-                TB.read(spark, lake, TB.SILVER).join(touched, "obs_date", "left_semi")
+                silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), silver.touched_dates(real))
             )
             TB.overwrite_partitions(gold.daily_averages(after), lake, TB.FACT)
     finally:

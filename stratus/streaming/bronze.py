@@ -82,7 +82,7 @@ def stream_silver(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = silver.silver_batch(batch.select("path", "line_no", "value"))
-        TB.append(keep_new(rows, TB.read(spark, lake, TB.SILVER), silver.READING_KEY), lake, TB.SILVER)
+        TB.append(silver.new_readings(rows, TB.read(spark, lake, TB.SILVER)), lake, TB.SILVER)
 
     TB.create_tables(spark, lake)
     return _run(bronze_stream(spark, bronze_root, files_per_batch), checkpoint, handle)
@@ -120,10 +120,9 @@ def stream_daily_averages(
         rows = silver.without_default(silver.silver_batch(batch.select("path", "line_no", "value")))
         rows = rows.persist()
         try:
-            TB.append(keep_new(rows, TB.read(spark, lake, TB.SILVER), silver.READING_KEY), lake, TB.SILVER)
-            touched = rows.select("obs_date").where(F.col("obs_date").isNotNull()).distinct()
+            TB.append(silver.new_readings(rows, TB.read(spark, lake, TB.SILVER)), lake, TB.SILVER)
             readings = silver.stored_readings(
-                TB.read(spark, lake, TB.SILVER).join(touched, "obs_date", "left_semi")
+                silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), silver.touched_dates(rows))
             )
             (
                 gold.daily_averages(readings, with_readings=True)
