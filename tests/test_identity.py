@@ -55,3 +55,37 @@ def test_resolve_city_identities_groups(spark, data_dir):
         assert by_key[r.identity].identity == r.identity
         size = sum(1 for x in rows if x.identity == r.identity)
         assert r.group_size == size
+
+
+def test_resolve_city_identities_match_union_find_over_readings(spark, data_dir):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pyspark.sql import functions as F
+
+    from stratus.functions.keys import city_key
+    from stratus.jobs import common as C
+    from stratus.jobs import reports
+
+    folder = f"{data_dir}/sf0.01"
+    rows = (
+        C.landed_real_readings(spark, folder)
+        .where(F.col("city") != "Unknown")
+        .select("city", "country", "latitude", "longitude", city_key("city", "country").alias("k"))
+        .collect()
+    )
+
+    def r2(x):
+        return Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    edges, first = [], {}
+    for r in rows:
+        links = []
+        if r.latitude is not None and r.longitude is not None:
+            links.append(("position", r2(r.latitude), r2(r.longitude)))
+        if r.country is not None:
+            links.append(("name", r.city.strip().replace("_", " ").casefold(), r.country))
+        for link in links:
+            edges.append((first.setdefault(link, r.k), r.k))
+    expected = _union_find(sorted({r.k for r in rows}), edges)
+    got = {r.city_key: r.identity for r in reports.resolve_city_identities(spark, folder).collect()}
+    assert got == expected
