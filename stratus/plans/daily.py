@@ -7,7 +7,7 @@ Two modes:
   from the stored silver after the load and overwritten. Running a batch again
   changes nothing, and a rerun after a failure part-way repairs the tables,
   because dimensions and dates come from the whole batch.
-* ``append``: the original behaviour. Every batch row and batch average is
+* ``append``: plain appends. Every batch row and batch average is
   appended without looking at stored silver, fact or dates; only the city
   dimension is guarded against stored keys.
 
