@@ -9,7 +9,7 @@ from stratus.functions.calendar import calendar_parts, date_key, day_name, day_o
 from stratus.functions.keys import casefold, city_key
 from stratus.functions.stamps import iso_timestamp, read_iso_timestamp
 from stratus.jobs import common as C
-from stratus.operators import identity, reports
+from stratus.operators import gold, identity, reports
 
 
 def stored_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,6 +154,31 @@ def resolve_city_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+def identity_daily_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily means of the landed readings per resolved place instead of per raw city key.
+
+    Spellings and country variants of one place (see :func:`resolve_city_identities`)
+    share one row per day; ``city_keys`` counts the keys merged into it. Readings
+    of city ``Unknown`` keep their own key as identity.
+    """
+    readings = C.landed_real_readings(spark, tables_dir)
+    identities = resolve_city_identities(spark, tables_dir).select("city_key", "identity")
+    keyed = gold.fact_prepare(readings).join(identities, "city_key", "left").select(
+        "date_key",
+        "city_key",
+        F.coalesce("identity", "city_key").alias("identity"),
+        "avg_temp_celsius",
+        "avg_humidity",
+        "avg_pressure",
+        "avg_wind_speed",
+    )
+    return keyed.groupBy("date_key", "identity").agg(
+        F.count_distinct("city_key").alias("city_keys"),
+        F.count(F.lit(1)).alias("readings"),
+        *gold.mean_measures(),
+    )
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
 # the reports above return. The city key lower-cases like Spark and Python do:
 # a dotted capital I becomes "i" plus a combining dot above (U+0307).

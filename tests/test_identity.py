@@ -89,3 +89,19 @@ def test_resolve_city_identities_match_union_find_over_readings(spark, data_dir)
     expected = _union_find(sorted({r.k for r in rows}), edges)
     got = {r.city_key: r.identity for r in reports.resolve_city_identities(spark, folder).collect()}
     assert got == expected
+
+
+def test_identity_daily_averages_keep_every_reading(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from stratus.jobs import common as C
+    from stratus.jobs import reports
+    from stratus.operators import gold
+
+    folder = f"{data_dir}/sf0.01"
+    merged = reports.identity_daily_averages(spark, folder)
+    per_day = {r.date_key: r.n for r in merged.groupBy("date_key").agg(F.sum("readings").alias("n")).collect()}
+    daily = gold.daily_averages(C.landed_real_readings(spark, folder), with_readings=True)
+    expected = {r.date_key: r.n for r in daily.groupBy("date_key").agg(F.sum("readings").alias("n")).collect()}
+    assert per_day == expected
+    assert merged.count() == merged.select("date_key", "identity").distinct().count()
