@@ -59,6 +59,17 @@ def kind(v: Column, schema: Column) -> Column:
     )
 
 
+def container_kind(v: Column) -> Column:
+    """absent, null, object, array or ``other`` (any scalar), without deriving a schema."""
+    return (
+        F.when(v.isNull(), F.lit(ABSENT))
+        .when(F.is_variant_null(v), F.lit(NULL))
+        .when(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(OBJECT))
+        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit(ARRAY))
+        .otherwise(F.lit("other"))
+    )
+
+
 def as_double(v: Column, v_kind: Column) -> Column:
     """The value of a JSON number as a double; NULL for any other type."""
     return F.when(v_kind == NUMBER, F.try_variant_get(v, "$", "double"))

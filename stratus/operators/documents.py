@@ -82,14 +82,21 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         *[J.at(F.col("_doc"), p).alias(f"_v_{n}") for n, p in LEAF_PATHS.items()],
     )
     names = list(PARENT_PATHS) + list(LEAF_PATHS)
+    # Leaves are typed by their schema (cheap for a scalar); containers only need
+    # to be told apart as object, array or anything else, which avoids deriving
+    # the schema of a whole sub-document.
     types = subdocs.select(
-        *base, "parsed", *[_v(n) for n in names], *[J.type_name(_v(n)).alias(f"_t_{n}") for n in names]
+        *base,
+        "parsed",
+        *[_v(n) for n in names],
+        *[J.type_name(_v(n)).alias(f"_t_{n}") for n in LEAF_PATHS],
     )
     kinds = types.select(
         *base,
         "parsed",
         *[_v(n) for n in names],
-        *[J.kind(_v(n), F.col(f"_t_{n}")).alias(f"_k_{n}") for n in names],
+        *[J.container_kind(_v(n)).alias(f"_k_{n}") for n in PARENT_PATHS],
+        *[J.kind(_v(n), F.col(f"_t_{n}")).alias(f"_k_{n}") for n in LEAF_PATHS],
     )
 
     def allowed(name: str, *ok: str) -> Column:

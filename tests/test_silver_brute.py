@@ -59,3 +59,46 @@ def test_silver_dedup_and_daily_match(spark, data_dir, name):
         r = daily[k]
         assert _close(r.avg_temp_celsius, t) and _close(r.avg_humidity, h)
         assert _close(r.avg_pressure, p) and _close(r.avg_wind_speed, w)
+
+
+def test_reasons_of_odd_shapes_match(spark):
+    # Made-up lines with containers of the wrong JSON type, empty or extra elements.
+    base = {
+        "coord": {"lat": 1.0, "lon": 2.0},
+        "weather": [{"description": "x"}],
+        "main": {"temp": 280.0, "humidity": 50, "pressure": 1000},
+        "wind": {"speed": 1.0},
+        "sys": {"country": "XX"},
+        "name": "A",
+        "timestamp": "2026-10-01T00:00:00",
+    }
+    import json
+
+    variants = [
+        {**base, "main": 5},
+        {**base, "main": [1]},
+        {**base, "sys": []},
+        {**base, "sys": None},
+        {**base, "coord": "here"},
+        {**base, "weather": {}},
+        {**base, "weather": []},
+        {**base, "weather": [{}]},
+        {**base, "weather": [5]},
+        {**base, "weather": [{"description": "y"}, {"description": "z"}]},
+        {**base, "wind": None},
+        {**base, "main": {"temp": {"v": 1}}},
+        {**base, "name": {"first": "A"}},
+        {**base, "name": True},
+        base,
+    ]
+    lines = [(f"f{i}", 1, json.dumps(v)) for i, v in enumerate(variants)]
+    df = spark.createDataFrame(lines, "path string, line_no int, value string")
+    got = {
+        r.path: (r.reason, list(r.missing_paths or []))
+        for r in documents.inspect_lines(df).select("path", "reason", "missing_paths").collect()
+    }
+    for path, _, value in lines:
+        reason, missing, _ = brute.classify(value)
+        assert got[path][0] == reason, (value, got[path], reason)
+        if reason is None:
+            assert got[path][1] == missing, value
