@@ -95,8 +95,9 @@ def stream_rejects(
     """Append each micro-batch's rejected lines, each (path, line_no) once."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        rejects = silver.quarantine(batch.select("path", "line_no", "value"))
-        TB.append(keep_new(rejects, TB.read(spark, lake, TB.REJECTS), silver.LINE_KEY), lake, TB.REJECTS)
+        lines = batch.select("path", "line_no", "value")
+        stored = daily.rejects_of_folders(TB.read(spark, lake, TB.REJECTS), lines)
+        TB.append(keep_new(silver.quarantine(lines), stored, silver.LINE_KEY), lake, TB.REJECTS)
 
     TB.create_tables(spark, lake)
     return _run(bronze_stream(spark, bronze_root, files_per_batch), checkpoint, handle)
