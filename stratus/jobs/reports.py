@@ -229,3 +229,26 @@ SELECT city_key, CAST(isodow(obs_date) - 1 AS BIGINT) AS day_of_week, dayname(ob
        count(*) AS readings, avg(temp_celsius) AS avg_temp_celsius
 FROM keyed GROUP BY 1, 2, 3
 """
+QUARTERLY_COUNTRY_ROLLUP_SQL = WITH_STORED_READINGS_SQL + """
+SELECT 'country_quarter' AS level, country, CAST(year(obs_date) AS BIGINT) AS year,
+       CAST(quarter(obs_date) AS BIGINT) AS quarter, count(*) AS readings, avg(temp_celsius) AS avg_temp_celsius
+FROM keyed GROUP BY country, year(obs_date), quarter(obs_date)
+UNION ALL
+SELECT 'country', country, NULL, NULL, count(*), avg(temp_celsius) FROM keyed GROUP BY country
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, count(*), avg(temp_celsius) FROM keyed
+"""
+_STORED_DATES_SQL = "(SELECT DISTINCT obs_date FROM stored_observations WHERE obs_date IS NOT NULL)"
+DATE_KEYS_SQL = f"""
+SELECT obs_date, CAST(year(obs_date) * 10000 + month(obs_date) * 100 + day(obs_date) AS BIGINT) AS date_key
+FROM {_STORED_DATES_SQL}
+"""
+CALENDAR_PARTS_SQL = f"""
+SELECT obs_date, CAST(year(obs_date) AS BIGINT) AS year, CAST(month(obs_date) AS BIGINT) AS month,
+       CAST(day(obs_date) AS BIGINT) AS day, CAST((month(obs_date) - 1) // 3 + 1 AS BIGINT) AS quarter
+FROM {_STORED_DATES_SQL}
+"""
+DAY_OF_WEEK_SQL = f"SELECT obs_date, CAST(isodow(obs_date) - 1 AS BIGINT) AS day_of_week FROM {_STORED_DATES_SQL}"
+DAY_MONTH_NAMES_SQL = (
+    f"SELECT obs_date, dayname(obs_date) AS day_name, monthname(obs_date) AS month_name FROM {_STORED_DATES_SQL}"
+)
