@@ -252,3 +252,32 @@ DAY_OF_WEEK_SQL = f"SELECT obs_date, CAST(isodow(obs_date) - 1 AS BIGINT) AS day
 DAY_MONTH_NAMES_SQL = (
     f"SELECT obs_date, dayname(obs_date) AS day_name, monthname(obs_date) AS month_name FROM {_STORED_DATES_SQL}"
 )
+ORPHAN_FACT_CHECK_SQL = WITH_STORED_READINGS_SQL + """
+, facts AS (SELECT DISTINCT date_key, city_key FROM keyed)
+SELECT f.date_key, f.city_key, c.city_key IS NULL AS missing_city, d.date_key IS NULL AS missing_date
+FROM facts f
+LEFT JOIN (SELECT DISTINCT city_key FROM stored_cities) c ON f.city_key = c.city_key
+LEFT JOIN (SELECT DISTINCT date_key FROM stored_dates) d ON f.date_key = d.date_key
+WHERE c.city_key IS NULL OR d.date_key IS NULL
+"""
+DIMENSION_KEY_AUDIT_SQL = """
+SELECT 'city_dim' AS table_name, city_key AS key_value, count(*) AS rows,
+       count(DISTINCT (city_key, city_name, country, latitude, longitude)) AS distinct_rows
+FROM stored_cities GROUP BY city_key HAVING count(*) >= 2
+UNION ALL
+SELECT 'date_dim', CAST(date_key AS VARCHAR), count(*),
+       count(DISTINCT (date_key, full_date, year, month, day, day_of_week, day_name, month_name, quarter))
+FROM stored_dates GROUP BY date_key HAVING count(*) >= 2
+"""
+CITY_KEY_COLLISIONS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT city, country FROM stored_observations),
+keyed AS (SELECT city, {CITY_KEY_SQL.format(city='city', country='country')} AS city_key FROM pairs)
+SELECT city_key, count(*) AS spellings, list_sort(list_distinct(list(city))) AS examples
+FROM keyed GROUP BY city_key HAVING count(*) >= 2
+"""
+OBSERVATION_GAPS_SQL = WITH_STORED_READINGS_SQL + """
+, days AS (SELECT DISTINCT city_key, obs_date FROM keyed WHERE obs_date IS NOT NULL),
+nxt AS (SELECT city_key, obs_date, lead(obs_date) OVER (PARTITION BY city_key ORDER BY obs_date) AS nx FROM days)
+SELECT city_key, obs_date + 1 AS gap_start, nx - 1 AS gap_end, CAST(nx - obs_date - 1 AS INTEGER) AS days
+FROM nxt WHERE nx - obs_date > 1
+"""
