@@ -281,3 +281,26 @@ nxt AS (SELECT city_key, obs_date, lead(obs_date) OVER (PARTITION BY city_key OR
 SELECT city_key, obs_date + 1 AS gap_start, nx - 1 AS gap_end, CAST(nx - obs_date - 1 AS INTEGER) AS days
 FROM nxt WHERE nx - obs_date > 1
 """
+TEMPERATURE_ANOMALIES_SQL = WITH_STORED_READINGS_SQL + """
+, rows AS (SELECT * FROM keyed WHERE temp_celsius IS NOT NULL),
+stats AS (SELECT city_key, year(obs_date) AS y, month(obs_date) AS m, avg(temp_celsius) AS group_mean,
+                 stddev_pop(temp_celsius) AS sd FROM rows GROUP BY 1, 2, 3)
+SELECT r.city, r.timestamp, r.city_key, r.temp_celsius, s.group_mean,
+       (r.temp_celsius - s.group_mean) / s.sd AS z
+FROM rows r JOIN stats s
+  ON r.city_key = s.city_key AND year(r.obs_date) = s.y AND month(r.obs_date) = s.m
+WHERE s.sd > 0 AND abs(r.temp_celsius - s.group_mean) / s.sd > 3
+"""
+DAY_OVER_DAY_CHANGE_SQL = WITH_STORED_READINGS_SQL + """
+, daily AS (SELECT city_key, date_key, avg(temp_celsius) AS avg_temp_celsius FROM keyed GROUP BY 1, 2),
+prev AS (SELECT *, lag(date_key) OVER w AS prev_date_key, lag(avg_temp_celsius) OVER w AS prev_avg
+         FROM daily WINDOW w AS (PARTITION BY city_key, date_key IS NULL ORDER BY date_key))
+SELECT city_key, date_key, avg_temp_celsius, prev_date_key, prev_avg, avg_temp_celsius - prev_avg AS change FROM prev
+"""
+ROLLING_7DAY_AVERAGE_SQL = WITH_STORED_READINGS_SQL + """
+, daily AS (SELECT city_key, obs_date, date_key, avg(temp_celsius) AS a FROM keyed GROUP BY 1, 2, 3)
+SELECT city_key, date_key,
+       count(a) OVER w AS days_in_window, avg(a) OVER w AS rolling_avg
+FROM daily
+WINDOW w AS (PARTITION BY city_key ORDER BY obs_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""

@@ -169,7 +169,8 @@ def temperature_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFr
 
 def day_over_day_change(readings: DataFrame) -> DataFrame:
     daily = keyed(readings).groupBy("city_key", "date_key").agg(_temp_mean())
-    w = Window.partitionBy("city_key").orderBy("date_key")
+    # A day without a date has no earlier day and is no earlier day of another.
+    w = Window.partitionBy("city_key", F.col("date_key").isNull()).orderBy("date_key")
     return daily.select(
         "city_key",
         "date_key",
