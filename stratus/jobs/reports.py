@@ -304,3 +304,25 @@ SELECT city_key, date_key,
 FROM daily
 WINDOW w AS (PARTITION BY city_key ORDER BY obs_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
+# Means below are summed in whole units of the measure's precision (0.01 degC,
+# 1e-6 m/s), as the jobs do, so equal means compare equal in both engines.
+HOTTEST_CITY_PER_DAY_SQL = WITH_STORED_READINGS_SQL + """
+, daily AS (
+  SELECT date_key, city_key,
+         CAST(sum(CAST(round(temp_celsius * 100) AS BIGINT)) AS DOUBLE)
+           / (CAST(count(temp_celsius) AS DOUBLE) * 100.0) AS avg_temp_celsius
+  FROM keyed GROUP BY 1, 2 HAVING count(temp_celsius) > 0),
+top AS (SELECT *, max(avg_temp_celsius) OVER (PARTITION BY date_key) AS best FROM daily)
+SELECT date_key, city_key, avg_temp_celsius FROM top
+WHERE avg_temp_celsius >= best - 1e-9 * abs(best)
+"""
+WINDIEST_DAYS_TOP10_SQL = WITH_STORED_READINGS_SQL + """
+, daily AS (
+  SELECT city_key, date_key,
+         CAST(sum(CAST(round(wind_speed * 1000000) AS BIGINT)) AS DOUBLE)
+           / (CAST(count(wind_speed) AS DOUBLE) * 1000000.0) AS avg_wind_speed
+  FROM keyed GROUP BY 1, 2 HAVING count(wind_speed) > 0),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY city_key ORDER BY avg_wind_speed DESC, date_key)
+                          AS INTEGER) AS rank FROM daily)
+SELECT city_key, date_key, avg_wind_speed, rank FROM ranked WHERE rank <= 10
+"""
