@@ -66,7 +66,7 @@ def read_bronze_text(spark: SparkSession, root: str, day: _dt.date | str | None
     """
     location = root.rstrip("/") + ("/" + day_prefix(day) if day is not None else "")
     try:
-        files = spark.read.option("wholetext", "true").text(location)
+        files = spark.read.text(location, wholetext=True)
     except Exception as err:  # a day that has no folder yet
         if "PATH_NOT_FOUND" not in str(err):
             raise

@@ -195,3 +195,47 @@ def stream_hourly_city_counts(
     )
     query.awaitTermination()
     return query
+
+
+def late_readings(lines: DataFrame, lateness: str = "1 day") -> DataFrame:
+    """Accepted readings whose line landed more than ``lateness`` after the observation.
+
+    Works on a batch of lines or on :func:`bronze_stream`; needs no state, since
+    each line is judged by its own timestamp and landing time. Default rows and
+    readings without a timestamp carry no observation time and are left out.
+    ``hours_late`` is the delay from observation to landing.
+    """
+    rows = silver.without_default(
+        silver.flatten(lines.select("path", "line_no", "value", "landed_at"), keep=("path", "line_no", "landed_at"))
+    )
+    late = rows.where(
+        F.col("timestamp").isNotNull()
+        & (F.col("landed_at") > F.col("timestamp") + F.expr(f"INTERVAL {lateness}"))
+    )
+    seconds = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("timestamp"))
+    return late.select(
+        "path", "line_no", "city", "country", "timestamp", "obs_date", "landed_at",
+        (seconds / F.lit(3_600_000_000.0)).alias("hours_late"),
+    )
+
+
+def stream_late_alerts(
+    spark: SparkSession, bronze_root: str, out: str, checkpoint: str,
+    files_per_batch: int = FILES_PER_BATCH, lateness: str = "1 day",
+) -> StreamingQuery:
+    """Append :func:`late_readings` of every newly landed file to a Parquet folder.
+
+    The file sink commits each micro-batch with the checkpoint, so a restarted
+    stream neither repeats nor skips an alert.
+    """
+    alerts = late_readings(bronze_stream(spark, bronze_root, files_per_batch), lateness)
+    query = (
+        alerts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query

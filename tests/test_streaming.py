@@ -105,3 +105,33 @@ def test_new_rows_match_batch_anti_join(spark, tmp_path):
     lines = read_bronze_text(spark, root)
     batch = silver.silver_batch(lines)
     assert keep_new(batch, batch.limit(0), silver.READING_KEY).count() == batch.count()
+
+
+def test_stream_late_alerts_flag_each_late_reading_once(spark, tmp_path):
+    root, check, out = str(tmp_path / "bronze"), str(tmp_path / "check"), str(tmp_path / "late")
+    edge = ("ingest_date=2026-10-01/e.json", 5, [
+        _doc("Delta", "2026-09-30T05:00:00", 285.15),  # landed exactly one day later: not late
+        _doc("Eps", "2026-09-30T04:59:59", 285.15),  # one second more: late
+        _doc("Zeta", None, 285.15),  # no observation time
+    ])
+    _write(root, FILES[:2])
+    B.stream_late_alerts(spark, root, out, check, files_per_batch=1)
+    _write(root, FILES[2:] + [edge])
+    B.stream_late_alerts(spark, root, out, check, files_per_batch=1)
+    B.stream_late_alerts(spark, root, out, check, files_per_batch=1)
+    alerts = spark.read.parquet(out)
+    got = sorted((r.path, r.line_no, r.city, round(r.hours_late, 9)) for r in alerts.collect())
+    assert got == [
+        ("ingest_date=2026-10-01/e.json", 2, "Eps", round(24 + 1 / 3600, 9)),
+        ("ingest_date=2026-10-02/d.json", 1, "Gamma", 11 * 24 - 1),
+    ]
+    batch = B.late_readings(read_bronze_text(spark, root))
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, alerts.select(*batch.columns).collect()))
+
+
+def test_bronze_text_numbers_lines_within_each_file(spark, tmp_path):
+    root = str(tmp_path / "bronze")
+    _write(root, FILES)
+    got = sorted((r.path, r.line_no, r.value) for r in read_bronze_text(spark, root).collect())
+    expected = sorted((rel, n, line) for rel, _, lines in FILES for n, line in enumerate(lines, 1))
+    assert got == expected
