@@ -1,12 +1,12 @@
 """Connected components of a link graph, with Spark joins and aggregates.
 
-Used to resolve which city keys denote one place. Each round every vertex
-takes the smallest label among itself and its neighbours, then jumps to the
-label of its label; the loop ends when no label changes, which takes a number
-of rounds that grows with the logarithm of the component diameter rather
-than with its size. Every round's labels are checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor costs at most
-one round.
+Used to resolve which city keys denote one place. Every round links the
+neighbours of each vertex to the smallest id among them, first towards larger
+ids and then towards smaller ones. Long chains fold in half each time, so the
+number of rounds grows with the logarithm of a component's size. Each round's
+links are written to the shared folder and read back, which keeps the lineage
+short, the size estimates real, and the work of a finished round safe from a
+lost executor.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.session import shared_dir
-
-MAX_ROUNDS = 64
+from stratus.session import written
 
 
 def star_edges(members: DataFrame, group_cols: list[str], vertex: str) -> DataFrame:
@@ -33,43 +31,46 @@ def star_edges(members: DataFrame, group_cols: list[str], vertex: str) -> DataFr
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Every neighbour above a vertex is linked to the smallest id around that vertex."""
+    around = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = around.groupBy("src").agg(F.min("dst").alias("_least"))
+    return (
+        around.join(least, "src")
+        .where("dst > src")
+        .select(F.col("dst").alias("src"), F.least("_least", "src").alias("dst"))
+        .distinct()
+    )
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """A vertex and its neighbours below it are linked to the smallest of them."""
+    least = links.groupBy("src").agg(F.min("dst").alias("_least"))
+    below = links.join(least, "src").where("dst > _least").select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    return below.unionByName(least.withColumnRenamed("_least", "dst")).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component`` for every vertex: the smallest id reachable from it.
 
     ``vertices`` has ``id``; ``edges`` has ``src, dst`` and is taken as undirected.
+    Links with a null end are ignored.
     """
-    shared_dir(vertices.sparkSession)
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint(eager=True)
+    links = written(
+        edges.where("src <> dst")
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        .distinct(),
+        "links",
+    )
+    before = None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))).first()
+        if state == before or state[0] == 0:
+            break
+        before = state
+        links = written(_link_smaller(_link_larger(links)), "links")
+    roots = links.select(F.col("src").alias("id"), F.col("dst").alias("_root"))
+    return (
+        vertices.select("id").distinct().join(roots, "id", "left")
+        .select("id", F.coalesce("_root", "id").alias("component"))
     )
-    labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "component"
-        )
-        spread = (
-            labels.unionByName(offered)
-            .groupBy("id")
-            .agg(F.min("component").alias("component"))
-            .checkpoint(eager=True)
-        )
-        pointer = spread.select(F.col("id").alias("_via"), F.col("component").alias("_next"))
-        jumped = (
-            spread.join(pointer, F.col("component") == F.col("_via"), "left")
-            .select("id", F.least("component", F.coalesce("_next", "component")).alias("component"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -36,6 +36,21 @@ def test_components_match_union_find(spark):
     assert got == _union_find(ids, edges)
 
 
+def test_a_descending_chain_resolves_to_its_smallest_id(spark):
+    n = 1000
+    vertices = spark.range(n)
+    links = spark.range(n - 1).selectExpr("id + 1 AS src", "id AS dst")
+    got = identity.connected_components(vertices, links)
+    assert got.count() == n
+    assert got.where("component <> 0").count() == 0
+
+
+def test_components_without_links_or_vertices(spark):
+    none = spark.createDataFrame([], "src long, dst long")
+    assert [tuple(r) for r in identity.connected_components(spark.range(1), none).collect()] == [(0, 0)]
+    assert identity.connected_components(spark.range(0), none).count() == 0
+
+
 def test_star_edges_link_each_member_to_the_smallest(spark):
     members = spark.createDataFrame(
         [("b", 1), ("a", 1), ("c", 1), ("a", 1), ("d", 2)], "id string, g int"
