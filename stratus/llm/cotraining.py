@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.text import map_texts, texts_as_bytes
+from stratus.llm.text import map_texts, texts_as_bytes, word_hashes
 
 GRAMS = 2048  # hashed runs of three bytes in the text view
 SOURCES, LANGS = 32, 16  # hashed values in the page view
@@ -33,18 +33,20 @@ _KINDS = [
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
-    """Per text: how often each hashed run of three bytes occurs, damped and scaled to length 1; then how varied they are."""
+    """Per text: how often each hashed run of three bytes occurs, damped and scaled to length 1; then how varied they and the words are."""
     data, starts = texts_as_bytes(texts)
     n = len(starts) - 1
     if len(data) < 3:
-        return np.zeros((n, GRAMS + 2), np.float32)
+        return np.zeros((n, GRAMS + 3), np.float32)
     low = _LOWER[data]
     grams = ((low[:-2] * np.uint32(0x9E3779B1) + low[1:-1] * np.uint32(0x85EBCA6B) + low[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(21)).astype(np.int64)
     owner = np.repeat(np.arange(n), np.diff(starts))
     whole = owner[:-2] == owner[2:]
     counts = np.sqrt(np.bincount(owner[:-2][whole] * GRAMS + grams[whole], minlength=n * GRAMS).reshape(n, GRAMS)).astype(np.float32)
     sizes = np.clip(np.diff(starts), 1, None)
-    varied = np.count_nonzero(counts, axis=1) / np.minimum(sizes, GRAMS), counts.max(axis=1) ** 2 / sizes
+    words, first = word_hashes(texts)
+    again = np.append(0, np.cumsum(np.append(False, words[1:] == words[:-1])[: len(words)]))[first]
+    varied = np.count_nonzero(counts, axis=1) / np.minimum(sizes, GRAMS), counts.max(axis=1) ** 2 / sizes, np.sqrt(np.diff(again) / np.clip(np.diff(first), 1, None))
     return np.column_stack([counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1), *varied]).astype(np.float32)
 
 
@@ -88,8 +90,8 @@ def _descend(x: np.ndarray, y: np.ndarray, decay: float, steps: int) -> np.ndarr
 
 def fit(x: np.ndarray, y: np.ndarray) -> Logistic:
     mean = x.mean(axis=0)
-    scale = 1 / np.maximum(x.std(axis=0), 0.02)
-    return Logistic(mean, scale, _descend((x - mean) * scale, y, 0.01, 150))
+    scale = 1 / np.maximum(x.std(axis=0), 0.1)
+    return Logistic(mean, scale, _descend((x - mean) * scale, y, 0.001, 300))
 
 
 def calibrate(model: Logistic, x: np.ndarray, y: np.ndarray) -> None:
