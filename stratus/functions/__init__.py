@@ -12,7 +12,6 @@ from stratus.functions.calendar import (
 )
 from stratus.functions.keys import city_key
 from stratus.functions.stamps import iso_timestamp, landing_path, read_iso_timestamp
-from stratus.functions.stats import exact_mean
 from stratus.functions.temperature import kelvin_to_celsius, kelvin_to_fahrenheit, round_2dp
 
 __all__ = [
@@ -22,7 +21,6 @@ __all__ = [
     "date_key",
     "day_name",
     "day_of_week",
-    "exact_mean",
     "iso_date",
     "iso_timestamp",
     "kelvin_to_celsius",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # ISO date-time with 'T', optional fraction and optional offset. Month and day
 # may have one digit, as the date reader accepts them.
 ISO_STAMP_PATTERN = (
-    r"^\d{4}-\d{1,2}-\d{1,2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{1,2}-\d{1,2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
 )
 
 

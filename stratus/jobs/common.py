@@ -41,10 +41,6 @@ def bronze_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines_table(spark, table_path(tables_dir, BRONZE_LINES))
 
 
-def distinct_bronze_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver.distinct_lines(bronze_lines(spark, tables_dir))
-
-
 def stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored silver table's readings: deduplicated, default rows removed."""
     return silver.stored_readings(read_table(spark, tables_dir, STORED_OBSERVATIONS))

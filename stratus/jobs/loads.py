@@ -10,6 +10,7 @@ of any executor and never depends on lazily re-reading a table it changed.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,18 +30,13 @@ DEFAULT_BACKFILL = (_dt.date(2026, 10, 1), _dt.date(2026, 10, 7))
 STAR_VIEW = "weather_star"
 
 
-def seeded_lakehouse(spark: SparkSession, tables_dir: str, name: str) -> TB.Lakehouse:
-    """A new lakehouse whose silver, date and city tables start as the stored ones."""
+STORED = {TB.SILVER: C.STORED_OBSERVATIONS, TB.DATE_DIM: C.STORED_DATES, TB.CITY_DIM: C.STORED_CITIES}
+
+
+def seeded_lakehouse(spark: SparkSession, tables_dir: str, name: str, tables: Iterable[str] = tuple(STORED)) -> TB.Lakehouse:
+    """A new lakehouse in which ``tables`` start as the stored ones and all others empty."""
     lake = TB.Lakehouse(run_dir(spark, name))
-    TB.seed(
-        spark,
-        lake,
-        {
-            TB.SILVER: C.read_table(spark, tables_dir, C.STORED_OBSERVATIONS),
-            TB.DATE_DIM: C.read_table(spark, tables_dir, C.STORED_DATES),
-            TB.CITY_DIM: C.read_table(spark, tables_dir, C.STORED_CITIES),
-        },
-    )
+    TB.seed(spark, lake, {t: C.read_table(spark, tables_dir, STORED[t]) for t in tables})
     return lake
 
 
@@ -56,7 +52,7 @@ def silver_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows are staged in the shared folder first, so the returned frame is what
     was appended, not a re-evaluation against the grown table.
     """
-    lake = seeded_lakehouse(spark, tables_dir, "silver-sink")
+    lake = seeded_lakehouse(spark, tables_dir, "silver-sink", [TB.SILVER])
     batch = C.landed_readings(spark, tables_dir)
     added = silver.new_readings(batch, TB.read(spark, lake, TB.SILVER))
     staged = added.select(*S.SILVER_COLUMNS).checkpoint(eager=True)
@@ -66,7 +62,7 @@ def silver_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_dim_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city dimension after appending the landed cities it lacked."""
-    lake = seeded_lakehouse(spark, tables_dir, "city-dim-sink")
+    lake = seeded_lakehouse(spark, tables_dir, "city-dim-sink", [TB.CITY_DIM])
     cities = gold.city_dim_distinct(gold.city_dim_prepare(C.landed_readings(spark, tables_dir)))
     new = gold.new_cities(cities, TB.read(spark, lake, TB.CITY_DIM)).checkpoint(eager=True)
     TB.append(new, lake, TB.CITY_DIM)
@@ -75,7 +71,7 @@ def city_dim_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_dim_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date dimension after appending the landed dates it lacked."""
-    lake = seeded_lakehouse(spark, tables_dir, "date-dim-sink")
+    lake = seeded_lakehouse(spark, tables_dir, "date-dim-sink", [TB.DATE_DIM])
     dates = gold.date_dim_distinct(C.landed_readings(spark, tables_dir))
     new = keep_new(dates, TB.read(spark, lake, TB.DATE_DIM), ["date_key"]).checkpoint(eager=True)
     TB.append(new, lake, TB.DATE_DIM)
@@ -172,21 +168,21 @@ def backfill_days(
 
 def gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact rebuilt in full from the stored readings, with both dimensions."""
-    lake = seeded_lakehouse(spark, tables_dir, "gold-rebuild")
+    lake = seeded_lakehouse(spark, tables_dir, "gold-rebuild", [TB.SILVER])
     daily.rebuild_gold(spark, lake)
     return TB.read(spark, lake, TB.FACT)
 
 
 def city_dim_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored city dimension rewritten with one row per city_key."""
-    lake = seeded_lakehouse(spark, tables_dir, "city-dim-repair")
+    lake = seeded_lakehouse(spark, tables_dir, "city-dim-repair", [TB.CITY_DIM])
     daily.repair_dimension(spark, lake, TB.CITY_DIM, "city_key")
     return TB.read(spark, lake, TB.CITY_DIM)
 
 
 def date_dim_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored date dimension rewritten with one row per date_key."""
-    lake = seeded_lakehouse(spark, tables_dir, "date-dim-repair")
+    lake = seeded_lakehouse(spark, tables_dir, "date-dim-repair", [TB.DATE_DIM])
     daily.repair_dimension(spark, lake, TB.DATE_DIM, "date_key")
     return TB.read(spark, lake, TB.DATE_DIM)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stratus import schemas as S
 from stratus.functions.calendar import date_attributes, date_key
 from stratus.functions.keys import city_key
-from stratus.functions.stats import MEASURE_DIGITS, TEMPERATURE_DIGITS, WHOLE_DIGITS, exact_mean
 from stratus.operators.relational import default_row, keep_new, keep_smallest
 
 FACT_NEEDS = ["city", "country", "obs_date", "temp_celsius", "humidity", "pressure", "wind_speed"]
@@ -49,10 +48,10 @@ def measures_as_double(readings: DataFrame) -> DataFrame:
 def mean_measures(prefix: str = "avg_") -> list:
     """The four daily means over ``avg_*`` columns of :func:`fact_prepare` rows."""
     return [
-        exact_mean(f"{prefix}temp_celsius", TEMPERATURE_DIGITS).alias("avg_temp_celsius"),
-        exact_mean(f"{prefix}humidity", WHOLE_DIGITS).alias("avg_humidity"),
-        exact_mean(f"{prefix}pressure", WHOLE_DIGITS).alias("avg_pressure"),
-        exact_mean(f"{prefix}wind_speed", MEASURE_DIGITS).alias("avg_wind_speed"),
+        F.avg(f"{prefix}temp_celsius").alias("avg_temp_celsius"),
+        F.avg(f"{prefix}humidity").alias("avg_humidity"),
+        F.avg(f"{prefix}pressure").alias("avg_pressure"),
+        F.avg(f"{prefix}wind_speed").alias("avg_wind_speed"),
     ]
 
 

@@ -1,9 +1,9 @@
 """Analyst reports over deduplicated readings (silver rows without the default row).
 
 Every report groups by ``city_key`` (so spellings sharing a key are one city)
-and dates from ``obs_date``. Means are exact arithmetic means over non-null
-values (see :func:`stratus.functions.exact_mean`); per-city windows partition
-by city and so spread over the cluster with the number of cities.
+and dates from ``obs_date``. Means are arithmetic means over non-null values;
+per-city windows partition by city and so spread over the cluster with the
+number of cities.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stratus.functions.calendar import date_key, day_name, day_of_week
 from stratus.functions.keys import city_key
-from stratus.functions.stats import MEASURE_DIGITS, TEMPERATURE_DIGITS, WHOLE_DIGITS, exact_mean
 
 
 def keyed(readings: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def keyed(readings: DataFrame) -> DataFrame:
 
 
 def _temp_mean(name: str = "avg_temp_celsius"):
-    return exact_mean("temp_celsius", TEMPERATURE_DIGITS).alias(name)
+    return F.avg("temp_celsius").alias(name)
 
 
 def monthly_city_climate(readings: DataFrame) -> DataFrame:
@@ -40,8 +39,8 @@ def monthly_city_climate(readings: DataFrame) -> DataFrame:
             _temp_mean(),
             F.min("temp_celsius").alias("min_temp_celsius"),
             F.max("temp_celsius").alias("max_temp_celsius"),
-            exact_mean("humidity", WHOLE_DIGITS).alias("avg_humidity"),
-            exact_mean("wind_speed", MEASURE_DIGITS).alias("avg_wind_speed"),
+            F.avg("humidity").alias("avg_humidity"),
+            F.avg("wind_speed").alias("avg_wind_speed"),
         )
     )
 
@@ -66,25 +65,25 @@ def daily_city_temperature(readings: DataFrame) -> DataFrame:
 def hottest_city_per_day(readings: DataFrame) -> DataFrame:
     """Per day, every city whose daily mean equals the day's highest mean.
 
-    The means are exact, so equal means are equal doubles; ``max`` over a
-    window partitioned by day keeps all tied cities.
+    Means within a billionth of the highest count as tied: partial sums may meet
+    in any order, which changes the last bits of a mean.
     """
     daily = daily_city_temperature(readings).where(F.col("avg_temp_celsius").isNotNull())
     top = daily.withColumn("_top", F.max("avg_temp_celsius").over(Window.partitionBy("date_key")))
-    return top.where(F.col("avg_temp_celsius") == F.col("_top")).select(
+    return top.where(F.col("_top") - F.col("avg_temp_celsius") <= F.abs("_top") * 1e-9).select(
         "date_key", "city_key", "avg_temp_celsius"
     )
 
 
 def windiest_days(readings: DataFrame, top: int = 10) -> DataFrame:
-    """Per city, its ``top`` windiest days by daily mean wind (ties by earlier date)."""
+    """Per city, its ``top`` windiest days by daily mean wind; means equal to nine decimals tie, the earlier date first."""
     daily = (
         keyed(readings)
         .groupBy("city_key", "date_key")
-        .agg(exact_mean("wind_speed", MEASURE_DIGITS).alias("avg_wind_speed"))
+        .agg(F.avg("wind_speed").alias("avg_wind_speed"))
         .where(F.col("avg_wind_speed").isNotNull())
     )
-    w = Window.partitionBy("city_key").orderBy(F.col("avg_wind_speed").desc(), F.col("date_key"))
+    w = Window.partitionBy("city_key").orderBy(F.round("avg_wind_speed", 9).desc(), F.col("date_key"))
     return (
         daily.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= top)

@@ -109,12 +109,13 @@ def quarantine(lines: DataFrame, strict: bool = False, counts: Observation | Non
         rejected = rejected.withColumn(
             "reason", F.coalesce(F.raise_error(message).cast("string"), F.col("reason"))
         )
+    rejected = distinct_lines(rejected)
     if counts is not None:
         rejected = rejected.observe(
             counts,
             *[F.count_if(F.col("reason") == r).alias(r) for r in S.REJECT_REASONS],
         )
-    return distinct_lines(rejected)
+    return rejected
 
 
 def sentinel_report(lines: DataFrame, counts: Observation | None = None) -> DataFrame:
@@ -127,10 +128,10 @@ def sentinel_report(lines: DataFrame, counts: Observation | None = None) -> Data
     inspected = inspect_lines(lines).where(
         F.col("reason").isNull() | (F.col("reason") == "bad_timestamp")
     )
-    out = inspected.select(*LINE_KEY, "missing_paths", "is_default")
+    out = distinct_lines(inspected.select(*LINE_KEY, "missing_paths", "is_default"))
     if counts is not None:
         out = out.observe(counts, F.count_if(F.col("is_default")).alias("default_rows"))
-    return distinct_lines(out)
+    return out
 
 
 def dedup_readings(rows: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
@@ -175,11 +176,12 @@ def new_readings(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Rows whose reading (city, timestamp) a silver table does not hold yet.
 
     Only the table's partitions within :data:`DATE_MARGIN_DAYS` of the rows'
-    dates can hold such a reading (accepted rows always have a date), so a
+    dates, and the one of rows without a date, can hold such a reading, so a
     daily load reads a few partitions of silver, not all of it.
     """
-    near = rows_of_dates(table, touched_dates(rows, DATE_MARGIN_DAYS))
-    return keep_new(rows, near, READING_KEY)
+    near = rows_of_dates(table, touched_dates(rows, DATE_MARGIN_DAYS)).select(*READING_KEY)
+    undated = table.where(F.col("obs_date").isNull()).select(*READING_KEY)
+    return keep_new(rows, near.unionByName(undated), READING_KEY)
 
 
 def silver_batch(lines: DataFrame) -> DataFrame:

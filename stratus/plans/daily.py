@@ -50,26 +50,14 @@ def _counts(spark: SparkSession, lake: TB.Lakehouse) -> dict[str, int]:
     return {t: TB.count_rows(spark, lake, t) for t in TB.REPORT_ORDER}
 
 
-# Beyond this many day folders in one batch the stored rejects are compared whole.
-MAX_FOLDER_FILTERS = 366
+def rejects_near(stored_rejects: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored rejects between the first and the last path of ``lines``.
 
-
-def rejects_of_folders(stored_rejects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored rejects that can share a line with ``lines``: those of the same day folders.
-
-    A line's key starts with its folder, so only rejects under the batch's
-    folders can match. The folders are a handful of names (one per landing day
-    of the batch); as literal prefix filters they reach the Parquet scan, whose
-    row-group statistics on ``path`` skip other days' files.
+    Paths begin with their day folder, and the row-group statistics on ``path``
+    let the Parquet scan skip the files of other days.
     """
-    folder = F.regexp_extract(F.col("path"), r"^([^/]*/)", 1)
-    folders = [r[0] for r in lines.select(folder.alias("folder")).distinct().collect()]
-    if not folders or "" in folders or len(folders) > MAX_FOLDER_FILTERS:
-        return stored_rejects
-    keep = F.col("path").startswith(folders[0])
-    for name in folders[1:]:
-        keep = keep | F.col("path").startswith(name)
-    return stored_rejects.where(keep)
+    first, last = lines.agg(F.min("path"), F.max("path")).first()
+    return stored_rejects.where(F.col("path").between(F.lit(first), F.lit(last)))
 
 
 def load_lines(
@@ -88,6 +76,8 @@ def load_lines(
     if mode not in (IDEMPOTENT, APPEND):
         raise ValueError(f"unknown load mode {mode!r}")
     TB.create_tables(spark, lake)
+    if strict:  # fails on the first reject, before any table has changed
+        silver.quarantine(lines, strict=True).write.format("noop").mode("overwrite").save()
     report = LoadReport(before=dict(before) if before else _counts(spark, lake))
 
     batch = silver.silver_batch(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,8 +89,8 @@ def load_lines(
 
         # 2. rejects, keyed by line so that a rerun adds none
         observed = Observation("rejects")
-        rejects = silver.quarantine(lines, strict=strict, counts=observed)
-        rejects = keep_new(rejects, rejects_of_folders(TB.read(spark, lake, TB.REJECTS), lines), silver.LINE_KEY)
+        rejects = silver.quarantine(lines, counts=observed)
+        rejects = keep_new(rejects, rejects_near(TB.read(spark, lake, TB.REJECTS), lines), silver.LINE_KEY)
         TB.append(rejects, lake, TB.REJECTS)
         report.rejects_by_reason = dict(observed.get)
 

@@ -96,7 +96,7 @@ def stream_rejects(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         lines = batch.select("path", "line_no", "value")
-        stored = daily.rejects_of_folders(TB.read(spark, lake, TB.REJECTS), lines)
+        stored = daily.rejects_near(TB.read(spark, lake, TB.REJECTS), lines)
         TB.append(keep_new(silver.quarantine(lines), stored, silver.LINE_KEY), lake, TB.REJECTS)
 
     TB.create_tables(spark, lake)

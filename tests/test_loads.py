@@ -13,8 +13,13 @@ from stratus.plans import daily
 from stratus.sources import tables as TB
 
 
+def _plain(row):
+    """Means to twelve digits: their last bits depend on the order in which partial sums meet."""
+    return tuple(float(f"{v:.12g}") if isinstance(v, float) else v for v in row)
+
+
 def _contents(spark, lake):
-    return {t: sorted(map(tuple, TB.read(spark, lake, t).collect()), key=repr) for t in TB.REPORT_ORDER}
+    return {t: sorted(map(_plain, TB.read(spark, lake, t).collect()), key=repr) for t in TB.REPORT_ORDER}
 
 
 def test_rerun_changes_no_table(spark, data_dir):
