@@ -9,7 +9,8 @@ shingle sets decide.
 A bucket of n documents never gives n * n pairs. Each bucket first links its
 members to its smallest one, which joins most copies. Only members that are then
 still in another component than the bucket's largest one are compared with the
-rest, by signature, in blocks of bounded size.
+rest, shingle by shingle, in blocks of bounded size. A block returns no pairs of
+documents, only the components that it joins, each once.
 """
 
 from __future__ import annotations
@@ -19,21 +20,19 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.text import id_and_text, map_texts, mixed, shingle_hashes, word_hashes
+from stratus.llm.text import id_and_text, map_texts, mixed, shingle_hashes, slices, word_hashes
 from stratus.operators.identity import connected_components
 from stratus.session import written
 
 UNIVERSE = 1 << 20
 ROWS, BANDS = 6, 40
-# Signatures of two sets estimate their likeness with a standard deviation under
-# 0.03; pairs estimated this far below the wanted likeness are not compared.
-SLACK = 0.1
-BLOCK = 2000
+BLOCK, BLOCK_BYTES = 2000, 8 << 20
 
-SETS = "doc_id long, n_shingles long, set_id binary, signature binary, buckets array<long>"
+SETS = "doc_id long, n_bytes long, n_shingles long, set_id binary, buckets array<long>"
 
 
 @cache
@@ -62,21 +61,19 @@ def band_buckets(coordinates: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: the size and identity of its shingle set, its signature and its buckets."""
+    """Per document: the size of its text, the size and identity of its shingle set, and its buckets."""
 
     def of(part: pa.RecordBatch) -> pa.RecordBatch:
         words, starts = word_hashes(part["text"])
-        counts, ids, signatures, buckets = [], [], [], []
+        counts, ids, buckets = [], [], []
         for start, end in zip(starts, starts[1:], strict=False):
             shingles = np.unique(shingle_hashes(words[start:end], size))
             counts.append(len(shingles))
             ids.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            least = signature(shingles) if len(shingles) else None
-            signatures.append(None if least is None else (least & 0xFFFF).astype(np.uint16).tobytes())
-            buckets.append([] if least is None else band_buckets(least))
+            buckets.append(band_buckets(signature(shingles)) if len(shingles) else [])
         return pa.RecordBatch.from_arrays(
-            [part["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(signatures, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "set_id", "signature", "buckets"],
+            [part["doc_id"], pc.binary_length(part["text"]).cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
+            names=["doc_id", "n_bytes", "n_shingles", "set_id", "buckets"],
         )
 
     return map_texts(id_and_text(docs), of, SETS)
@@ -101,39 +98,63 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return map_texts(both.select("src", "dst", "src_text", "dst_text"), alike, "src long, dst long", "src_text")
 
 
-def _plausible_pairs(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of one bucket in different components whose signatures agree on ``least`` of their coordinates.
+def joined_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of labels that alike sets join, each label taken in at most once.
 
-    ``members``: bucket, id, component, signature, and ``apart``, true outside the
-    bucket's largest component. Members are dealt into blocks, so that a task holds
-    two blocks at most. A pair counts in its first common bucket only.
+    Every set of ``asks`` is compared with all others whose size allows ``percent``.
     """
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sets, labels, asks = [sets[k] for k in order], labels[order], asks[order]
+    counts = np.array([len(s) for s in sets])
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.append(0, np.cumsum(counts))
+    marked, found = np.zeros(len(numbers), bool), []
+    for k in np.flatnonzero(asks):
+        low, high = np.searchsorted(100 * counts, percent * counts[k]), np.searchsorted(percent * counts, 100 * counts[k], "right")
+        near = labels[low:high]
+        if (near == labels[k]).all():
+            continue
+        own = numbers[starts[k] : starts[k + 1]]
+        marked[own] = True
+        common = np.add.reduceat(marked[numbers[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        marked[own] = False
+        alike = 100 * common >= percent * (counts[k] + counts[low:high] - common)
+        for other in np.setdiff1d(near[alike], labels[k : k + 1]):
+            found.append((int(labels[k]), int(other)))
+            labels[labels == other] = labels[k]
+    return found
+
+
+def _joined_components(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``src, dst``: components with alike documents in one bucket.
+
+    ``members``: bucket, id, n_bytes, component, and ``apart``, true outside the
+    bucket's largest component. The members apart are dealt into rows and all members
+    into columns, so that a task holds two blocks of bounded size.
+    """
+    blocks = lambda n, n_bytes: F.ceil(F.greatest(n / BLOCK, n_bytes / BLOCK_BYTES, F.lit(1))).cast("int")
     counts = members.groupBy("bucket").agg(
-        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("rows"), F.ceil(F.count("*") / BLOCK).cast("int").alias("columns")
+        blocks(F.count_if("apart"), F.sum(F.when(F.col("apart"), F.col("n_bytes")))).alias("rows"), blocks(F.count("*"), F.sum("n_bytes")).alias("columns")
     )
-    block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    dealt = members.join(counts, "bucket")
-    cells = dealt.where("apart").select(
-        "bucket", block("rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), "id", "component", "signature", F.lit(True).alias("asks")
-    ).unionByName(dealt.select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), block("columns").alias("column"), "id", "component", "signature", F.lit(False).alias("asks")
-    ))
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    cell = lambda row, column: F.struct(row.alias("row"), column.alias("column"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    as_asking = F.when(F.col("apart"), F.transform(every("columns"), lambda c: cell(own("rows"), c))).otherwise(F.array().cast("array<struct<row:int,column:int>>"))
+    as_other = F.transform(every("rows"), lambda r: cell(r, own("columns")))
+    dealt = members.join(counts, "bucket").select(
+        "bucket", "id", "component", "apart", own("rows").alias("own_row"), F.explode(F.array_union(as_asking, as_other)).alias("cell")
+    ).select("bucket", "cell.row", "cell.column", "id", "component", (F.col("apart") & (F.col("own_row") == F.col("cell.row"))).alias("asks"))
 
     def compare(cell: pa.Table) -> pa.Table:
-        asks = cell["asks"].to_numpy()
-        ids, components = cell["id"].to_numpy(), cell["component"].to_numpy()
-        signatures = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint16).reshape(len(ids), -1)
-        band = int(cell["bucket"][0].as_py()) & 63
-        others, found = np.flatnonzero(~asks), []
-        for k in np.flatnonzero(asks):
-            same = signatures[others] == signatures[k]
-            near = (same.mean(axis=1) >= least) & (components[others] != components[k])
-            near &= same.reshape(len(others), BANDS, ROWS).all(axis=2).argmax(axis=1) == band
-            found.append(np.stack([np.full(near.sum(), ids[k]), ids[others[near]]]))
-        src, dst = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pa.table({"src": np.minimum(src, dst).astype(np.int64), "dst": np.maximum(src, dst).astype(np.int64)})
-
-    return cells.groupBy("bucket", "row", "column").applyInArrow(compare, "src long, dst long").distinct()
+        sets = []
+        for batch in cell.combine_chunks().to_batches():
+            for part in slices(batch, "text"):
+                words, starts = word_hashes(part["text"])
+                sets += [np.unique(shingle_hashes(words[a:b], size)) for a, b in zip(starts, starts[1:], strict=False)]
+        found = joined_labels(sets, cell["component"].to_numpy().copy(), cell["asks"].to_numpy(), percent)
+        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
+
+    return dealt.join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("bucket", "row", "column").applyInArrow(compare, "src long, dst long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -168,11 +189,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")
     ).where("n > 1").drop("n")
     apart = placed.join(largest, "bucket").select("bucket", "id", "component", (F.col("component") != F.col("main")).alias("apart"))
-    members = written(apart.join(firsts.select(F.col("doc_id").alias("id"), "signature"), "id"), "apart")
-    more = confirmed(_plausible_pairs(members, percent / 100 - SLACK), texts, size, percent)
-    found = connected_components(ids, links.unionByName(more))
+    members = written(apart.join(firsts.select(F.col("doc_id").alias("id"), "n_bytes"), "id"), "apart")
+    joined = written(_joined_components(members, texts, size, percent), "joined")
+    ends = joined.select(F.col("src").alias("id")).unionByName(joined.select(F.col("dst").alias("id")))
+    moved = connected_components(ends, joined).toDF("component", "whole").where("component <> whole")
 
-    component = groups.join(found.withColumnRenamed("id", "first"), "first").select("set_id", "component")
+    component = groups.join(found.withColumnRenamed("id", "first"), "first").join(moved, "component", "left").select(
+        "set_id", F.coalesce("whole", "component").alias("component")
+    )
     return sets.join(component, "set_id", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
