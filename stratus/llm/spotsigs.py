@@ -136,7 +136,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                 yield _compared(part)
 
     dealt = docs.mapInArrow(deal, "doc_id long, text string, range int, follows boolean")
-    ordered = dealt.repartition(len(bounds) + 1, "range").sortWithinPartitions("range", "follows", F.desc("doc_id"), "text")
+    ordered = dealt.repartitionById(len(bounds) + 1, "range").sortWithinPartitions("range", "follows", F.desc("doc_id"), "text")
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, n_signatures long"
     return ordered.mapInArrow(compare, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
 
