@@ -62,7 +62,7 @@ def repeated_part(words: np.ndarray, least: int = LEAST_REPEAT) -> tuple[int, in
 
 
 def _measured(part: pa.RecordBatch, max_covered: float, max_longest: int) -> pa.RecordBatch:
-    words, first = word_hashes(part["text"])
+    words, first = word_hashes(part["text"], exact=True)
     data, starts = texts_as_bytes(part["text"])
     in_text = lambda table: np.diff(np.append(0, np.cumsum(table[data]))[starts])
     whole = data.tobytes()
@@ -87,7 +87,8 @@ def repetition_rules(docs: DataFrame, max_covered: float = 0.3, max_longest: int
 
     A text fails outright with fewer than 20 words or over 30 % of them in repeated
     passages of eight words or more; the suffix-array rules then allow ``max_covered``
-    of the words in such passages and none over ``max_longest`` words. Null and
+    of the words in such passages and none over ``max_longest`` words. Words that
+    differ in case are different. Null and
     empty texts have no words and are not kept. Equal rows get equal results.
     """
     return map_texts(id_and_text(docs), lambda part: _measured(part, max_covered, max_longest), MEASURES)

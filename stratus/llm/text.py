@@ -1,7 +1,7 @@
 """Words of whole texts as arrays of 64-bit hashes, computed for many texts at once.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form
-feed and carriage return; A-Z count as a-z.
+feed and carriage return; A-Z count as a-z unless a caller asks for exact words.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ BLANKS = b" \t\n\v\f\r"
 _rng = np.random.default_rng(20)
 _BLANK = np.isin(np.arange(256), np.frombuffer(BLANKS, np.uint8))
 _LETTERS = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-_LETTERS[65:91] = _LETTERS[97:123]
+_FOLDED = _LETTERS.copy()
+_FOLDED[65:91] = _LETTERS[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,10 +51,11 @@ def texts_as_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def word_hashes(column: pa.Array, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, blank: np.ndarray = _BLANK, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and the number of the first word of each text (one more at the end).
 
-    ``blank`` tells for each of the 256 bytes whether it parts words.
+    ``blank`` tells for each of the 256 bytes whether it parts words; ``exact`` keeps
+    words apart that differ in case.
     """
     data, starts = texts_as_bytes(column)
     inside = ~blank[data]
@@ -68,7 +70,8 @@ def word_hashes(column: pa.Array, blank: np.ndarray = _BLANK) -> tuple[np.ndarra
     lengths = np.diff(np.append(first, len(at)))
     place = np.arange(len(at)) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _STEP))
-    hashes = np.add.reduceat(_LETTERS[data[at]] * powers[place], first)
+    letters = _LETTERS if exact else _FOLDED
+    hashes = np.add.reduceat(letters[data[at]] * powers[place], first)
     return mixed(hashes), np.searchsorted(at[first], starts)
 
 

@@ -7,7 +7,7 @@ from stratus.llm import repetition
 
 
 def _expected(text):
-    w = [x.lower() for x in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    w = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(w[i : i + 8]) for i in range(len(w) - 7)]
     twice = {x for x in windows if windows.count(x) > 1}
     covered = {i + k for i, x in enumerate(windows) if x in twice for k in range(8)}
@@ -26,7 +26,7 @@ def _expected(text):
 def test_measures_match_plain_loops(make_docs):
     rng = random.Random(3)
     words = ["ab", "Cé", "d#", "é€", "x", "<y>", "zz"]
-    texts = [None, "", " \n ", "a", "x " * 40, "one two\none two\n\n\none two "]
+    texts = [None, "", " \n ", "a", "x " * 40, "one two\none two\n\n\none two ", "a b c d e f g h i A b c d e f g h i " * 2, "a b c d e f g h A B c d e f g h"]
     for _ in range(60):
         w = rng.choices(words, k=rng.randrange(1, 60))
         cut = rng.randrange(len(w))
