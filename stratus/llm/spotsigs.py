@@ -101,14 +101,16 @@ def _in_ranges(bounds: np.ndarray):
     return run
 
 
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
+def edited_fingerprints(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Fingerprints of all texts of ``docs`` (``doc_id``, ``text``), and how they react to an edit.
 
     The edited text has its last third replaced by as much of the beginning of the
     next document, in descending doc_id, the first following the last. Returns
     ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
-    near_next, n_signatures``: near_edited and near_next are the likeness of the
-    text's fingerprint to those of its edited text and of the next document. Null
+    near_next, n_signatures, length_partition``: near_edited and near_next are the
+    likeness of the text's fingerprint to those of its edited text and of the next
+    document. Fingerprints can only share ``least`` of their signatures when their
+    length partitions are the same or next to each other. Null
     counts as empty. Rows that repeat a doc_id follow each other; rows without
     doc_id come last.
     """
@@ -133,15 +135,15 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                 if last is not None:
                     part = pa.Table.from_batches([last, part]).combine_chunks().to_batches()[0]
                 last = part.slice(part.num_rows - 1)
-                yield _compared(part)
+                yield _compared(part, least)
 
     dealt = docs.mapInArrow(deal, "doc_id long, text string, range int, follows boolean")
     ordered = dealt.repartitionById(len(bounds) + 1, "range").sortWithinPartitions("range", "follows", F.desc("doc_id"), "text")
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, n_signatures long"
+    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, n_signatures long, length_partition int"
     return ordered.mapInArrow(compare, schema).withColumn("doc_id", F.nullif("doc_id", F.lit(-(2**63))))
 
 
-def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+def _compared(rows: pa.RecordBatch, least: float) -> pa.RecordBatch:
     """The result of every row but the last, each with the row after it as the next document."""
     texts, signatures = rows["text"].to_pylist(), spot_signatures(rows["text"])
     keep = np.flatnonzero(~rows["follows"].to_numpy(zero_copy_only=False)[:-1])
@@ -159,4 +161,5 @@ def _compared(rows: pa.RecordBatch) -> pa.RecordBatch:
         "near_edited": pa.array([likeness(signatures[k], e) for k, e in zip(keep, edited_signatures, strict=True)], pa.float64()),
         "near_next": pa.array([likeness(signatures[k], signatures[k + 1]) for k in keep], pa.float64()),
         "n_signatures": pa.array([len(signatures[k]) for k in keep], pa.int64()),
+        "length_partition": pa.array([length_partition(len(signatures[k]), least) for k in keep], pa.int32()),
     })

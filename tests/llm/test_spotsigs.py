@@ -32,6 +32,7 @@ def test_edited_texts(make_docs, count):
         assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert (r.fingerprint, r.edited_fingerprint) == (spotsigs.fingerprint(own), spotsigs.fingerprint(changed))
         assert r.near_edited == pytest.approx(_jaccard(own, changed)) and r.near_next == pytest.approx(_jaccard(own, following))
+        assert (r.n_signatures, r.length_partition) == (len(own), spotsigs.length_partition(len(own), 0.8))
         assert prints.setdefault(text, r.fingerprint) == r.fingerprint
 
 
