@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,14 +25,15 @@ def city_key(city: Column | str, country: Column | str) -> Column:
     return F.lower(F.replace(joined, F.lit(" "), F.lit("_")))
 
 
-# Characters whose Unicode case folding differs from lower-casing: sharp s folds
-# to "ss", long s to "s" and final sigma to sigma.
-FOLDS = {"ß": "ss", "ẞ": "ss", "ſ": "s", "ς": "σ"}
+@cache
+def special_folds() -> dict[str, str]:
+    """Lower-case characters that Unicode case folding still changes, such as sharp s to ``ss``."""
+    return {c: c.casefold() for c in map(chr, range(sys.maxunicode + 1)) if c == c.lower() and c != c.casefold()}
 
 
 def casefold(text: Column | str) -> Column:
-    """Unicode case folding of a text: lower case with the few special folds of :data:`FOLDS`."""
-    out = F.lower(F.col(text) if isinstance(text, str) else text)
-    for ch, folded in FOLDS.items():
-        out = F.replace(out, F.lit(ch), F.lit(folded))
-    return out
+    """Full Unicode case folding of a text; only texts beyond ASCII are looked at character by character."""
+    lower = F.lower(F.col(text) if isinstance(text, str) else text)
+    folds = F.str_to_map(F.lit(",".join(f"{c}:{folded}" for c, folded in special_folds().items())), F.lit(","), F.lit(":"))
+    folded = F.array_join(F.transform(F.split(lower, ""), lambda c: F.coalesce(folds[c], c)), "")
+    return F.when(lower.rlike(r"[^\x00-\x7F]"), folded).otherwise(lower)

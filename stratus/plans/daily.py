@@ -17,6 +17,7 @@ so that no fact row lacks its dimensions.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -27,6 +28,8 @@ from stratus.operators import gold, silver
 from stratus.operators.relational import keep_new
 from stratus.sources import tables as TB
 
+LOG = logging.getLogger(__name__)
+
 IDEMPOTENT = "idempotent"
 APPEND = "append"
 
@@ -148,8 +151,10 @@ def rebuild_gold(spark: SparkSession, lake: TB.Lakehouse) -> None:
 
 
 def repair_dimension(spark: SparkSession, lake: TB.Lakehouse, table: str, key: str) -> int:
-    """Rewrite a dimension with one row per key (the smallest); return the rows removed."""
+    """Rewrite a dimension with one row per key (the smallest); log and return the number of rows removed."""
     stored = TB.read(spark, lake, table)
     before = stored.count()
     TB.replace(gold.one_row_per_key(stored, key), lake, table)
-    return before - TB.count_rows(spark, lake, table)
+    removed = before - TB.count_rows(spark, lake, table)
+    LOG.info("%s: %d rows removed", table, removed)
+    return removed

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,33 @@ def read_bronze_text(spark: SparkSession, root: str, day: _dt.date | str | None
     return split_files(files, root)
 
 
+def read_day_folders(spark: SparkSession, archive: str, day: _dt.date | str | None = None) -> DataFrame:
+    """``ingest_date, value`` of every line of an archive with ``YYYY/MM/DD/*.json`` files, or of one of its days."""
+    folder = "*/*/*" if day is None else f"{_dt.date.fromisoformat(str(day)):%Y/%m/%d}"
+    lines = spark.read.text(f"{archive.rstrip('/')}/{folder}/*.json", lineSep="\n")
+    parts = F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}/\d{2}/\d{2})/[^/]*$", 1)
+    return lines.select(F.to_date(parts, "yyyy/MM/dd").alias("ingest_date"), "value")
+
+
+def import_day_folders(spark: SparkSession, archive: str, root: str) -> DataFrame:
+    """Take the days of an archive (see :func:`read_day_folders`) into the bronze area ``root``.
+
+    Days that the area already holds are left as they are, so importing again
+    changes nothing. Returns ``ingest_date, archived, landed``: the lines of each
+    archived day in both places.
+    """
+    archived = read_day_folders(spark, archive)
+    try:
+        archived_new = archived.join(read_landed(spark, root).select("ingest_date").distinct(), "ingest_date", "left_anti")
+    except AnalysisException as error:  # an area without any day yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        archived_new = archived
+    land_documents(archived_new.withColumnRenamed("value", "document"), root)
+    count = lambda lines, name: lines.groupBy("ingest_date").agg(F.count("*").alias(name))
+    return count(archived, "archived").join(count(read_landed(spark, root), "landed"), "ingest_date", "left")
+
+
 LANDING_FILE_ROWS = 50_000
 
 
@@ -102,5 +130,5 @@ def land_documents(documents: DataFrame, root: str) -> None:
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """``ingest_date, value`` of every line under a bronze root written by :func:`land_documents`."""
-    lines = spark.read.option("basePath", root).text(root)
+    lines = spark.read.option("basePath", root).text(root, lineSep="\n")
     return lines.select(F.col("ingest_date").cast("date").alias("ingest_date"), "value")
