@@ -176,10 +176,6 @@ def dedup(rows):
     return list(best.values())
 
 
-def city_key(city, country):
-    return f"{city if city is not None else 'None'}_{country if country is not None else 'None'}".replace(" ", "_").lower()
-
-
 def is_default(r):
     return r["city"] == "Unknown" and r["country"] == "Unknown" and r["timestamp"] == DEFAULT_TS
 
@@ -189,13 +185,14 @@ def mean(xs):
     return sum(xs) / len(xs) if xs else None
 
 
-def daily_averages(readings):
+def daily_averages(readings, keys):
+    """Means per date key and city key; ``keys`` names the key of each (city, country)."""
     groups = {}
     for r in readings:
         if is_default(r):
             continue
         d = r["obs_date"]
-        key = (d.year * 10000 + d.month * 100 + d.day, city_key(r["city"], r["country"]))
+        key = (d.year * 10000 + d.month * 100 + d.day, keys[r["city"], r["country"]])
         groups.setdefault(key, []).append(r)
     return {
         k: (mean([r["temp_celsius"] for r in rs]), mean([r["humidity"] for r in rs]),

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.functions.keys import city_key
 from stratus.operators import documents, gold, silver
 from stratus.sources.bronze import read_lines_table
 from tests import brute
@@ -53,7 +54,8 @@ def test_silver_dedup_and_daily_match(spark, data_dir, name):
             else:
                 assert g[c] == v, (c, g, e)
     daily = {(r.date_key, r.city_key): r for r in gold.daily_averages(silver.without_default(batch)).collect()}
-    want = brute.daily_averages(expected)
+    named = batch.select("city", "country", city_key("city", "country").alias("key")).distinct()
+    want = brute.daily_averages(expected, {(r.city, r.country): r.key for r in named.collect()})
     assert set(daily) == set(want)
     for k, (t, h, p, w) in want.items():
         r = daily[k]
