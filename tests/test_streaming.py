@@ -135,3 +135,17 @@ def test_bronze_text_numbers_lines_within_each_file(spark, tmp_path):
     got = sorted((r.path, r.line_no, r.value) for r in read_bronze_text(spark, root).collect())
     expected = sorted((rel, n, line) for rel, _, lines in FILES for n, line in enumerate(lines, 1))
     assert got == expected
+
+
+def test_hourly_counts_close_an_hour_after_the_delay(spark, tmp_path):
+    of = lambda city, *times: [_doc(city, f"2026-10-01T{t}:00", 280.15) for t in times]
+    root, out = str(tmp_path / "bronze"), str(tmp_path / "hourly")
+    _write(root, [
+        ("ingest_date=2026-10-01/a.json", 1, of("Alpha", "00:10", "00:10", "00:50", "01:00") + of("Beta", "00:20")),
+        ("ingest_date=2026-10-01/b.json", 6, of("Alpha", "05:30")),  # moves the watermark to 03:30
+        ("ingest_date=2026-10-01/c.json", 7, of("Alpha", "05:40")),  # the next batch closes the hours before it
+        ("ingest_date=2026-10-01/d.json", 8, of("Alpha", "00:30")),  # too late for its hour
+    ])
+    B.stream_hourly_city_counts(spark, root, out, str(tmp_path / "check"), files_per_batch=1)
+    got = sorted((r.hour_start.hour, r.hour_end.hour, r.city, r.readings) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 1, "Alpha", 2), (0, 1, "Beta", 1), (1, 2, "Alpha", 1)]
