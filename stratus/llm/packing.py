@@ -4,60 +4,96 @@ Each open sequence has three residual capacities: tokens, documents and
 attention cost (the sum of squared lengths). Pieces are placed longest first;
 among the sequences where a piece fits on every count, the one left with the
 smallest weighted residual is chosen, or the one with the largest weighted dot
-product of residual and piece. Every task packs what it reads, a bounded pool at
-a time, and takes sequences that are not full on to its next pool, so nothing is
-shuffled and only one sequence in a task is likely to end with room to spare.
+product of residual and piece.
+
+Only the length of a piece decides where it goes, so the pieces of all documents
+are packed together from the number of pieces of each length. Sequences filled
+alike are kept as one run, which makes the plan as large as there are different
+lengths, however many documents there are. Every piece then finds its place by
+its length and its rank among the pieces of that length.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stratus.llm.subwords import word_ids
 from stratus.llm.text import id_and_text, slices
+from stratus.session import written
 
-POOL_BYTES, POOL_PIECES, MAX_OPEN = 64 << 20, 10_000, 1000
 WEIGHTS = np.array([1.0, 1e-3, 1e-3])
-PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-
+PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, nth long"
+SMALL = 1_000_000  # rows of two numbers and a key that every executor can hold
+_RANKS = 40  # bits for the rank of a piece among those of its length
 
-class _Sequences:
-    """The open sequences of a task."""
 
-    def __init__(self, capacity: np.ndarray, by: str):
-        self.capacity, self.by = capacity, by
-        self.room, self.rows = np.empty((0, 3)), []
+def best_fit(counts: dict[int, int], capacity: np.ndarray, by: str = "residual") -> np.ndarray:
+    """Where the pieces go of which there are ``counts`` by length: the runs of the plan, in order of length and rank.
 
-    def place(self, pieces: list[tuple]) -> None:
-        room = np.concatenate([self.room, np.tile(self.capacity, (len(pieces), 1))])
-        used = len(self.room)
-        for piece in sorted(pieces, key=lambda p: -p[3]):
-            need = np.array([piece[3], 1, piece[3] ** 2], float)
-            fits = np.flatnonzero((room[:used] >= need).all(axis=1))
+    A run is ``length, rank, each, sequence, offset``: from ``rank`` on, every
+    ``each`` pieces of ``length`` fill the next sequence from ``offset`` on.
+    """
+    room, first, size = np.empty((0, 3)), np.empty(0, np.int64), np.empty(0, np.int64)  # sequences filled alike
+    runs, opened = [], 0
+    for length in sorted(counts, reverse=True):
+        need, rank, left = np.array([length, 1, length**2], float), 0, counts[length]
+        usable = (room[:, :2] >= 1).all(axis=1)
+        room, first, size = room[usable], first[usable], size[usable]
+        while left:
+            fits = np.flatnonzero((room >= need).all(axis=1))
             if len(fits) == 0:
-                best, used = used, used + 1
-                self.rows.append([])
-            elif self.by == "dot":
-                best = fits[np.argmax((room[fits] / self.capacity * (need / self.capacity)) @ WEIGHTS)]
-            else:
-                best = fits[np.argmin(np.square((room[fits] - need) / self.capacity) @ WEIGHTS)]
-            self.rows[best].append((*piece, int(self.capacity[0] - room[best, 0])))
-            room[best] -= need
-        self.room = room[:used]
-
-    def close(self, keep: int) -> list[list[tuple]]:
-        """Takes out the full sequences, and the fullest others until ``keep`` stay open."""
-        order = np.argsort(-self.room[:, 0], kind="stable")
-        stay = {int(k) for k in order[:keep] if self.room[k, 0] >= 1}
-        closed = [rows for k, rows in enumerate(self.rows) if k not in stay]
-        kept = sorted(stay)
-        self.rows, self.room = [self.rows[k] for k in kept], self.room[kept]
-        return closed
+                each = int((capacity // need).min())
+                best, new = len(room), -(-left // each)
+                room, first, size = np.vstack([room, capacity]), np.append(first, opened), np.append(size, new)
+                opened += new
+            elif by == "dot":  # a sequence that takes a piece falls behind its like
+                best, each = fits[np.argmax((room[fits] / capacity * (need / capacity)) @ WEIGHTS)], 1
+            else:  # a sequence that takes a piece is the best for the next one too
+                best = fits[np.argmin(np.square((room[fits] - need) / capacity) @ WEIGHTS)]
+                each = int((room[best] // need).min())
+            placed = min(left, each * int(size[best]))
+            runs.append((length, rank, each, first[best], capacity[0] - room[best, 0]))
+            whole, rest = divmod(placed, each)
+            parts = [(whole, each), (min(rest, 1), rest), (size[best] - whole - min(rest, 1), 0)]
+            parts = [(n, took) for n, took in parts if n]
+            sizes = np.array([n for n, _ in parts], np.int64)
+            rooms = room[best] - np.array([[took] for _, took in parts]) * need
+            firsts = first[best] + np.cumsum(sizes) - sizes
+            room[best], first[best], size[best] = rooms[0], firsts[0], sizes[0]
+            if len(parts) > 1:
+                room, first, size = np.vstack([room, rooms[1:]]), np.append(first, firsts[1:]), np.append(size, sizes[1:])
+            rank, left = rank + placed, left - placed
+    return np.array(sorted(runs), np.int64).reshape(-1, 5)
+
+
+def _pieces(docs: DataFrame, path: str, end_id: int, max_tokens: int) -> DataFrame:
+    """All pieces with their ids, numbered by ``nth`` among those of the same length in a ``task``."""
+    last = np.array([end_id], "<u4").tobytes()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of, task, seen = word_ids(path), TaskContext.get().partitionId(), Counter()
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
+        for batch in batches:
+            for part in slices(batch, "text"):
+                found = []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].cast(pa.large_binary()).to_pylist(), strict=True):
+                    ids = ids_of.of_text(text) + last
+                    for k, at in enumerate(range(0, len(ids), 4 * max_tokens)):
+                        piece = ids[at : at + 4 * max_tokens]
+                        length = len(piece) // 4
+                        found.append((doc_id, k, at // 4, length, piece, task, seen[length]))
+                        seen[length] += 1
+                names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=names)
+
+    return written(id_and_text(docs).mapInArrow(cut, PIECES), "pieces")
 
 
 def packed(
@@ -69,37 +105,27 @@ def packed(
     over ``max_tokens`` are cut. ``max_docs`` and ``max_cost`` default to what never
     binds before the tokens do. ``ids`` are little-endian unsigned 32-bit numbers.
     Null and empty texts are packed as ``end_id`` alone; equal rows are packed each.
+    Sequences are numbered from 0; their pieces can come from any part of ``docs``,
+    and rows are in no order.
     """
     capacity = np.array([max_tokens, max_docs or max_tokens, max_cost or max_tokens**2], float)
-    last = np.array([end_id], "<u4").tobytes()
-    max_tokens = min(max_tokens, int(capacity[2] ** 0.5))  # a piece must fit an empty sequence
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, task, numbered = word_ids(path), TaskContext.get().partitionId(), 0
-        sequences, pool, held = _Sequences(capacity, by), [], 0
-
-        def rows(closed: list[list[tuple]]) -> Iterator[pa.RecordBatch]:
-            nonlocal numbered
-            for at in range(0, len(closed), 500):
-                found = [(*p[:5], (task << 32) + numbered + k, p[5]) for k, row in enumerate(closed[at : at + 500]) for p in row]
-                numbered += len(closed[at : at + 500])
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
-                names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=names)
-
-        for batch in batches:
-            for part in slices(batch, "text"):
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].cast(pa.large_binary()).to_pylist(), strict=True):
-                    ids = ids_of.of_text(text) + last
-                    for k, at in enumerate(range(0, len(ids), 4 * max_tokens)):
-                        piece = ids[at : at + 4 * max_tokens]
-                        pool.append((doc_id, k, at // 4, len(piece) // 4, piece))
-                    held += len(ids)
-                if held > POOL_BYTES or len(pool) > POOL_PIECES:
-                    sequences.place(pool)
-                    pool, held = [], 0
-                    yield from rows(sequences.close(MAX_OPEN))
-        sequences.place(pool)
-        yield from rows(sequences.close(0))
-
-    return id_and_text(docs).mapInArrow(pack, PIECES)
+    pieces = _pieces(docs, path, end_id, min(max_tokens, int(capacity[2] ** 0.5)))  # a piece must fit an empty sequence
+    counts = written(pieces.groupBy("task", "length").agg(F.count("*").alias("n")), "piece-counts")
+    totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # a row for each length at most
+    runs = best_fit({r.length: r.n for r in totals}, capacity, by)
+    plan = docs.sparkSession.sparkContext.broadcast(runs)
+
+    @F.arrow_udf("struct<sequence_id: long, offset: long>")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        runs, length, rank = plan.value, length.to_numpy().astype(np.int64), rank.to_numpy()
+        at = np.searchsorted((runs[:, 0] << _RANKS) + runs[:, 1], (length << _RANKS) + rank, "right") - 1
+        _, first, each, sequence, offset = runs[at].T
+        turn, k = np.divmod(rank - first, each)
+        return pa.StructArray.from_arrays([pa.array(sequence + turn), pa.array(offset + k * length)], ["sequence_id", "offset"])
+
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    if counts.count() <= SMALL:
+        firsts = F.broadcast(firsts)
+    placed = pieces.join(firsts, ["task", "length"]).withColumn("place", place("length", F.col("first") + F.col("nth")))
+    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", "place.sequence_id", "place.offset")
