@@ -1,7 +1,9 @@
 """Licences named in texts, by known sentences and ordered rules over them.
 
-A text is cut into sentences, and each is reduced to lower-case words and
-numbers. Sentences known from licence texts turn into identifiers. The rules,
+A text is reduced to lower-case words and numbers, with the ends of its lines and
+sentences. Known sentences of licence texts are looked for from any of these ends
+to any other, so that they can be wrapped or stand next to lines without an end
+mark, and turn into identifiers in order. The rules,
 longest first, then look for their sequence of identifiers; what a rule has
 matched is not there for later ones. Everything is built from Spark's own
 functions.
@@ -71,15 +73,20 @@ RULES = [
 _HINT = r"(?i)licen[sc]e|permi(ssion|tted)|redistribut|warranty|rights reserved"
 
 
-def _reduced(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+# A word follows the one before it on the same line or the next; form feeds part sentences.
+_SENTENCE = r"(?<=^|^ |[\n\f]|[\n\f] )(?:%s)(?= ?(?:[\n\f]|\z))" % "|".join(s.replace(" ", r"[ \n]++") for s in sorted(SENTENCES, key=len, reverse=True))
 
 
-def _known(sentences: Column) -> Column:
-    """The identifiers of known sentences, in order; others that speak of a licence become ``unknown``."""
+def _reduced(text: Column) -> Column:
+    """Words and numbers, parted by blanks, line feeds where a line ends and form feeds where a sentence does."""
+    marked = F.regexp_replace(F.translate(F.lower(text), "\f", " "), r"[.!?:]+(?=\s|$)|\n\s*\n", "\f")
+    return F.regexp_replace(marked, r"[^\p{L}\p{N}\n\f]+", " ")
+
+
+def _known(reduced: Column) -> Column:
+    """The identifiers of known sentences, in order."""
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    named = F.transform(sentences, lambda s: F.coalesce(known[_reduced(s)], F.when(s.rlike("(?i)licen[sc]e"), "unknown")))
-    return F.filter(named, lambda s: s.isNotNull())
+    return F.transform(F.regexp_extract_all(reduced, F.lit(_SENTENCE), F.lit(0)), lambda s: known[F.regexp_replace(s, r"[ \n]+", " ")])
 
 
 def _matched(sequence: Column) -> Column:
@@ -101,22 +108,15 @@ def licenses(docs: DataFrame) -> DataFrame:
 
     ``sentences``: identifiers of the licence sentences found, in order. ``licenses``:
     the licences that the rules see in them. ``unknown``: whether a sentence speaks of
-    a licence that is not known. A sentence ends at a full stop, colon, semicolon
-    before white space, or other end mark; one that stands on a line of its own is
-    found without them. Null and empty texts have none; repeated rows get equal results.
+    a licence that is not known. A sentence ends at an end mark before white space or
+    at a blank line; a known one can also begin and end with a line. Null and empty
+    texts have none; repeated rows get equal results.
     """
-    text = F.col("text")
-    across = F.split(text, r"[.!?:]+(?=\s|$)|\n\s*\n")
-    by_line = F.split(text, r"(?<=[.!?:])\s+|\n")
-    hinted = text.rlike(_HINT)
-    found = id_and_text(docs).select("doc_id", F.when(hinted, _known(across)).alias("across"), F.when(hinted, _known(by_line)).alias("by_line"))
-    known = lambda c: F.filter(c, lambda s: s != "unknown")
-    # A wrapped notice needs its lines joined; a line after one without an end mark needs them apart.
-    best = F.when(F.size(known(F.col("by_line"))) > F.size(known(F.col("across"))), F.col("by_line")).otherwise(F.col("across"))
-    chosen = found.select("doc_id", F.coalesce(best, F.array().cast("array<string>")).alias("all"))
-    sequence = reduce(F.concat, [F.lit(" "), F.array_join(known(F.col("all")), "  "), F.lit(" ")])
-    return chosen.select(
-        "doc_id", known(F.col("all")).alias("sentences"),
-        F.when(F.size("all") > 0, _matched(sequence)["names"]).otherwise(F.array().cast("array<string>")).alias("licenses"),
-        F.array_contains("all", "unknown").alias("unknown"),
+    none = F.array().cast("array<string>")
+    reduced = id_and_text(docs).select("doc_id", F.when(F.col("text").rlike(_HINT), _reduced(F.col("text"))).alias("reduced"))
+    found = reduced.select(
+        "doc_id", F.coalesce(_known(F.col("reduced")), none).alias("sentences"),
+        F.coalesce(F.regexp_replace("reduced", _SENTENCE, "").rlike("licen[sc]e"), F.lit(False)).alias("unknown"),
     )
+    sequence = reduce(F.concat, [F.lit(" "), F.array_join("sentences", "  "), F.lit(" ")])
+    return found.select("doc_id", "sentences", F.when(F.size("sentences") > 0, _matched(sequence)["names"]).otherwise(none).alias("licenses"), "unknown")
