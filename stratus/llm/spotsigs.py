@@ -2,7 +2,9 @@
 
 A spot signature is a common word followed by a chain of the next content words.
 The set of a text's signatures is its fingerprint: headlines, lists and menus
-have few common words and count little, running prose counts much. Fingerprints
+have few common words and count little, running prose counts much. In long
+stretches without common words, as in other languages, code or tables, every word
+begins a signature, so that no text is known by its beginning alone. Fingerprints
 fall into partitions by set length, such that a set can only be alike enough to
 sets of its own and the next partition; within those, the comparison stops at the
 bound that the two lengths give.
@@ -30,12 +32,23 @@ ANCHORS = (
     "der die das und ist von mit zu den dem ein eine nicht auch auf für im sich als er sie "
     "el los las una y se del por con para su al es lo como más"
 ).split()
-CHAIN = 2
+CHAIN, STRETCH = 2, 10
 
 _APART = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _MULTIPLIERS = np.random.default_rng(12).integers(1, 2**63, CHAIN + 1, dtype=np.uint64) | np.uint64(1)
 
 
+def _spots(common: np.ndarray) -> np.ndarray:
+    """Where signatures begin in a text: at common words, and at all words of stretches of over STRETCH others.
+
+    In a text without common words, what the signature of its start leaves out is enough.
+    """
+    edges = np.flatnonzero(np.concatenate([[True], common, [True]]))
+    stretches = np.diff(edges)
+    wide = stretches - 1 > (STRETCH if len(edges) > 2 else CHAIN)
+    return np.flatnonzero(common | np.repeat(wide, stretches)[1:])
+
+
 def spot_signatures(texts: pa.Array) -> list[np.ndarray]:
     """The sorted, distinct 32-bit signatures of each text.
 
@@ -49,10 +62,10 @@ def spot_signatures(texts: pa.Array) -> list[np.ndarray]:
     for start, end in zip(starts, starts[1:], strict=False):
         own, spots = words[start:end], common[start:end]
         content = np.append(np.flatnonzero(~spots), [len(own)] * CHAIN)
-        at = np.append(-1, np.flatnonzero(spots)) if len(own) else np.empty(0, np.int64)
+        at = np.append(-1, _spots(spots)) if len(own) else np.empty(0, np.int64)
         padded = np.append(own, np.uint64(0))
         h = np.where(at < 0, np.uint64(1), padded[at]) * _MULTIPLIERS[0]
-        first = np.searchsorted(content[: len(content) - CHAIN], at)
+        first = np.searchsorted(content[: len(content) - CHAIN], at, "right")
         for k in range(CHAIN):
             h = (h ^ padded[content[first + k]]) * _MULTIPLIERS[k + 1]
         found.append(np.unique((mixed(h) >> np.uint64(32)).astype("<u4")))

@@ -48,6 +48,17 @@ def test_signatures_are_anchors_with_chains():
     assert a.tolist() == b.tolist()
 
 
+def test_texts_without_common_words_count_as_a_whole():
+    words = [f"w{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(200)]
+    changed = [*words[:150], "other", *words[151:]]
+    for first in ([], ["the"]):
+        a, b, c = spotsigs.spot_signatures(pa.array([" ".join(first + w) for w in (words, changed, words[:2] + words[100:])]))
+        assert 0.9 < spotsigs.likeness(a, b) < 1.0
+        assert spotsigs.likeness(a, c) < 0.6
+    a, b = spotsigs.spot_signatures(pa.array(["red green blue", "red green white"]))
+    assert a.tolist() != b.tolist()
+
+
 def test_lengths_prune_only_what_cannot_be_alike():
     least = 0.6
     for n in range(1, 200):
