@@ -6,8 +6,8 @@ have few common words and count little, running prose counts much. In long
 stretches without common words, as in other languages, code or tables, every word
 begins a signature, so that no text is known by its beginning alone. Fingerprints
 fall into partitions by set length, such that a set can only be alike enough to
-sets of its own and the next partition; within those, the comparison stops at the
-bound that the two lengths give.
+sets of its own and the next partition. Only given pairs are compared here: there
+is no search for similar fingerprints among all documents.
 """
 
 from __future__ import annotations
