@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import attention_lm, cotraining, licenses, minhash, packing, pieces, repetition, shards, spotsigs, token_counts
+from stratus.llm import (
+    attention_lm, bit_sliced_topk, cotraining, hard_negatives, licenses, minhash, packing, pieces, repetition, shards, spotsigs, token_counts, vector_codes,
+)
 from stratus.llm.subwords import default_path
 from stratus.session import ship_package
 
@@ -73,3 +75,24 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
     placed = packing.packed(documents(spark, tables_dir), default_path(WORD_BPE), end_id=1, max_tokens=4096)
     return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings table; also readies the executors for this package's functions."""
+    ship_package(spark)
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, where each seventh one counts for the next of ten labels."""
+    return hard_negatives.hard_negatives(embeddings(spark, tables_dir), label="CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END")
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings with the highest inner products for every fiftieth one."""
+    return bit_sliced_topk.nearest_by_product(embeddings(spark, tables_dir), every=50, k=5)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, with what it loses."""
+    return vector_codes.vector_codes(embeddings(spark, tables_dir))
