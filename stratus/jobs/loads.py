@@ -1,10 +1,10 @@
 """Jobs that write lakehouse tables: sinks, daily loads, backfills, repairs and rebuilds.
 
-Each job starts a lakehouse in a fresh folder under the cluster's shared
-checkpoint location, seeded from the stored tables of ``tables_dir`` (stored
-silver, date and city dimensions; fact and rejects start empty), runs its
-writes there and returns what it reads back, so its result survives the loss
-of any executor and never depends on lazily re-reading a table it changed.
+Each job works on the lakehouse that it is given. Without one it starts a new one
+in the cluster's shared checkpoint location, in which the stored tables of
+``tables_dir`` (silver, date and city dimensions) are read in place, not copied,
+while fact and rejects start empty. Jobs return what they read back, so a result
+survives the loss of any executor and never depends on a table that changed since.
 """
 
 from __future__ import annotations
@@ -33,8 +33,15 @@ STAR_VIEW = "weather_star"
 STORED = {TB.SILVER: C.STORED_OBSERVATIONS, TB.DATE_DIM: C.STORED_DATES, TB.CITY_DIM: C.STORED_CITIES}
 
 
+def lakehouse(spark: SparkSession, tables_dir: str, name: str, tables: Iterable[str] = tuple(STORED)) -> TB.Lakehouse:
+    """A new lakehouse that continues the stored ``tables``, which it reads in place; all others start empty."""
+    lake = TB.Lakehouse(run_dir(spark, name), {t: C.table_path(tables_dir, STORED[t]) for t in tables})
+    TB.create_tables(spark, lake)
+    return lake
+
+
 def seeded_lakehouse(spark: SparkSession, tables_dir: str, name: str, tables: Iterable[str] = tuple(STORED)) -> TB.Lakehouse:
-    """A new lakehouse in which ``tables`` start as the stored ones and all others empty."""
+    """A new lakehouse with copies of the stored ``tables``, so that their rows can be rewritten; all others start empty."""
     lake = TB.Lakehouse(run_dir(spark, name))
     TB.seed(spark, lake, {t: C.read_table(spark, tables_dir, STORED[t]) for t in tables})
     return lake
@@ -45,14 +52,15 @@ def day_lines(spark: SparkSession, tables_dir: str, day: _dt.date | str) -> Data
     return select_day(C.bronze_lines(spark, tables_dir), day).select("path", "line_no", "value")
 
 
-def silver_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The readings of all landed lines that the stored silver table gains.
+def silver_sink(spark: SparkSession, tables_dir: str, lake: TB.Lakehouse | None = None) -> DataFrame:
+    """The readings of all landed lines that the silver table of ``lake`` gains.
 
     The stored row wins over a batch row of the same (city, timestamp). The new
     rows are staged in the shared folder first, so the returned frame is what
     was appended, not a re-evaluation against the grown table.
     """
-    lake = seeded_lakehouse(spark, tables_dir, "silver-sink", [TB.SILVER])
+    lake = lake or lakehouse(spark, tables_dir, "silver-sink", [TB.SILVER])
+    TB.create_tables(spark, lake)
     batch = C.landed_readings(spark, tables_dir)
     added = silver.new_readings(batch, TB.read(spark, lake, TB.SILVER))
     staged = added.select(*S.SILVER_COLUMNS).checkpoint(eager=True)
@@ -62,7 +70,7 @@ def silver_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_dim_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The city dimension after appending the landed cities it lacked."""
-    lake = seeded_lakehouse(spark, tables_dir, "city-dim-sink", [TB.CITY_DIM])
+    lake = lakehouse(spark, tables_dir, "city-dim-sink", [TB.CITY_DIM])
     cities = gold.city_dim_distinct(gold.city_dim_prepare(C.landed_readings(spark, tables_dir)))
     new = gold.new_cities(cities, TB.read(spark, lake, TB.CITY_DIM)).checkpoint(eager=True)
     TB.append(new, lake, TB.CITY_DIM)
@@ -71,7 +79,7 @@ def city_dim_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_dim_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date dimension after appending the landed dates it lacked."""
-    lake = seeded_lakehouse(spark, tables_dir, "date-dim-sink", [TB.DATE_DIM])
+    lake = lakehouse(spark, tables_dir, "date-dim-sink", [TB.DATE_DIM])
     dates = gold.date_dim_distinct(C.landed_readings(spark, tables_dir))
     new = keep_new(dates, TB.read(spark, lake, TB.DATE_DIM), ["date_key"]).checkpoint(eager=True)
     TB.append(new, lake, TB.DATE_DIM)
@@ -116,11 +124,11 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_load(
-    spark: SparkSession, tables_dir: str, day: _dt.date | str = DEFAULT_DAY, mode: str = daily.IDEMPOTENT
+    spark: SparkSession, tables_dir: str, day: _dt.date | str = DEFAULT_DAY, mode: str = daily.IDEMPOTENT, lake: TB.Lakehouse | None = None
 ) -> DataFrame:
-    """Row counts of each table before and after loading one ingest day."""
-    lake = seeded_lakehouse(spark, tables_dir, f"daily-load-{mode}")
-    report = daily.load_lines(spark, lake, day_lines(spark, tables_dir, day), mode=mode)
+    """Row counts of each table of ``lake`` before and after loading one ingest day."""
+    lake = lake or lakehouse(spark, tables_dir, f"daily-load-{mode}")
+    report = daily.load_lines(spark, lake, day_lines(spark, tables_dir, day), mode=mode, count=True)
     return daily.report_frame(spark, report)
 
 
@@ -131,10 +139,10 @@ def daily_load_append(spark: SparkSession, tables_dir: str, day: _dt.date | str
 
 def rerun_day_idempotent(spark: SparkSession, tables_dir: str, day: _dt.date | str = DEFAULT_DAY) -> DataFrame:
     """Row counts after a first and a second idempotent load of the same day."""
-    lake = seeded_lakehouse(spark, tables_dir, "rerun-day")
+    lake = lakehouse(spark, tables_dir, "rerun-day")
     lines = day_lines(spark, tables_dir, day)
-    first = daily.load_lines(spark, lake, lines)
-    second = daily.load_lines(spark, lake, lines, before=first.after)
+    first = daily.load_lines(spark, lake, lines, count=True)
+    second = daily.load_lines(spark, lake, lines, count=True, before=first.after)
     rows = [(t, first.after[t], second.after[t]) for t in TB.REPORT_ORDER]
     return spark.createDataFrame(
         rows, "table_name string, rows_after_first bigint, rows_after_second bigint"
@@ -146,6 +154,7 @@ def backfill_days(
     tables_dir: str,
     first: _dt.date | str = DEFAULT_BACKFILL[0],
     last: _dt.date | str = DEFAULT_BACKFILL[1],
+    lake: TB.Lakehouse | None = None,
 ) -> DataFrame:
     """Row counts of every table after each day of an ascending backfill.
 
@@ -153,13 +162,13 @@ def backfill_days(
     so a backfill stopped part-way is resumed by running it again.
     """
     start, end = _dt.date.fromisoformat(str(first)), _dt.date.fromisoformat(str(last))
-    lake = seeded_lakehouse(spark, tables_dir, "backfill")
+    lake = lake or lakehouse(spark, tables_dir, "backfill")
     lines = C.bronze_lines(spark, tables_dir).select("path", "line_no", "value")
     rows = []
     counts = None
     day = start
     while day <= end:
-        report = daily.load_lines(spark, lake, select_day(lines, day), before=counts)
+        report = daily.load_lines(spark, lake, select_day(lines, day), count=True, before=counts)
         counts = report.after
         rows.extend((day, t, report.after[t]) for t in TB.REPORT_ORDER)
         day += _dt.timedelta(days=1)
@@ -168,7 +177,7 @@ def backfill_days(
 
 def gold_rebuild_from_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact rebuilt in full from the stored readings, with both dimensions."""
-    lake = seeded_lakehouse(spark, tables_dir, "gold-rebuild", [TB.SILVER])
+    lake = lakehouse(spark, tables_dir, "gold-rebuild", [TB.SILVER])
     daily.rebuild_gold(spark, lake)
     return TB.read(spark, lake, TB.FACT)
 

@@ -38,6 +38,17 @@ PARENT_PATHS = {
     "weather": "$.weather",
     "weather0": "$.weather[0]",
 }
+# The top-level container of each nested value.
+CONTAINERS = {
+    "country": "sys",
+    "lat": "coord",
+    "lon": "coord",
+    "temp": "main",
+    "humidity": "main",
+    "pressure": "main",
+    "wind_speed": "wind",
+    "description": "weather",
+}
 # Leaf columns in the order the required paths are reported.
 LEAF_ORDER = list(LEAF_PATHS)
 assert len(LEAF_ORDER) == len(REQUIRED_PATHS)
@@ -68,7 +79,8 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     """Add parse and validation columns to a frame of bronze lines.
 
     Keeps the input columns and adds ``parsed``, ``reason`` (null for accepted
-    lines), ``missing_paths``, ``is_default`` and the ten typed values of
+    lines), ``missing_paths``, ``missing_key`` (the first key not found on the way
+    to the first absent path), ``is_default`` and the ten typed values of
     :data:`EXTRACTED_COLUMNS`. Reasons, first match wins: ``malformed_json``,
     ``bad_type``, ``empty_weather``; then a line lacking a path is accepted as a
     default row; then ``bad_timestamp``.
@@ -128,6 +140,13 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
             *[F.when(_k(n) == J.ABSENT, F.lit(p)) for n, p in zip(LEAF_ORDER, REQUIRED_PATHS)]
         )
     )
+    # Of an absent path, the container is what is missing unless that is there.
+    missing_key = F.coalesce(
+        *[
+            F.when(_k(n) == J.ABSENT, F.when(_k(CONTAINERS[n]) == J.ABSENT, F.lit(CONTAINERS[n])).otherwise(F.lit(p.split(".")[-1])) if n in CONTAINERS else F.lit(p))
+            for n, p in zip(LEAF_ORDER, REQUIRED_PATHS)
+        ]
+    )
     typed = {
         "name": J.as_string(_v("name"), _k("name")),
         "timestamp_text": J.as_string(_v("timestamp_text"), _k("timestamp_text")),
@@ -146,6 +165,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("parsed"), bad_type).alias("_bad_type"),
         F.when(F.col("parsed"), empty_weather).alias("_empty_weather"),
         F.when(F.col("parsed"), missing_paths).alias("missing_paths"),
+        F.when(F.col("parsed"), missing_key).alias("missing_key"),
         *[c.alias(n) for n, c in typed.items()],
     )
     has_missing = F.size("missing_paths") > 0
@@ -164,6 +184,7 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
         F.col("parsed"),
         reason.alias("reason"),
         F.col("missing_paths"),
+        F.col("missing_key"),
         (F.col("parsed") & ~F.col("_bad_type") & ~F.col("_empty_weather") & has_missing).alias(
             "is_default"
         ),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stratus import schemas as S
+from stratus.functions import json_doc as J
 from stratus.functions.calendar import iso_date, parse_iso_stamp
 from stratus.functions.temperature import kelvin_to_celsius, kelvin_to_fahrenheit
 from stratus.operators.documents import EXTRACTED_COLUMNS, inspect_lines
@@ -93,13 +94,18 @@ def flatten(lines: DataFrame, keep: Sequence[str] = ("path", "line_no")) -> Data
 
 
 def quarantine(lines: DataFrame, strict: bool = False, counts: Observation | None = None) -> DataFrame:
+    """:func:`rejects` of bronze lines that are not inspected yet."""
+    return rejects(inspect_lines(lines), strict, counts)
+
+
+def rejects(inspected: DataFrame, strict: bool = False, counts: Observation | None = None) -> DataFrame:
     """One row per distinct rejected line: ``path, line_no, reason, value``.
 
     With ``counts``, the number of rejects per reason is reported through the
     observation once the frame is written. ``strict=True`` makes the frame fail
     on the first reject instead of setting it aside.
     """
-    rejected = inspect_lines(lines).where(F.col("reason").isNotNull())
+    rejected = inspected.where(F.col("reason").isNotNull())
     rejected = rejected.select("path", "line_no", "reason", "value")
     if strict:
         message = F.concat(
@@ -118,6 +124,26 @@ def quarantine(lines: DataFrame, strict: bool = False, counts: Observation | Non
     return rejected
 
 
+def defaulted(inspected: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """One row per distinct line that became the default row, with what helps to trace it.
+
+    ``missing_key`` is the first key not found; ``name``, ``timestamp_text`` and
+    ``message`` are the document's top-level texts of these names (the last one is
+    how the service words its errors), null when absent or not a text. With
+    ``counts``, the number of default rows is reported as ``default_rows``, and the
+    number per missing key under that key.
+    """
+    message = J.at(J.parse_document(F.col("value")), "$.message")
+    keep = [*LINE_KEY, "missing_key", "name", "timestamp_text", J.as_string(message, J.kind(message, J.type_name(message))).alias("message")]
+    if "landed_at" in inspected.columns:
+        keep.append("landed_at")
+    rows = distinct_lines(inspected.where(F.col("reason").isNull() & F.col("is_default")).select(*keep))
+    if counts is not None:
+        keys = dict.fromkeys(key for path in S.REQUIRED_PATHS for key in path.replace("[0]", "").split("."))
+        rows = rows.observe(counts, F.count("*").alias("default_rows"), *[F.count_if(F.col("missing_key") == k).alias(k) for k in keys])
+    return rows
+
+
 def sentinel_report(lines: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Per distinct line not rejected for its form: which required paths are absent.
 
@@ -223,7 +249,9 @@ __all__ = [
     "new_readings",
     "rows_of_dates",
     "touched_dates",
+    "defaulted",
     "quarantine",
+    "rejects",
     "sentinel_report",
     "silver_batch",
     "silver_rows",

@@ -11,8 +11,8 @@ Two modes:
   appended without looking at stored silver, fact or dates; only the city
   dimension is guarded against stored keys.
 
-Tables are written silver first, then rejects, dates and cities, then the fact,
-so that no fact row lacks its dimensions.
+Tables are written silver first, then rejects and defaulted documents, dates and
+cities, then the fact, so that no fact row lacks its dimensions.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stratus import schemas as S
+from stratus.functions.stamps import ingest_date
 from stratus.operators import gold, silver
+from stratus.operators.documents import inspect_lines
 from stratus.operators.relational import keep_new
 from stratus.sources import tables as TB
 
@@ -36,11 +39,13 @@ APPEND = "append"
 
 @dataclass
 class LoadReport:
-    """Row counts of each table before and after a load, and reject counts."""
+    """What a load set aside and, where asked for, the rows of each table before and after it."""
 
+    rejects_by_reason: dict[str, int] = field(default_factory=dict)
+    default_rows: int = 0
+    defaults_by_key: dict[str, int] = field(default_factory=dict)
     before: dict[str, int] = field(default_factory=dict)
     after: dict[str, int] = field(default_factory=dict)
-    rejects_by_reason: dict[str, int] = field(default_factory=dict)
 
     def rows(self) -> list[tuple[str, int, int, int]]:
         return [
@@ -49,18 +54,27 @@ class LoadReport:
         ]
 
 
-def _counts(spark: SparkSession, lake: TB.Lakehouse) -> dict[str, int]:
+def count_tables(spark: SparkSession, lake: TB.Lakehouse) -> dict[str, int]:
     return {t: TB.count_rows(spark, lake, t) for t in TB.REPORT_ORDER}
 
 
-def rejects_near(stored_rejects: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stored rejects between the first and the last path of ``lines``.
+def new_of_days(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows (keyed by file and line) that a table partitioned by ``ingest_date`` does not hold yet.
 
-    Paths begin with their day folder, and the row-group statistics on ``path``
-    let the Parquet scan skip the files of other days.
+    Only the partitions of the rows' own landing days are read: their number is
+    that of the days, so they are broadcast and prune the table at run time.
     """
-    first, last = lines.agg(F.min("path"), F.max("path")).first()
-    return stored_rejects.where(F.col("path").between(F.lit(first), F.lit(last)))
+    dated = rows.withColumn("ingest_date", ingest_date(F.col("path")))
+    day = F.coalesce("ingest_date", F.lit(S.DEFAULT_DATE))  # a path outside any day folder has none
+    days = F.broadcast(dated.select(day.alias("_day")).distinct())
+    near = stored.join(days, day == F.col("_day"), "left_semi")
+    return keep_new(dated, near, silver.LINE_KEY)
+
+
+def inspected_once(lines: DataFrame) -> DataFrame:
+    """Inspected lines that keep their text only where a load stores or reads it again."""
+    inspected = inspect_lines(lines.select("path", "line_no", "value"))
+    return inspected.withColumn("value", F.when(F.col("reason").isNotNull() | F.col("is_default"), F.col("value")))
 
 
 def load_lines(
@@ -69,33 +83,41 @@ def load_lines(
     lines: DataFrame,
     mode: str = IDEMPOTENT,
     strict: bool = False,
+    count: bool = False,
     before: dict[str, int] | None = None,
 ) -> LoadReport:
     """Load bronze lines (``path, line_no, value``) into the lakehouse.
 
-    ``before`` may carry the table counts a previous load reported, which saves
-    counting them again when loads run one after another.
+    Every line is parsed once; all tables are derived from the narrow result.
+    The report always tells how many lines were rejected or became the default
+    row. With ``count`` it also has the row counts of every table, for which
+    ``before`` may carry those that a previous load reported.
     """
     if mode not in (IDEMPOTENT, APPEND):
         raise ValueError(f"unknown load mode {mode!r}")
     TB.create_tables(spark, lake)
-    if strict:  # fails on the first reject, before any table has changed
-        silver.quarantine(lines, strict=True).write.format("noop").mode("overwrite").save()
-    report = LoadReport(before=dict(before) if before else _counts(spark, lake))
-
-    batch = silver.silver_batch(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    inspected = inspected_once(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = silver.dedup_readings(silver.silver_rows(inspected)).persist(StorageLevel.MEMORY_AND_DISK)
+    report = LoadReport()
     try:
+        if strict:  # fails on the first reject, before any table has changed
+            silver.rejects(inspected, strict=True).write.format("noop").mode("overwrite").save()
+        if count:
+            report.before = dict(before) if before else count_tables(spark, lake)
+
         # 1. silver
-        stored_silver = TB.read(spark, lake, TB.SILVER)
-        new_rows = batch if mode == APPEND else silver.new_readings(batch, stored_silver)
+        new_rows = batch if mode == APPEND else silver.new_readings(batch, TB.read(spark, lake, TB.SILVER))
         TB.append(new_rows, lake, TB.SILVER)
 
-        # 2. rejects, keyed by line so that a rerun adds none
-        observed = Observation("rejects")
-        rejects = silver.quarantine(lines, counts=observed)
-        rejects = keep_new(rejects, rejects_near(TB.read(spark, lake, TB.REJECTS), lines), silver.LINE_KEY)
-        TB.append(rejects, lake, TB.REJECTS)
-        report.rejects_by_reason = dict(observed.get)
+        # 2. rejects and defaulted documents, keyed by line so that a rerun adds none
+        rejected, defaulted = Observation("rejects"), Observation("defaults")
+        set_aside = {TB.REJECTS: silver.rejects(inspected, counts=rejected), TB.DEFAULTED: silver.defaulted(inspected, counts=defaulted)}
+        for table, rows in set_aside.items():
+            TB.append(new_of_days(rows, TB.read(spark, lake, table)), lake, table)
+        report.rejects_by_reason = dict(rejected.get)
+        report.defaults_by_key = {key: n for key, n in defaulted.get.items() if n}
+        report.default_rows = report.defaults_by_key.pop("default_rows", 0)
+        LOG.info("rejected lines: %s; default rows: %d, by missing key %s", report.rejects_by_reason, report.default_rows, report.defaults_by_key)
 
         # 3. dates of the whole batch, the default row included
         dates = gold.date_dim_distinct(batch)
@@ -112,16 +134,20 @@ def load_lines(
         if mode == APPEND:
             TB.append(gold.daily_averages(real), lake, TB.FACT)
         else:
-            after = silver.stored_readings(
-                silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), silver.touched_dates(real))
-            )
-            TB.overwrite_partitions(gold.daily_averages(after), lake, TB.FACT)
+            TB.overwrite_partitions(averages_of_dates(spark, lake, silver.touched_dates(real)), lake, TB.FACT)
     finally:
         batch.unpersist()
-    report.after = _counts(spark, lake)
+        inspected.unpersist()
+    if count:
+        report.after = count_tables(spark, lake)
     return report
 
 
+def averages_of_dates(spark: SparkSession, lake: TB.Lakehouse, dates: DataFrame) -> DataFrame:
+    """Daily averages of the given dates over all readings that silver now holds for them."""
+    return gold.daily_averages(silver.stored_readings(silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), dates)))
+
+
 def report_frame(spark: SparkSession, report: LoadReport) -> DataFrame:
     """The report as ``table_name, rows_before, rows_added, rows_after``."""
     return spark.createDataFrame(
@@ -131,7 +157,7 @@ def report_frame(spark: SparkSession, report: LoadReport) -> DataFrame:
 
 
 def rebuild_gold(spark: SparkSession, lake: TB.Lakehouse) -> None:
-    """Replace the fact and both dimensions with ones derived from the whole silver table.
+    """Replace the fact and both dimensions with ones derived from the whole silver table, which is only read.
 
     Readings are the stored silver's (deduplicated, default rows and rows
     without a date left out); the date and city dimensions are written before

@@ -61,6 +61,21 @@ REJECTS = T.StructType(
     ]
 )
 
+# Documents that became the default row, with the key they lacked.
+DEFAULTED = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("missing_key", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("timestamp_text", T.StringType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
+
+# Rejects and defaulted documents are kept by the day folder that they landed in.
+INGEST_DATE = T.StructField("ingest_date", T.DateType())
+
 FACT = T.StructType(
     [
         T.StructField("date_key", T.LongType()),

@@ -37,8 +37,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/stratus/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder under the shared folder for one run of a job; its last part doesn't exist yet.
+
+    The folder is removed when the application ends, so results that should
+    outlive it belong in a folder that the caller names.
+    """
+    path = f"{shared_dir(spark)}/stratus/{name}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(folder)
+    store.deleteOnExit(folder)
+    return f"{path}/data"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """The lakehouse tables: Parquet folders under one root, with declared schemas.
 
-Silver is partitioned by ``obs_date`` and the fact by ``date_key``, so a day's
-load touches only its own partitions. Tables are read with their declared
-schema (a partition column keeps its type and place) and written in declared
-column order. :func:`register_catalog` puts the same folders into the session
-catalog for SQL users.
+Silver is partitioned by ``obs_date``, the fact by ``date_key``, rejects and
+defaulted documents by ``ingest_date``, so a day's load touches only its own
+partitions. Tables are read with their declared schema (a partition column keeps
+its type and place) and written in declared column order. :func:`register_catalog`
+puts the same folders into the session catalog for SQL users.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stratus import schemas as S
 
 SILVER = "silver"
 REJECTS = "rejects"
+DEFAULTED = "defaulted"
 FACT = "fact"
 DATE_DIM = "date_dim"
 CITY_DIM = "city_dim"
@@ -26,20 +28,26 @@ CITY_DIM = "city_dim"
 # Schema and partition columns of each table.
 LAYOUT: dict[str, tuple[T.StructType, list[str]]] = {
     SILVER: (S.SILVER, ["obs_date"]),
-    REJECTS: (S.REJECTS, []),
+    REJECTS: (T.StructType([*S.REJECTS.fields, S.INGEST_DATE]), ["ingest_date"]),
+    DEFAULTED: (T.StructType([*S.DEFAULTED.fields, S.INGEST_DATE]), ["ingest_date"]),
     FACT: (S.FACT, ["date_key"]),
     DATE_DIM: (S.DATE_DIM, []),
     CITY_DIM: (S.CITY_DIM, []),
 }
-LOAD_ORDER = [SILVER, REJECTS, DATE_DIM, CITY_DIM, FACT]
 REPORT_ORDER = [SILVER, REJECTS, FACT, DATE_DIM, CITY_DIM]
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Locations of the lakehouse tables under ``root``."""
+    """Locations of the lakehouse tables under ``root``.
+
+    ``earlier`` names Parquet tables of an earlier warehouse by table. Their rows
+    belong to the table as if they had been copied, but are read where they are:
+    such a table can be added to, not rewritten.
+    """
 
     root: str
+    earlier: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -59,7 +67,11 @@ def create_tables(spark: SparkSession, lake: Lakehouse) -> None:
 
 def read(spark: SparkSession, lake: Lakehouse, table: str) -> DataFrame:
     schema, _ = LAYOUT[table]
-    return spark.read.schema(schema).parquet(lake.path(table)).select(*columns(table))
+    own = spark.read.schema(schema).parquet(lake.path(table)).select(*columns(table))
+    if table not in lake.earlier:
+        return own
+    earlier = spark.read.parquet(lake.earlier[table])
+    return earlier.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(own)
 
 
 def _prepared(df: DataFrame, table: str) -> DataFrame:
@@ -70,6 +82,11 @@ def _prepared(df: DataFrame, table: str) -> DataFrame:
     return out.hint("rebalance", *parts) if parts else out
 
 
+def _only_own_rows(lake: Lakehouse, table: str) -> None:
+    if table in lake.earlier:
+        raise ValueError(f"{table} holds rows of an earlier warehouse, which are read in place; import them before rewriting it")
+
+
 def append(df: DataFrame, lake: Lakehouse, table: str) -> None:
     """Add rows to a table; stored rows are never rewritten."""
     _, parts = LAYOUT[table]
@@ -78,6 +95,7 @@ def append(df: DataFrame, lake: Lakehouse, table: str) -> None:
 
 def overwrite_partitions(df: DataFrame, lake: Lakehouse, table: str) -> None:
     """Replace exactly the partitions present in ``df``; all others stay untouched."""
+    _only_own_rows(lake, table)
     _, parts = LAYOUT[table]
     (
         _prepared(df, table)
@@ -88,12 +106,33 @@ def overwrite_partitions(df: DataFrame, lake: Lakehouse, table: str) -> None:
     )
 
 
+def replace_partitions(df: DataFrame, lake: Lakehouse, table: str, values: DataFrame) -> None:
+    """The partitions of the one-column frame ``values`` hold exactly the rows of ``df`` afterwards.
+
+    ``df`` may be derived from the table and may lack some of the values, whose
+    partitions then end empty: each is overwritten with a file without rows. All
+    other partitions stay untouched. The number of values is that of the dates
+    that a correction touches.
+    """
+    _only_own_rows(lake, table)
+    schema, (part,) = LAYOUT[table]
+    staged = _prepared(df, table).checkpoint(eager=True)
+    overwrite_partitions(staged, lake, table)
+    filled = staged.select(part).distinct().withColumnRenamed(part, "_filled")
+    emptied = values.toDF(part).distinct().join(filled, F.col(part).eqNullSafe(F.col("_filled")), "left_anti")
+    stored = [f.name for f in schema.fields if f.name != part]
+    for row in emptied.select(F.col(part).cast("string")).collect():
+        folder = f"{lake.path(table)}/{part}={'__HIVE_DEFAULT_PARTITION__' if row[0] is None else row[0]}"
+        staged.limit(0).select(*stored).write.mode("overwrite").parquet(folder)
+
+
 def replace(df: DataFrame, lake: Lakehouse, table: str) -> None:
     """Replace a whole table.
 
     ``df`` may be derived from the table it replaces: it is checkpointed to the
     shared checkpoint folder first, which cuts the lineage to the old files.
     """
+    _only_own_rows(lake, table)
     _, parts = LAYOUT[table]
     staged = _prepared(df, table).checkpoint(eager=True)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
@@ -102,7 +141,7 @@ def replace(df: DataFrame, lake: Lakehouse, table: str) -> None:
 
 
 def seed(spark: SparkSession, lake: Lakehouse, tables: dict[str, DataFrame]) -> None:
-    """Start a lakehouse from existing tables (such as an earlier warehouse's)."""
+    """Start a lakehouse with copies of existing tables (such as an earlier warehouse's)."""
     for table, df in tables.items():
         append(df, lake, table)
     create_tables(spark, lake)

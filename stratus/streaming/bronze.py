@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratus import schemas as S
 from stratus.operators import gold, silver
-from stratus.operators.relational import keep_new
 from stratus.plans import daily
 from stratus.sources import tables as TB
 from stratus.sources.bronze import split_files
@@ -95,9 +94,8 @@ def stream_rejects(
     """Append each micro-batch's rejected lines, each (path, line_no) once."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        lines = batch.select("path", "line_no", "value")
-        stored = daily.rejects_near(TB.read(spark, lake, TB.REJECTS), lines)
-        TB.append(keep_new(silver.quarantine(lines), stored, silver.LINE_KEY), lake, TB.REJECTS)
+        rejects = silver.quarantine(batch.select("path", "line_no", "value"))
+        TB.append(daily.new_of_days(rejects, TB.read(spark, lake, TB.REJECTS)), lake, TB.REJECTS)
 
     TB.create_tables(spark, lake)
     return _run(bronze_stream(spark, bronze_root, files_per_batch), checkpoint, handle)

@@ -56,7 +56,7 @@ def test_a_failed_strict_load_changes_no_table(spark):
     with pytest.raises(Exception, match="rejected bronze line"):
         daily.load_lines(spark, lake, lines, strict=True)
     assert {t: TB.count_rows(spark, lake, t) for t in TB.REPORT_ORDER} == dict.fromkeys(TB.REPORT_ORDER, 0)
-    report = daily.load_lines(spark, lake, lines)
+    report = daily.load_lines(spark, lake, lines, count=True)
     assert report.after[TB.SILVER] == 1 and sum(report.rejects_by_reason.values()) == 1
 
 

@@ -55,7 +55,7 @@ def test_backfill_equals_one_load_of_the_range(spark, data_dir):
     lines = C.bronze_lines(spark, folder).where(
         F.col("path").between("ingest_date=2026-10-01/", "ingest_date=2026-10-04/~")
     )
-    report = daily.load_lines(spark, lake, lines.select("path", "line_no", "value"))
+    report = daily.load_lines(spark, lake, lines.select("path", "line_no", "value"), count=True)
     assert last == report.after
 
 
