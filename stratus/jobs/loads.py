@@ -20,12 +20,13 @@ from stratus.jobs import common as C
 from stratus.jobs import reports
 from stratus.operators import gold, silver
 from stratus.operators.relational import keep_new
-from stratus.plans import daily
-from stratus.session import run_dir
+from stratus.plans import corrections, daily
+from stratus.session import run_dir, written
 from stratus.sources import tables as TB
 from stratus.sources.bronze import select_day
 
 DEFAULT_DAY = _dt.date(2026, 10, 1)
+DEFAULT_WITHDRAWN = _dt.date(2026, 10, 5)
 DEFAULT_BACKFILL = (_dt.date(2026, 10, 1), _dt.date(2026, 10, 7))
 STAR_VIEW = "weather_star"
 
@@ -196,6 +197,30 @@ def date_dim_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.read(spark, lake, TB.DATE_DIM)
 
 
+def merge_corrections(spark: SparkSession, tables_dir: str, lake: TB.Lakehouse | None = None) -> DataFrame:
+    """The stored readings that documents landed later add or change, after merging them into silver.
+
+    Without a lakehouse, the stored table is first imported with every reading once.
+    """
+    if lake is None:
+        lake = TB.Lakehouse(run_dir(spark, "merge-corrections"))
+        TB.seed(spark, lake, {TB.SILVER: silver.each_reading_once(C.read_table(spark, tables_dir, C.STORED_OBSERVATIONS))})
+    return corrections.merge_corrections(spark, lake, C.bronze_lines(spark, tables_dir))
+
+
+def withdraw_landing_day(spark: SparkSession, tables_dir: str, day: _dt.date | str = DEFAULT_WITHDRAWN) -> DataFrame:
+    """The daily averages that change when one landing day is taken back from a lakehouse that holds all days."""
+    lake = seeded_lakehouse(spark, tables_dir, "withdraw-day", [TB.SILVER])
+    lines = C.bronze_lines(spark, tables_dir)
+    landed = written(corrections.first_landed(lines), "landed-readings")
+    TB.append(silver.new_readings(landed, TB.read(spark, lake, TB.SILVER)), lake, TB.SILVER)
+    inspected = daily.inspected_once(lines)
+    for table, rows in ((TB.REJECTS, silver.rejects(inspected)), (TB.DEFAULTED, silver.defaulted(inspected))):
+        TB.append(daily.new_of_days(rows, TB.read(spark, lake, table)), lake, table)
+    TB.overwrite_partitions(daily.averages_of_dates(spark, lake, silver.touched_dates(landed)), lake, TB.FACT)
+    return corrections.withdraw_landing_day(spark, lake, lines, C.stored_readings(spark, tables_dir), day)
+
+
 # Reference SQL (DuckDB dialect) of the repaired dimensions and the rebuilt fact.
 CITY_DIM_REPAIR_SQL = """
 SELECT city_key, city_name, country, latitude, longitude FROM (

@@ -205,9 +205,13 @@ def new_readings(rows: DataFrame, table: DataFrame) -> DataFrame:
     dates, and the one of rows without a date, can hold such a reading, so a
     daily load reads a few partitions of silver, not all of it.
     """
-    near = rows_of_dates(table, touched_dates(rows, DATE_MARGIN_DAYS)).select(*READING_KEY)
-    undated = table.where(F.col("obs_date").isNull()).select(*READING_KEY)
-    return keep_new(rows, near.unionByName(undated), READING_KEY)
+    return keep_new(rows, rows_near(table, rows).select(*READING_KEY), READING_KEY)
+
+
+def rows_near(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of a silver table that can hold the readings of ``rows``: near their dates, or without one."""
+    near = rows_of_dates(table, touched_dates(rows, DATE_MARGIN_DAYS)).select(*table.columns)
+    return near.unionByName(table.where(F.col("obs_date").isNull()))
 
 
 def silver_batch(lines: DataFrame) -> DataFrame:
@@ -221,13 +225,17 @@ def stored_readings(silver: DataFrame) -> DataFrame:
     Rows without a timestamp and default rows are dropped (a row of city
     ``Unknown`` with real values stays); one row per (city, timestamp).
     """
-    kept = silver.where(
-        F.col("timestamp").isNotNull()
-        & ~F.coalesce(
-            is_default_reading(F.col("city"), F.col("country"), F.col("timestamp")), F.lit(False)
-        )
-    )
-    return dedup_readings(kept)
+    return dedup_readings(silver.where(_is_reading()))
+
+
+def _is_reading() -> Column:
+    default = is_default_reading(F.col("city"), F.col("country"), F.col("timestamp"))
+    return F.col("timestamp").isNotNull() & ~F.coalesce(default, F.lit(False))
+
+
+def each_reading_once(silver: DataFrame) -> DataFrame:
+    """Silver rows with repeated readings reduced to one; default rows and rows without a timestamp stay as they are."""
+    return stored_readings(silver).unionByName(silver.where(~_is_reading()).select(*S.SILVER_COLUMNS))
 
 
 def without_default(readings: DataFrame) -> DataFrame:
