@@ -119,17 +119,10 @@ def load_lines(
         report.default_rows = report.defaults_by_key.pop("default_rows", 0)
         LOG.info("rejected lines: %s; default rows: %d, by missing key %s", report.rejects_by_reason, report.default_rows, report.defaults_by_key)
 
-        # 3. dates of the whole batch, the default row included
-        dates = gold.date_dim_distinct(batch)
-        if mode == IDEMPOTENT:
-            dates = keep_new(dates, TB.read(spark, lake, TB.DATE_DIM), ["date_key"])
-        TB.append(dates, lake, TB.DATE_DIM)
+        # 3. dates and cities of the whole batch, the default row included
+        add_dimensions(spark, lake, batch, stored_dates_too=mode == APPEND)
 
-        # 4. cities of the whole batch, guarded against stored keys in both modes
-        cities = gold.city_dim_distinct(gold.city_dim_prepare(batch))
-        TB.append(gold.new_cities(cities, TB.read(spark, lake, TB.CITY_DIM)), lake, TB.CITY_DIM)
-
-        # 5. fact
+        # 4. fact
         real = silver.without_default(batch)
         if mode == APPEND:
             TB.append(gold.daily_averages(real), lake, TB.FACT)
@@ -143,6 +136,16 @@ def load_lines(
     return report
 
 
+def add_dimensions(spark: SparkSession, lake: TB.Lakehouse, readings: DataFrame, stored_dates_too: bool = False) -> None:
+    """Append the dates and cities of ``readings`` that the dimensions lack (dates even if stored, where asked for)."""
+    dates = gold.date_dim_distinct(readings)
+    if not stored_dates_too:
+        dates = keep_new(dates, TB.read(spark, lake, TB.DATE_DIM), ["date_key"])
+    TB.append(dates, lake, TB.DATE_DIM)
+    cities = gold.city_dim_distinct(gold.city_dim_prepare(readings))
+    TB.append(gold.new_cities(cities, TB.read(spark, lake, TB.CITY_DIM)), lake, TB.CITY_DIM)
+
+
 def averages_of_dates(spark: SparkSession, lake: TB.Lakehouse, dates: DataFrame) -> DataFrame:
     """Daily averages of the given dates over all readings that silver now holds for them."""
     return gold.daily_averages(silver.stored_readings(silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), dates)))

@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas as S
+from stratus.session import written
 
 DAY_FOLDER = "ingest_date={day}/"
 
@@ -39,11 +40,9 @@ def split_files(files: DataFrame, root: str) -> DataFrame:
     Line numbers start at 1; a final newline does not start another line, and
     blank lines are kept as ``''``. ``path`` is relative to ``root``.
     """
-    root = root.rstrip("/") + "/"
     text = F.regexp_replace(F.col("value"), r"\n\z", "")
-    rel = F.regexp_replace(F.col("file_path"), r"^.*?" + _escape_root(root), "")
     return files.select(
-        rel.alias("path"),
+        _relative(F.col("file_path"), root).alias("path"),
         F.posexplode(F.split(text, "\n")).alias("pos", "line"),
         "landed_at",
     ).select(
@@ -54,30 +53,57 @@ def split_files(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _relative(file_path: Column, root: str) -> Column:
+    return F.regexp_replace(file_path, r"^.*?" + _escape_root(root.rstrip("/") + "/"), "")
+
+
 def _escape_root(root: str) -> str:
     bare = root.split(":", 1)[1] if ":" in root.split("/", 1)[0] else root
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in bare.lstrip("/"))
 
 
+def with_file(lines: DataFrame) -> DataFrame:
+    """Lines of a text scan with their file, the start of the split they were read in, and the file's time."""
+    return lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+
+
+def numbered(scanned: DataFrame, root: str) -> DataFrame:
+    """Bronze lines of a :func:`with_file` frame, numbered from 1 within their file.
+
+    A large file is read in splits by several tasks. A first pass counts the
+    lines of every split, one row each; the second adds what comes before it to
+    the place of a line in its own split.
+    """
+    placed = scanned.withColumn("_id", F.monotonically_increasing_id())
+    splits = placed.groupBy("file_path", "block_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_lines"))
+    in_file = Window.partitionBy("file_path").orderBy("block_start")
+    before = written(splits.withColumn("_before", F.sum("_lines").over(in_file) - F.col("_lines")).drop("_lines"), "file-splits")
+    return placed.join(before, ["file_path", "block_start"]).select(
+        _relative(F.col("file_path"), root).alias("path"),
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        "value",
+        "landed_at",
+    )
+
+
 def read_bronze_text(spark: SparkSession, root: str, day: _dt.date | str | None = None) -> DataFrame:
     """Lines of the JSON-lines files under a bronze root, or of one day's folder.
 
-    Each file is read whole so lines keep their numbers; landing writes files of
-    bounded size. A day without a folder gives an empty frame.
+    Files of any size are read in splits. A day without a folder gives an empty frame.
     """
     location = root.rstrip("/") + ("/" + day_prefix(day) if day is not None else "")
     try:
-        files = spark.read.text(location, wholetext=True)
-    except Exception as err:  # a day that has no folder yet
-        if "PATH_NOT_FOUND" not in str(err):
+        lines = spark.read.text(location, lineSep="\n")
+    except AnalysisException as error:  # a day that has no folder yet
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], S.BRONZE_LINES)
-    files = files.select(
-        "value",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
-    return split_files(files, root)
+    return numbered(with_file(lines), root)
 
 
 def read_day_folders(spark: SparkSession, archive: str, day: _dt.date | str | None = None) -> DataFrame:

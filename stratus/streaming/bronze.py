@@ -1,8 +1,8 @@
 """Structured Streaming over the bronze area and the incremental loads built on it.
 
 The bronze area is read with Spark's file stream source: every JSON-lines file
-is taken once, whole (so its lines keep their numbers), oldest modification
-time first, a bounded number of files per micro-batch. Progress lives in a
+is taken once, oldest modification time first, a bounded number of files per
+micro-batch. Progress lives in a
 checkpoint folder, so a stopped load restarts with the files not yet committed,
 and a micro-batch interrupted before its commit is run again. Every sink below
 is keyed (readings by city and timestamp, rejects by file and line, fact rows by
@@ -14,6 +14,8 @@ readings still changes their day.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,25 +24,33 @@ from stratus import schemas as S
 from stratus.operators import gold, silver
 from stratus.plans import daily
 from stratus.sources import tables as TB
-from stratus.sources.bronze import split_files
+from stratus.sources.bronze import numbered, split_files, with_file
 
 FILES_PER_BATCH = 64
 
 
-def bronze_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of bronze lines (``path, line_no, value, landed_at``) under ``root``.
-
-    ``landed_at`` is the file's modification time; ``path`` is relative to ``root``.
-    """
-    files = (
+def _files(spark: SparkSession, root: str, files_per_batch: int, whole: bool) -> DataFrame:
+    """A stream of the text files under ``root``, oldest first, line by line or each as one value."""
+    return (
         spark.readStream.format("text")
-        .option("wholetext", "true")
+        .option("wholetext", whole)
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.json")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
         .load(root)
     )
+
+
+def bronze_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of bronze lines (``path, line_no, value, landed_at``) under ``root``.
+
+    ``landed_at`` is the file's modification time; ``path`` is relative to ``root``.
+    Each file is one value until it is cut into lines, which suits files of the size
+    that landing writes; the loads below also take larger ones.
+    """
+    files = _files(spark, root, files_per_batch, whole=True)
     files = files.select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),
@@ -49,10 +59,11 @@ def bronze_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_P
     return split_files(files, root)
 
 
-def _run(stream: DataFrame, checkpoint: str, handle) -> StreamingQuery:
-    """Run ``handle(batch, batch_id)`` on every micro-batch until no file is left."""
+def _run(spark: SparkSession, root: str, files_per_batch: int, checkpoint: str, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+    """Run ``handle`` on the bronze lines of every micro-batch until no file is left; files are read in splits."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        with_file(_files(spark, root, files_per_batch, whole=False))
+        .writeStream.foreachBatch(lambda batch, _: handle(numbered(batch, root)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -67,10 +78,10 @@ def incremental_load(
 ) -> StreamingQuery:
     """Load every bronze file not yet committed, each micro-batch as the idempotent daily load."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        daily.load_lines(spark, lake, batch.select("path", "line_no", "value"))
+    def handle(batch: DataFrame) -> None:
+        daily.load_lines(spark, lake, batch)
 
-    return _run(bronze_stream(spark, bronze_root, files_per_batch), checkpoint, handle)
+    return _run(spark, bronze_root, files_per_batch, checkpoint, handle)
 
 
 def stream_silver(
@@ -79,12 +90,12 @@ def stream_silver(
 ) -> StreamingQuery:
     """Append each micro-batch's new readings to silver; stored readings win."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         rows = silver.silver_batch(batch.select("path", "line_no", "value"))
         TB.append(silver.new_readings(rows, TB.read(spark, lake, TB.SILVER)), lake, TB.SILVER)
 
     TB.create_tables(spark, lake)
-    return _run(bronze_stream(spark, bronze_root, files_per_batch), checkpoint, handle)
+    return _run(spark, bronze_root, files_per_batch, checkpoint, handle)
 
 
 def stream_rejects(
@@ -93,12 +104,12 @@ def stream_rejects(
 ) -> StreamingQuery:
     """Append each micro-batch's rejected lines, each (path, line_no) once."""
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         rejects = silver.quarantine(batch.select("path", "line_no", "value"))
         TB.append(daily.new_of_days(rejects, TB.read(spark, lake, TB.REJECTS)), lake, TB.REJECTS)
 
     TB.create_tables(spark, lake)
-    return _run(bronze_stream(spark, bronze_root, files_per_batch), checkpoint, handle)
+    return _run(spark, bronze_root, files_per_batch, checkpoint, handle)
 
 
 DAILY = "daily_counts"
@@ -115,7 +126,7 @@ def stream_daily_averages(
     of those dates: a late file of any age updates its day.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame) -> None:
         rows = silver.without_default(silver.silver_batch(batch.select("path", "line_no", "value")))
         rows = rows.persist()
         try:
@@ -135,7 +146,7 @@ def stream_daily_averages(
             rows.unpersist()
 
     TB.create_tables(spark, lake)
-    return _run(bronze_stream(spark, bronze_root, files_per_batch), checkpoint, handle)
+    return _run(spark, bronze_root, files_per_batch, checkpoint, handle)
 
 
 def read_daily_counts(spark: SparkSession, lake: TB.Lakehouse) -> DataFrame:
