@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.functions import json_doc as J
 from stratus.functions.calendar import calendar_parts, date_key, day_name, day_of_week, month_name
 from stratus.functions.keys import casefold, city_key
 from stratus.functions.stamps import iso_timestamp, read_iso_timestamp
 from stratus.jobs import common as C
-from stratus.operators import gold, identity, reports
+from stratus.operators import gold, identity, reports, silver
+from stratus.session import written
 
 
 def stored_silver_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,22 +134,19 @@ def resolve_city_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     key of its connected group.
     """
     readings = C.landed_real_readings(spark, tables_dir).where(F.col("city") != "Unknown")
-    keyed = readings.select(
+    places = readings.select(
         city_key("city", "country").alias("id"),
         F.round("latitude", 2).alias("lat2"),
         F.round("longitude", 2).alias("lon2"),
         casefold(F.replace(F.trim(F.col("city")), F.lit("_"), F.lit(" "))).alias("name"),
         "country",
-    ).persist()
-    try:
-        by_position = identity.star_edges(
-            keyed.where(F.col("lat2").isNotNull() & F.col("lon2").isNotNull()), ["lat2", "lon2"], "id"
-        )
-        by_name = identity.star_edges(keyed.where(F.col("country").isNotNull()), ["name", "country"], "id")
-        vertices = keyed.select("id").distinct()
-        labels = identity.connected_components(vertices, by_position.unionByName(by_name))
-    finally:
-        keyed.unpersist()
+    )
+    keyed = written(places.distinct(), "city-places")  # read several times, the lines only once
+    by_position = identity.star_edges(
+        keyed.where(F.col("lat2").isNotNull() & F.col("lon2").isNotNull()), ["lat2", "lon2"], "id"
+    )
+    by_name = identity.star_edges(keyed.where(F.col("country").isNotNull()), ["name", "country"], "id")
+    labels = identity.connected_components(keyed.select("id"), by_position.unionByName(by_name))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         F.col("id").alias("city_key"), F.col("component").alias("identity"), "group_size"
@@ -179,6 +178,25 @@ def identity_daily_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
         *gold.mean_measures(),
     )
 
+
+def weather_days_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days of each city and month with rain, snow, fog and every other kind of weather.
+
+    All elements of a document's weather list count. Lines are reduced to one row
+    per city, date and condition before anything is counted.
+    """
+    lines = silver.without_default(silver.flatten(C.bronze_lines(spark, tables_dir), keep=("value",)))
+    kinds = F.transform(
+        F.try_variant_get(J.parse_document(F.col("value")), "$.weather", "array<variant>"),
+        lambda w: F.when(F.schema_of_variant(F.try_variant_get(w, "$.main", "variant")) == "STRING", F.try_variant_get(w, "$.main", "string")),
+    )
+    days = lines.select(city_key("city", "country").alias("city_key"), "obs_date", F.explode_outer(kinds).alias("condition")).distinct()
+    month = F.trunc("obs_date", "month").alias("month")
+    observed = days.groupBy("city_key", month).agg(F.count_distinct("obs_date").alias("observed_days"))
+    counted = days.where("condition IS NOT NULL").groupBy("city_key", month, "condition").agg(F.count("*").alias("days"))
+    return counted.join(observed, ["city_key", "month"]).select("city_key", "month", "condition", "days", "observed_days")
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
 # the reports above return. The city key lower-cases like Spark and Python do:
 # a dotted capital I becomes "i" plus a combining dot above (U+0307).
@@ -288,7 +306,7 @@ stats AS (SELECT city_key, year(obs_date) AS y, month(obs_date) AS m, avg(temp_c
 SELECT r.city, r.timestamp, r.city_key, r.temp_celsius, s.group_mean,
        (r.temp_celsius - s.group_mean) / s.sd AS z
 FROM rows r JOIN stats s
-  ON r.city_key = s.city_key AND year(r.obs_date) = s.y AND month(r.obs_date) = s.m
+  ON r.city_key = s.city_key AND year(r.obs_date) IS NOT DISTINCT FROM s.y AND month(r.obs_date) IS NOT DISTINCT FROM s.m
 WHERE s.sd > 0 AND abs(r.temp_celsius - s.group_mean) / s.sd > 3
 """
 DAY_OVER_DAY_CHANGE_SQL = WITH_STORED_READINGS_SQL + """

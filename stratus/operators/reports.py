@@ -152,8 +152,9 @@ def temperature_anomalies(readings: DataFrame, threshold: float = 3.0) -> DataFr
     rather than a window holding each city-month in one task.
     """
     rows = keyed(readings).where(F.col("temp_celsius").isNotNull())
-    rows = rows.withColumn("_year", F.year("obs_date")).withColumn("_month", F.month("obs_date"))
-    group = ["city_key", "_year", "_month"]
+    # readings without a date form a group of their own
+    rows = rows.withColumn("_month", F.coalesce(F.year("obs_date") * 12 + F.month("obs_date"), F.lit(-1)))
+    group = ["city_key", "_month"]
     stats = rows.groupBy(*group).agg(
         _temp_mean("group_mean"),
         F.stddev_pop("temp_celsius").alias("_sd"),

@@ -124,24 +124,18 @@ def rejects(inspected: DataFrame, strict: bool = False, counts: Observation | No
     return rejected
 
 
-def defaulted(inspected: DataFrame, counts: Observation | None = None) -> DataFrame:
+def defaulted(inspected: DataFrame) -> DataFrame:
     """One row per distinct line that became the default row, with what helps to trace it.
 
     ``missing_key`` is the first key not found; ``name``, ``timestamp_text`` and
     ``message`` are the document's top-level texts of these names (the last one is
-    how the service words its errors), null when absent or not a text. With
-    ``counts``, the number of default rows is reported as ``default_rows``, and the
-    number per missing key under that key.
+    how the service words its errors), null when absent or not a text.
     """
     message = J.at(J.parse_document(F.col("value")), "$.message")
     keep = [*LINE_KEY, "missing_key", "name", "timestamp_text", J.as_string(message, J.kind(message, J.type_name(message))).alias("message")]
     if "landed_at" in inspected.columns:
         keep.append("landed_at")
-    rows = distinct_lines(inspected.where(F.col("reason").isNull() & F.col("is_default")).select(*keep))
-    if counts is not None:
-        keys = dict.fromkeys(key for path in S.REQUIRED_PATHS for key in path.replace("[0]", "").split("."))
-        rows = rows.observe(counts, F.count("*").alias("default_rows"), *[F.count_if(F.col("missing_key") == k).alias(k) for k in keys])
-    return rows
+    return distinct_lines(inspected.where(F.col("reason").isNull() & F.col("is_default")).select(*keep))
 
 
 def sentinel_report(lines: DataFrame, counts: Observation | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas as S
@@ -42,11 +42,14 @@ class LoadReport:
     """What a load set aside and, where asked for, the rows of each table before and after it."""
 
     rejects_by_reason: dict[str, int] = field(default_factory=dict)
-    default_rows: int = 0
     defaults_by_key: dict[str, int] = field(default_factory=dict)
     before: dict[str, int] = field(default_factory=dict)
     after: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def default_rows(self) -> int:
+        return sum(self.defaults_by_key.values())
+
     def rows(self) -> list[tuple[str, int, int, int]]:
         return [
             (t, self.before[t], self.after[t] - self.before[t], self.after[t])
@@ -54,6 +57,11 @@ class LoadReport:
         ]
 
 
+def counts_by(rows: DataFrame, column: str) -> dict[str, int]:
+    """Rows per value of a column that has a handful of values."""
+    return {row[0]: row[1] for row in rows.groupBy(column).count().collect()}
+
+
 def count_tables(spark: SparkSession, lake: TB.Lakehouse) -> dict[str, int]:
     return {t: TB.count_rows(spark, lake, t) for t in TB.REPORT_ORDER}
 
@@ -110,14 +118,12 @@ def load_lines(
         TB.append(new_rows, lake, TB.SILVER)
 
         # 2. rejects and defaulted documents, keyed by line so that a rerun adds none
-        rejected, defaulted = Observation("rejects"), Observation("defaults")
-        set_aside = {TB.REJECTS: silver.rejects(inspected, counts=rejected), TB.DEFAULTED: silver.defaulted(inspected, counts=defaulted)}
-        for table, rows in set_aside.items():
+        rejects, defaulted = silver.rejects(inspected), silver.defaulted(inspected)
+        report.rejects_by_reason = counts_by(rejects, "reason")
+        report.defaults_by_key = counts_by(defaulted, "missing_key")
+        LOG.info("rejected lines: %s; default rows by missing key: %s", report.rejects_by_reason, report.defaults_by_key)
+        for table, rows in ((TB.REJECTS, rejects), (TB.DEFAULTED, defaulted)):
             TB.append(new_of_days(rows, TB.read(spark, lake, table)), lake, table)
-        report.rejects_by_reason = dict(rejected.get)
-        report.defaults_by_key = {key: n for key, n in defaulted.get.items() if n}
-        report.default_rows = report.defaults_by_key.pop("default_rows", 0)
-        LOG.info("rejected lines: %s; default rows: %d, by missing key %s", report.rejects_by_reason, report.default_rows, report.defaults_by_key)
 
         # 3. dates and cities of the whole batch, the default row included
         add_dimensions(spark, lake, batch, stored_dates_too=mode == APPEND)

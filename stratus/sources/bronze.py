@@ -154,6 +154,17 @@ def land_documents(documents: DataFrame, root: str) -> None:
     )
 
 
+def land_new_documents(documents: DataFrame, root: str) -> None:
+    """:func:`land_documents` without those that their day's folder already holds, stamp included."""
+    try:
+        held = read_landed(documents.sparkSession, root).withColumnRenamed("value", "document")
+        documents = documents.join(held, ["ingest_date", "document"], "left_anti")
+    except AnalysisException as error:  # nothing has landed yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    land_documents(documents, root)
+
+
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """``ingest_date, value`` of every line under a bronze root written by :func:`land_documents`."""
     lines = spark.read.option("basePath", root).text(root, lineSep="\n")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from stratus.functions.keys import city_key
 from stratus.jobs import bronze, gold, ingest, loads, quality, reports
 from stratus.jobs import common as C
+from stratus.plans import daily, scheduled
+from stratus.session import run_dir
+from stratus.sources import fetch
 from tests import brute
 
 SILVER = ["city", "country", "latitude", "longitude", "temp_celsius", "temp_fahrenheit", "humidity", "pressure", "wind_speed", "description", "timestamp", "obs_date"]
@@ -289,3 +292,88 @@ def test_fetched_documents(spark, odd):
     assert sorted((*r[:5], canonical(r.document)) for r in fetched.collect()) == sorted(expected)
     landed = ingest.bronze_land(spark, odd.folder).select("ingest_date", "value").collect()
     assert sorted((r.ingest_date, canonical(r.value)) for r in landed) == sorted((r[4], r[5]) for r in expected if r[5])
+
+
+def test_default_row_report(spark, odd):
+    expected = []
+    for key, (reason, missing, doc) in odd.judged.items():
+        if reason is None and missing:
+            steps = next(path for name, path in brute.PATHS if name == missing[0])
+            lacks = next(s for n, s in enumerate(steps) if brute.get(doc, steps[: n + 1]) is brute.MISSING)
+            texts = [doc[k] if isinstance(doc.get(k), str) else None for k in ("name", "timestamp", "message")]
+            expected.append((*key, lacks, *texts, odd.lines[key].landed_at))
+    same(bronze.default_row_report(spark, odd.folder), expected)
+
+
+def test_lineage_of_daily_averages(spark, odd):
+    of_reading = {tuple(r[c] for c in READING): r for r in odd.real}
+    expected, lines = [], [r for r in odd.flat if not brute.is_default(r)]
+    for key, rows in grouped(lines, lambda r: tuple(r[c] for c in READING)).items():
+        reading = of_reading[key]
+        used = min((r for r in rows if all(r[c] == reading[c] for c in SILVER)), key=lambda r: (r["landed_at"], r["path"], r["line_no"]))
+        expected += [(r["path"], r["line_no"], int(f"{reading['obs_date']:%Y%m%d}"), reading["city_key"], r is used) for r in rows]
+    same(quality.fact_lineage(spark, odd.folder), expected)
+
+
+def test_weather_days(spark, odd):
+    with_condition, observed = defaultdict(set), defaultdict(set)
+    for r in odd.flat:
+        if not brute.is_default(r):
+            month = (r["city_key"], r["obs_date"].replace(day=1))
+            observed[month].add(r["obs_date"])
+            for element in brute.parse(odd.lines[r["path"], r["line_no"]].value)["weather"]:
+                if isinstance(element, dict) and isinstance(element.get("main"), str):
+                    with_condition[(*month, element["main"])].add(r["obs_date"])
+    same(reports.weather_days_monthly(spark, odd.folder), [(*k, len(days), len(observed[k[:2]])) for k, days in with_condition.items()])
+
+
+def outcome(reply):
+    if reply["status"] is None:
+        return "timeout"
+    return "http_error" if reply["status"] != 200 else "landed" if reply["body"] and brute.parse(reply["body"]) else "bad_body"
+
+
+def valid(point):
+    return None not in (point["lat"], point["lon"]) and abs(point["lat"]) <= 90 and abs(point["lon"]) <= 180
+
+
+def test_retry_plan(spark, odd):
+    days = sorted({r["requested_at"].date() for r in odd.replies})
+    asked = grouped(odd.replies, lambda r: (r["point_id"], r["requested_at"].date()))
+    first = {}
+    for p in sorted(filter(valid, odd.points), key=lambda p: p["point_id"]):
+        first.setdefault((p["lat"], p["lon"]), p)
+    expected = []
+    for p in first.values():
+        for k in range((days[-1] - days[0]).days + 1):
+            day = days[0] + dt.timedelta(days=k)
+            tries = sorted(asked.get((p["point_id"], day), []), key=lambda r: (r["requested_at"], r["reply_id"]))
+            if "landed" not in map(outcome, tries):
+                expected.append((p["point_id"], day, p["lat"], p["lon"], len(tries), outcome(tries[-1]) if tries else None))
+    same(ingest.fetch_retry_plan(spark, odd.folder), expected)
+
+
+def test_fetched_observations(spark, odd):
+    places = {p["point_id"]: p for p in odd.points if valid(p)}
+    asked = [(r, places[r["point_id"]]) for r in odd.replies if r["point_id"] in places]
+    same(ingest.fetch_observations(spark, odd.folder), [(r["reply_id"], r["point_id"], p["lat"], p["lon"], r["status"], r["body"], r["requested_at"]) for r, p in asked])
+    assert fetch.count_skipped(ingest._points(spark, odd.folder)) == len(odd.points) - len(places) > 0
+
+
+def test_from_fetch_to_gold(spark, odd):
+    places = {p["point_id"] for p in odd.points if valid(p)}
+    landed = [r for r in odd.replies if r["point_id"] in places and outcome(r) == "landed"]
+    rows = [brute.silver_row(json.dumps(brute.parse(r["body"]) | {"timestamp": r["requested_at"].isoformat()})) for r in landed]
+    rows = [r for r in rows if r]
+    pairs = spark.createDataFrame(sorted({(r["city"], r["country"]) for r in rows}, key=repr), "city string, country string")
+    keys = {(r.city, r.country): r.key for r in pairs.select("*", city_key("city", "country").alias("key")).collect()}
+    expected = [(*k, *means) for k, means in brute.daily_averages(brute.dedup(rows), keys).items()]
+
+    lake, root = loads.lakehouse(spark, odd.folder, "test-fetch"), run_dir(spark, "test-bronze")
+    same(ingest.fetch_to_gold(spark, odd.folder, lake=lake, bronze_root=root), expected)
+    counts = daily.count_tables(spark, lake)
+    replay = fetch.ReplayTransport(C.read_table(spark, odd.folder, C.FETCH_REPLIES))
+    report = scheduled.fetch_to_gold(spark, lake, root, C.read_table(spark, odd.folder, C.GEO_POINTS), replay)
+    assert daily.count_tables(spark, lake) == counts
+    assert report.outcomes == Counter(outcome(r) for r in odd.replies if r["point_id"] in places)
+    assert sum(load.default_rows for load in report.loads.values()) == sum(map(brute.is_default, rows))

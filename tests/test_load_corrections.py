@@ -63,3 +63,8 @@ def test_a_failed_strict_load_changes_no_table(spark):
 def test_stamps_may_have_any_number_of_fraction_digits(spark):
     got = spark.range(1).select(F.date_format(parse_iso_stamp(F.lit("2026-10-01T12:00:00.123456789012")), "HH:mm:ss.SSSSSS")).first()[0]
     assert got == "12:00:00.123456"
+
+
+def test_anomalies_among_readings_without_a_date(spark):
+    rows = [_reading("Aa", timestamp=NOON + dt.timedelta(hours=k), obs_date=None, temp=40.0 if k == 0 else 10.0 + k % 2) for k in range(30)]
+    assert [r.temp_celsius for r in reports.temperature_anomalies(spark.createDataFrame(rows, S.SILVER)).collect()] == [40.0]
