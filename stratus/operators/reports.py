@@ -253,3 +253,24 @@ def duplicate_keys(dim: DataFrame, key: str, table_name: str) -> DataFrame:
             "distinct_rows",
         )
     )
+
+
+def heat_waves(days: DataFrame, share: int = 10, least: int = 3) -> DataFrame:
+    """Runs of ``least`` or more consecutive days that were hot for the city.
+
+    ``days`` has ``city_key, date, temp``, each date once per city and never null. A day
+    is hot when all but one in ``share`` of the city's days were cooler. Temperatures
+    within 1e-9 of each other, relatively, count as equal: they start no new place in
+    the order. A city has one row for each day at most, so its windows stay small.
+    """
+    by_temp = Window.partitionBy("city_key").orderBy("temp")
+    step = F.col("temp") - F.lag("temp").over(by_temp)
+    warmer = F.coalesce(step > 1e-9 * F.greatest(F.abs("temp"), F.abs(F.col("temp") - step)), F.lit(True))
+    placed = days.select("*", F.when(warmer, F.row_number().over(by_temp) - 1).alias("_place"), F.count("*").over(Window.partitionBy("city_key")).alias("_days"))
+    cooler = F.max("_place").over(by_temp.rowsBetween(Window.unboundedPreceding, 0))
+    hot = placed.withColumn("_cooler", cooler).where(F.col("_cooler") * share >= F.col("_days") * (share - 1))
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy("city_key").orderBy("date")))
+    return hot.withColumn("_run", run).groupBy("city_key", "_run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days"),
+        F.avg("temp").alias("avg_temp_celsius"), F.max("temp").alias("max_temp_celsius"),
+    ).where(F.col("days") >= least).drop("_run")

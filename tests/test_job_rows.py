@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+import math
+import random
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
@@ -9,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratus.functions.keys import city_key
-from stratus.jobs import bronze, gold, ingest, loads, quality, reports
+from stratus.jobs import bronze, climate, gold, ingest, loads, quality, reports
 from stratus.jobs import common as C
+from stratus.operators import forecast
+from stratus.operators import reports as report_operators
 from stratus.plans import daily, scheduled
 from stratus.session import run_dir
 from stratus.sources import fetch
@@ -377,3 +381,125 @@ def test_from_fetch_to_gold(spark, odd):
     assert daily.count_tables(spark, lake) == counts
     assert report.outcomes == Counter(outcome(r) for r in odd.replies if r["point_id"] in places)
     assert sum(load.default_rows for load in report.loads.values()) == sum(map(brute.is_default, rows))
+
+
+def test_nearest_cities(spark, odd):
+    radians = lambda r, lat, lon: (math.radians(r[lat]), math.radians(r[lon]))
+    cities = [c for c in odd.cities if valid({"lat": c["latitude"], "lon": c["longitude"]}) and c["city_key"] != "unknown_unknown"]
+    got = {r.point_id: r for r in ingest.places_to_cities(spark, odd.folder).collect()}
+    assert set(got) == {p["point_id"] for p in odd.points if valid(p)}
+    for p in filter(valid, odd.points):
+        (a, b), ways = radians(p, "lat", "lon"), {}
+        for c in cities:
+            x, y = radians(c, "latitude", "longitude")
+            h = math.sin((x - a) / 2) ** 2 + math.cos(a) * math.cos(x) * math.sin((y - b) / 2) ** 2
+            ways[c["city_key"]] = min(2 * 6371 * math.asin(min(1, math.sqrt(h))), ways.get(c["city_key"], math.inf))
+        least = min(ways.values())
+        assert got[p["point_id"]].distance_km == pytest.approx(least, abs=1e-6) and ways[got[p["point_id"]].city_key] == pytest.approx(least, abs=1e-6)
+
+
+def test_warnings(spark, odd):
+    warned, epoch = defaultdict(set), dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    for r in odd.flat:
+        alerts = brute.parse(odd.lines[r["path"], r["line_no"]].value).get("alerts") if not brute.is_default(r) else None
+        for a in alerts if isinstance(alerts, list) else []:
+            if isinstance(a, dict) and isinstance(a.get("event"), str) and brute.is_whole(a.get("start")) and brute.is_whole(a.get("end")) and a["start"] <= a["end"]:
+                warned[r["city_key"], a["event"]].add((a["start"], a["end"]))
+    of_city, expected = grouped(odd.real, lambda r: r["city_key"]), []
+    for (city, event), pairs in warned.items():
+        periods = []
+        for start, end in sorted(pairs):
+            if periods and start <= periods[-1][1]:
+                periods[-1][1:] = [max(end, periods[-1][1]), periods[-1][2] + 1]
+            else:
+                periods.append([start, end, 1])
+        for start, end, n in periods:
+            first, last = epoch + dt.timedelta(seconds=start), epoch + dt.timedelta(seconds=end)
+            own = [r for r in of_city.get(city, []) if first <= r["timestamp"] <= last]
+            known = lambda c: [r[c] for r in own if r[c] is not None]
+            expected.append((city, event, first, last, n, len(own), max(known("wind_speed"), default=None), min(known("pressure"), default=None)))
+    same(climate.warnings_against_readings(spark, odd.folder), expected)
+
+
+def test_field_catalog(spark, odd):
+    seen = defaultdict(set)
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+
+    def walk(value, field, key):
+        if field:
+            seen[field, names.get(type(value), "number")].add(key)
+        for k, v in value.items() if isinstance(value, dict) else ():
+            walk(v, f"{field}.{k}" if field else k, key)
+        for v in value if isinstance(value, list) else ():
+            walk(v, f"{field}[]", key)
+
+    for key, line in odd.lines.items():
+        if (doc := brute.parse(line.value)) is not None:
+            walk(doc, "", key)
+    days = lambda keys: [folder_date(path) for path, _ in keys]
+    same(quality.document_field_catalog(spark, odd.folder), [(*k, len(keys), min(days(keys)), max(days(keys))) for k, keys in seen.items()])
+
+
+def daily_temperatures(odd):
+    keys = {(r["city"], r["country"]): r["city_key"] for r in odd.stored}
+    means = brute.daily_averages([r for r in odd.stored_readings if r["obs_date"]], keys)
+    temps = defaultdict(dict)
+    for (day, city), (temp, *_) in means.items():
+        if temp is not None:
+            temps[city][dt.datetime.strptime(str(day), "%Y%m%d").date()] = temp
+    return temps
+
+
+def runs_of_hot_days(temps):
+    for city, days in temps.items():
+        cooler = lambda t: sum(u < t and not math.isclose(u, t, rel_tol=1e-9) for u in days.values())
+        hot, run = {d for d, t in days.items() if 10 * cooler(t) >= 9 * len(days)}, []
+        for d in sorted(hot):
+            run.append(d)
+            if d + dt.timedelta(days=1) not in hot:
+                if len(run) >= 3:
+                    own = [days[d] for d in run]
+                    yield city, run[0], run[-1], len(run), sum(own) / len(own), max(own)
+                run = []
+
+
+def test_heat_waves(spark, odd):
+    assert Counter(map(plain, map(tuple, climate.heat_waves(spark, odd.folder).collect()))) == Counter(map(plain, runs_of_hot_days(daily_temperatures(odd))))
+    # Made-up temperatures with ties, gaps and runs across a month's end.
+    pick, start = random.Random(3), dt.date(2026, 7, 1)
+    temps = {c: {start + dt.timedelta(days=d): pick.choice([10.0, 11.0, 30.0 + (d > 25)]) for d in range(90) if pick.random() < 0.97} for c in "abcdef"}
+    for days in temps.values():
+        days |= {start + dt.timedelta(days=d): 40.0 + 1e-13 * d for d in range(29, 34)}
+    frame = spark.createDataFrame([(c, d, t) for c, days in temps.items() for d, t in days.items()], "city_key string, date date, temp double")
+    same(report_operators.heat_waves(frame), runs_of_hot_days(temps))
+
+
+def test_forecasts(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    facts = climate.daily_temperatures(spark, folder)
+    rows = climate.forecast_daily_temperature(spark, folder).collect()
+    days = {(r.city_key, int(f"{r.date:%Y%m%d}")): r.temp for r in facts.collect()}
+    last = max(day for _, day in days)
+    ahead = [r for r in rows if r.actual_temp_celsius is None]
+    assert {r.city_key for r in ahead} == {city for city, _ in days} and {r.date_key for r in ahead} == {20261001}
+    first = {city: min(d for c, d in days if c == city) for city, _ in days}
+    assert {(r.city_key, r.date_key) for r in rows if r.actual_temp_celsius is not None} == {(c, d) for c, d in days if last - 13 <= d and first[c] < d}
+    assert all(math.isfinite(r.forecast_temp_celsius) for r in rows)
+
+    known = forecast.history(facts)
+    errors = forecast.errors(forecast.forecasts(known, forecast.fit(spark, known, 15)))
+    assert errors["model"] <= 0.9 * errors["naive"]
+
+
+def test_forecasts_rest_on_earlier_days_only(spark, tmp_path):
+    # Made-up temperatures; from the tenth day on they differ between the two tables.
+    pick, start = random.Random(5), dt.date(2026, 7, 1)
+    rows = [(c, start + dt.timedelta(days=d), pick.uniform(0, 30)) for c in "abcd" for d in range(20)]
+    told = []
+    for change in (0.0, 50.0):
+        known = forecast.history(spark.createDataFrame([(c, d, t + change * (d >= dt.date(2026, 7, 10))) for c, d, t in rows], "city_key string, date date, temp double"))
+        forecast.fit(spark, known, 20).write.parquet(f"{tmp_path}/{change}")
+        saved = spark.read.parquet(f"{tmp_path}/{change}")
+        told.append({(r.city_key, r.date): r.forecast for r in forecast.forecasts(known, saved).collect()})
+    same_days = {k for k in told[0] if k[1] <= dt.date(2026, 7, 10)}
+    assert len(same_days) == 4 * 9 and all(told[0][k] == pytest.approx(told[1][k]) for k in same_days)
