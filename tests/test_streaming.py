@@ -4,11 +4,15 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
+from stratus import schemas as S
 from stratus.operators import silver
 from stratus.operators.relational import keep_new
 from stratus.sources import tables as TB
 from stratus.sources.bronze import read_bronze_text
 from stratus.streaming import bronze as B
+from stratus.streaming import current
 
 
 def _doc(city, stamp, temp, pressure=1000):
@@ -149,3 +153,29 @@ def test_hourly_counts_close_an_hour_after_the_delay(spark, tmp_path):
     B.stream_hourly_city_counts(spark, root, out, str(tmp_path / "check"), files_per_batch=1)
     got = sorted((r.hour_start.hour, r.hour_end.hour, r.city, r.readings) for r in spark.read.parquet(out).collect())
     assert got == [(0, 1, "Alpha", 2), (0, 1, "Beta", 1), (1, 2, "Alpha", 1)]
+
+
+def test_current_conditions_do_not_depend_on_the_order_of_files(spark, tmp_path):
+    # Made-up files: a late one with an old reading, and equally late readings in two files.
+    line = lambda city, hour, temp, **other: json.dumps(
+        {"name": city, "coord": {"lat": 1.0, "lon": 2.0}, "weather": [{"description": "x"}], "main": {"temp": 273.15 + temp, "humidity": None, "pressure": 2},
+         "wind": {"speed": 1.0}, "sys": {"country": "XX"}, "timestamp": f"2026-10-01T{hour:02}:00:00"} | other
+    )
+    files = {"a": (line("Alpha", 5, 10.0), line("Beta", 3, 1.0)), "b": (line("ALPHA", 5, 20.0), "{cut"), "c": (line("Alpha", 2, 30.0), line("Gamma", 1, 5.0))}
+    noon = dt.datetime(2026, 10, 1, 12)
+    stored = [("Beta", "XX", noon, 7.0), ("Delta", "XX", noon, 8.0), ("Gamma", "XX", noon.replace(hour=1), 9.0)]
+    columns = "city string, country string, timestamp timestamp, temp_celsius double"
+    rest = {f.name: F.lit(None).cast(f.dataType).alias(f.name) for f in S.SILVER.fields}
+    readings = spark.createDataFrame(stored, columns)
+    readings = readings.select(*[c if c in readings.columns else rest[c] for c in S.SILVER_COLUMNS])
+    for per_batch in (1, 3):
+        base = tmp_path / str(per_batch)
+        root, out, check = base / "bronze/ingest_date=2026-10-01", str(base / "out"), str(base / "check")
+        root.mkdir(parents=True)
+        for names in ("ab", "c"):
+            for name in names:
+                (root / f"{name}.json").write_text("\n".join(files[name]) + "\n")
+                os.utime(root / f"{name}.json", (1.8e9 + ord(name), 1.8e9 + ord(name)))
+            current.stream_current_conditions(spark, readings, str(base / "bronze"), out, check, per_batch)
+        got = {r.city_key: (r.city, r.timestamp.hour, round(r.temp_celsius, 2), r.humidity) for r in current.read_current_conditions(spark, out).collect()}
+        assert got == {"alpha_xx": ("ALPHA", 5, 20.0, None), "beta_xx": ("Beta", 12, 7.0, None), "delta_xx": ("Delta", 12, 8.0, None), "gamma_xx": ("Gamma", 1, 5.0, None)}
