@@ -73,8 +73,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
-    placed = packing.packed(documents(spark, tables_dir), default_path(WORD_BPE), end_id=1, max_tokens=4096)
-    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    placed = packing.packed(documents(spark, tables_dir), default_path(WORD_BPE), end_id=1, max_tokens=4096, with_ids=False)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

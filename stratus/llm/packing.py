@@ -15,6 +15,7 @@ its length and its rank among the pieces of that length.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -29,7 +30,7 @@ from stratus.llm.text import id_and_text, slices
 from stratus.session import written
 
 WEIGHTS = np.array([1.0, 1e-3, 1e-3])
-PIECES = "doc_id long, piece int, start long, length int, ids binary, task int, nth long"
+PIECES = "doc_id long, piece int, start long, length int, ids binary, ids_crc32 long, task int, nth long"
 SMALL = 1_000_000  # rows of two numbers and a key that every executor can hold
 _RANKS = 40  # bits for the rank of a piece among those of its length
 
@@ -73,13 +74,13 @@ def best_fit(counts: dict[int, int], capacity: np.ndarray, by: str = "residual")
     return np.array(sorted(runs), np.int64).reshape(-1, 5)
 
 
-def _pieces(docs: DataFrame, path: str, end_id: int, max_tokens: int) -> DataFrame:
-    """All pieces with their ids, numbered by ``nth`` among those of the same length in a ``task``."""
+def _pieces(docs: DataFrame, path: str, end_id: int, max_tokens: int, with_ids: bool) -> DataFrame:
+    """All pieces, with their ids if asked for, numbered by ``nth`` among those of the same length in a ``task``."""
     last = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, task, seen = word_ids(path), TaskContext.get().partitionId(), Counter()
-        types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
+        types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int32(), pa.int64())
         for batch in batches:
             for part in slices(batch, "text"):
                 found = []
@@ -88,28 +89,31 @@ def _pieces(docs: DataFrame, path: str, end_id: int, max_tokens: int) -> DataFra
                     for k, at in enumerate(range(0, len(ids), 4 * max_tokens)):
                         piece = ids[at : at + 4 * max_tokens]
                         length = len(piece) // 4
-                        found.append((doc_id, k, at // 4, length, piece, task, seen[length]))
+                        found.append((doc_id, k, at // 4, length, piece if with_ids else None, zlib.crc32(piece), task, seen[length]))
                         seen[length] += 1
-                names = ["doc_id", "piece", "start", "length", "ids", "task", "nth"]
+                names = ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "task", "nth"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=names)
 
     return written(id_and_text(docs).mapInArrow(cut, PIECES), "pieces")
 
 
 def packed(
-    docs: DataFrame, path: str, end_id: int, max_tokens: int = 4096, max_docs: int | None = None, max_cost: int | None = None, by: str = "residual"
+    docs: DataFrame, path: str, end_id: int, max_tokens: int = 4096, max_docs: int | None = None, max_cost: int | None = None, by: str = "residual",
+    with_ids: bool = True,
 ) -> DataFrame:
     """Every piece of every document of ``docs`` (``doc_id``, ``text``), with its ids and its place in a sequence.
 
     A document is its ids by the tokenizer file ``path``, then ``end_id``; only those
     over ``max_tokens`` are cut. ``max_docs`` and ``max_cost`` default to what never
-    binds before the tokens do. ``ids`` are little-endian unsigned 32-bit numbers.
+    binds before the tokens do. ``ids`` are little-endian unsigned 32-bit numbers, and
+    ``ids_crc32`` is their checksum. Without ``with_ids``, ``ids`` is null and only the plan
+    is written and moved.
     Null and empty texts are packed as ``end_id`` alone; equal rows are packed each.
     Sequences are numbered from 0; their pieces can come from any part of ``docs``,
     and rows are in no order.
     """
     capacity = np.array([max_tokens, max_docs or max_tokens, max_cost or max_tokens**2], float)
-    pieces = _pieces(docs, path, end_id, min(max_tokens, int(capacity[2] ** 0.5)))  # a piece must fit an empty sequence
+    pieces = _pieces(docs, path, end_id, min(max_tokens, int(capacity[2] ** 0.5)), with_ids)  # a piece must fit an empty sequence
     counts = written(pieces.groupBy("task", "length").agg(F.count("*").alias("n")), "piece-counts")
     totals = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # a row for each length at most
     runs = best_fit({r.length: r.n for r in totals}, capacity, by)
@@ -128,4 +132,4 @@ def packed(
     if counts.count() <= SMALL:
         firsts = F.broadcast(firsts)
     placed = pieces.join(firsts, ["task", "length"]).withColumn("place", place("length", F.col("first") + F.col("nth")))
-    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", "place.sequence_id", "place.offset")
+    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids", "ids_crc32", "place.sequence_id", "place.offset")

@@ -27,24 +27,49 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1]
 
 
+class _Stretches:
+    """Compares stretches of words of any length by two sums over them, modulo a prime each."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = []
+        for prime, base in ((2_147_483_629, 1_000_003), (2_147_483_587, 998_244)):
+            powers = np.ones(len(words) + 1, np.int64)
+            known = 1
+            while known < len(powers):  # each pass doubles how many powers are known
+                more = min(known, len(powers) - known)
+                powers[known : known + more] = powers[:more] * pow(base, known, prime) % prime
+                known += more
+            sums = np.append(0, np.cumsum((words % prime + 1) * powers[:-1] % prime)) % prime
+            self.sums.append((sums, powers, prime))
+
+    def same(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+        """Whether the ``length`` words from ``a`` on are those from ``b`` on."""
+        first, second, same = np.minimum(a, b), np.maximum(a, b), True
+        for sums, powers, prime in self.sums:
+            moved = (sums[first + length] - sums[first]) % prime * powers[second - first] % prime
+            same &= moved == (sums[second + length] - sums[second]) % prime
+        return same
+
+
 def repeats(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array of a text's words, and how many words each suffix shares with the one before it."""
     n = len(words)
-    levels = [_ranks(words)]  # ranks of the suffixes by their first 1, 2, 4, ... words
-    while levels[-1].max() < n - 1:
-        span, last = 1 << (len(levels) - 1), levels[-1]
-        after = np.full(n, 0)
-        after[: max(0, n - span)] = last[span:] + 1
-        levels.append(_ranks(last * (n + 1) + after))
-    order = np.argsort(levels[-1])
+    numbers = ranks = _ranks(words)  # of the suffixes, by their first 1, 2, 4, ... words
+    span = 1
+    while ranks.max() < n - 1:
+        after = np.zeros(n, np.int64)
+        after[: max(0, n - span)] = ranks[span:] + 1
+        ranks = _ranks(ranks * (n + 1) + after)
+        span *= 2
+    order, stretches = np.argsort(ranks), _Stretches(numbers)
     left, right, shared = order[:-1].copy(), order[1:].copy(), np.zeros(n, np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        span = 1 << k
+    while span:
         inside = np.flatnonzero((np.maximum(left, right) + span) <= n)
-        same = inside[levels[k][left[inside]] == levels[k][right[inside]]]
+        same = inside[stretches.same(left[inside], right[inside], span)]
         left[same] += span
         right[same] += span
         shared[same + 1] += span
+        span //= 2
     return order, shared
 
 

@@ -43,8 +43,16 @@ class WordIds(dict):
         self.tokenizer, self.limit, self.parts = Tokenizer.from_str(text), limit, {}
         self.small = self.tokenizer.get_vocab_size() <= 1 << 16  # ids fit 16 bits
         steps = json.dumps([json.loads(text)[k] for k in ("normalizer", "pre_tokenizer")])
+        self._refuse_tokens_with_blanks(path)
         self.by_parts = all(x in steps for x in ('"Lowercase"', '"ByteLevel"', json.dumps(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")[1:-1]))
 
+    def _refuse_tokens_with_blanks(self, path: str) -> None:
+        """Words can only be encoded one by one if the blanks between them leave no trace in the ids."""
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        probe = "one two  three\n\tfour 5 6, seven"
+        if ids(probe) != [i for word in probe.split() for i in ids(word)]:
+            raise ValueError(f"{path}: this tokenizer has tokens that hold the blank before a word; choose one that drops blanks")
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()

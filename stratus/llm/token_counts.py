@@ -1,23 +1,25 @@
 """Token counts by a two-tier lookup on the map side.
 
-The lengths of frequent words, measured on a bounded sample of documents, are
-sent to every task as one compact table. Other words are encoded where they
-occur and remembered by the worker. No word is ever shuffled, and the sample
-only saves time: every count is the tokenizer's own.
+The lengths of the words that are most frequent in all documents are sent to every
+task as one compact table. Other words are encoded where they occur and remembered
+by the worker. What is shuffled to find the frequent words are each task's few
+commonest ones with their counts. The table only saves time: every count is the
+tokenizer's own.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.subwords import word_ids
-from stratus.llm.text import id_and_text, map_texts
+from stratus.llm.text import id_and_text, map_texts, slices
 
-SAMPLE_DOCS, WORDS_PER_DOC = 1000, 300
+WORDS_PER_TASK, DISTINCT_WORDS = 20_000, 400_000
 
 
 class _Lengths(dict):
@@ -35,17 +37,25 @@ class _Lengths(dict):
         return n
 
 
-def frequent_lengths(docs: DataFrame, path: str, size: int) -> dict[bytes, int]:
-    """Token counts of up to ``size`` words that many of about ``SAMPLE_DOCS`` documents use."""
+def _commonest(counts: Counter, n: int) -> Counter:
+    return Counter(dict(counts.most_common(n)))
 
-    def words(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = [w for t in part["text"].cast(pa.large_binary()).to_pylist() for w, _ in Counter((t or b"").split()).most_common(WORDS_PER_DOC)]
-        return pa.RecordBatch.from_pydict({"word": pa.array(found, pa.binary())})
 
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
-    sample = map_texts(docs.select("text").sample(share, seed=1), words, "word binary")
-    counts = Counter(bytes(r.word) for r in sample.toLocalIterator())
-    return {w: len(word_ids(path)[w]) // 4 for w, _ in counts.most_common(size)}
+def frequent_words(docs: DataFrame, n: int) -> list[bytes]:
+    """The ``n`` words that occur most often in ``docs``, by each task's ``WORDS_PER_TASK`` commonest ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for part in slices(batch, "text"):
+                counts.update(b" ".join(t or b"" for t in part["text"].cast(pa.large_binary()).to_pylist()).split())
+                if len(counts) > DISTINCT_WORDS:  # rare words make room for new ones
+                    counts = _commonest(counts, DISTINCT_WORDS // 2)
+        words, numbers = zip(*counts.most_common(WORDS_PER_TASK), strict=True) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(numbers, pa.int64())], names=["word", "n"])
+
+    totals = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [bytes(row.word) for row in totals.orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
 def token_counts(docs: DataFrame, path: str, limit: int = 2048, frequent: int = 50_000) -> DataFrame:
@@ -55,7 +65,8 @@ def token_counts(docs: DataFrame, path: str, limit: int = 2048, frequent: int =
     an empty text has no tokens. Equal rows get equal results.
     """
     docs = id_and_text(docs)
-    table = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, path, frequent))
+    lengths = {word: len(word_ids(path)[word]) // 4 for word in frequent_words(docs, frequent)}
+    table = docs.sparkSession.sparkContext.broadcast(lengths)
     memory: list[_Lengths] = []
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:

@@ -2,6 +2,9 @@
 
 import random
 import re
+import tracemalloc
+
+import numpy as np
 
 from stratus.llm import repetition
 
@@ -47,3 +50,18 @@ def test_rules_reject_repetition_and_keep_columns(make_docs):
 def test_very_long_repetition(make_docs):
     row = repetition.repetition_rules(make_docs(["ab cd " * 100_000])).first()
     assert (row.n_repeat_words, row.longest_repeat, row.kept) == (200_000, 199_998, False)
+
+
+def test_memory_stays_small_on_long_repetitive_texts():
+    rng = np.random.default_rng(2)
+    words = np.tile(rng.integers(0, 1 << 62, 5000), 60)
+    words[rng.integers(0, len(words), 40)] = 7
+    tracemalloc.start()
+    order, shared = repetition.repeats(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 * len(words)
+    for k in rng.integers(1, len(words), 300):  # neighbours share what they are said to, and no more
+        a, b, n = int(order[k - 1]), int(order[k]), int(shared[k])
+        assert (words[a : a + n] == words[b : b + n]).all()
+        assert max(a, b) + n == len(words) or words[a + n] != words[b + n]

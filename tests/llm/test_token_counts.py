@@ -75,3 +75,14 @@ def test_packing_keeps_every_constraint(make_docs):
 
 def test_piece_digests():
     assert zlib.crc32(np.array([1], "<u4").tobytes()) == zlib.crc32(b"\x01\0\0\0")
+
+
+def test_frequent_words_come_from_all_documents(make_docs, monkeypatch):
+    monkeypatch.setattr(token_counts, "WORDS_PER_TASK", 3)
+    docs = make_docs(["b a"] * 40 + ["c"] * 30 + ["d"] * 10 + [None, ""]).repartition(4)
+    assert token_counts.frequent_words(docs, 3) == [b"a", b"b", b"c"]
+
+
+def test_tokenizers_that_keep_blanks_are_refused():
+    with pytest.raises(ValueError, match="blank"):
+        subwords.WordIds(subwords.default_path("byte_bpe_50k.json"))
