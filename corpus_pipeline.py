@@ -8,7 +8,6 @@ before the next one reads it, so that a failed run can go on from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus.llm import cotraining, jobs, minhash, packing, repetition
 from stratus.llm.subwords import default_path
@@ -36,8 +35,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of 4096 tokens: which piece of which document stands where, with its ids."""
     ship_package(spark)
-    placed = packing.packed(docs, default_path(jobs.WORD_BPE), end_id=1, max_tokens=4096)
-    return placed.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.packed(docs, default_path(jobs.WORD_BPE), end_id=1, max_tokens=4096)
 
 
 STAGES = [("quality_rules", quality_rules), ("quality_classifier", quality_classifier), ("near_dedup", near_dedup), ("packing", pack)]
