@@ -29,11 +29,12 @@ SURE = 3.0  # log-odds, 95 in 100
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _BYTES = np.arange(256)
-# Kinds of bytes whose shares describe a text's layout.
+# Kinds of bytes whose shares describe a text's layout; no byte is of two kinds.
 _KINDS = [
     np.isin(_BYTES, np.frombuffer(kind, np.uint8))
     for kind in (b"\n", b" ", b"0123456789", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b".,;:", b"!?", b"#*$%&|<>", b"=/\\_@(){}[]\"'")
 ] + [_BYTES > 127]
+_KIND = sum((k + 1) * kind for k, kind in enumerate(_KINDS)).astype(np.int32)
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
@@ -43,16 +44,17 @@ def text_view(texts: pa.Array) -> np.ndarray:
     if len(data) < 3:
         return np.zeros((n, GRAMS + 3 + len(_KINDS)), np.float32)
     low = _LOWER[data]
-    grams = ((low[:-2] * np.uint32(0x9E3779B1) + low[1:-1] * np.uint32(0x85EBCA6B) + low[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(21)).astype(np.int64)
-    owner = np.repeat(np.arange(n), np.diff(starts))
+    grams = ((low[:-2] * np.uint32(0x9E3779B1) + low[1:-1] * np.uint32(0x85EBCA6B) + low[2:] * np.uint32(0xC2B2AE35)) >> np.uint32(21)).astype(np.int32)
+    owner = np.repeat(np.arange(n, dtype=np.int32), np.diff(starts))  # a few megabytes of text at a time
     whole = owner[:-2] == owner[2:]
-    counts = np.sqrt(np.bincount(owner[:-2][whole] * GRAMS + grams[whole], minlength=n * GRAMS).reshape(n, GRAMS)).astype(np.float32)
+    counts = np.sqrt(np.bincount((owner[:-2] * GRAMS + grams)[whole], minlength=n * GRAMS).reshape(n, GRAMS)).astype(np.float32)
     sizes = np.clip(np.diff(starts), 1, None)
     words, first = word_hashes(texts)
     again = np.append(0, np.cumsum(np.append(False, words[1:] == words[:-1])[: len(words)]))[first]
     varied = np.count_nonzero(counts, axis=1) / np.minimum(sizes, GRAMS), counts.max(axis=1) ** 2 / sizes, np.sqrt(np.diff(again) / np.clip(np.diff(first), 1, None))
-    shares = [np.sqrt(np.diff(np.append(0, np.cumsum(kind[data]))[starts]) / sizes) for kind in _KINDS]
-    return np.column_stack([counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1), *varied, *shares]).astype(np.float32)
+    kinds = len(_KINDS) + 1
+    shares = np.sqrt(np.bincount(owner * kinds + _KIND[data], minlength=n * kinds).reshape(n, kinds)[:, 1:] / sizes[:, None])
+    return np.column_stack([counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1), *varied, shares]).astype(np.float32)
 
 
 def _hashed(column: pa.Array, buckets: int) -> np.ndarray:

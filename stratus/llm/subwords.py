@@ -5,9 +5,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Latin letters that lower-case to one letter, then symbols; no apostrophes
@@ -27,6 +27,26 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - printable))}
 
 
+class _Parts(dict):
+    """From letters or symbols without a blank to their ids, by the model alone."""
+
+    def __init__(self, tokenizer: Tokenizer, limit: int):
+        super().__init__({"": b""})
+        self.tokenize, self.limit = tokenizer.model.tokenize, limit
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+            self[""] = b""
+        letters = part if part.isascii() else part.encode().decode("latin-1").translate(_byte_letters())
+        self[part] = ids = _packed([t.id for t in self.tokenize(letters)])
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordIds(dict):
     """From a blank-free word (UTF-8) to its ids, as little-endian unsigned 32-bit numbers.
 
@@ -40,7 +60,8 @@ class WordIds(dict):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             text = f.read()
-        self.tokenizer, self.limit, self.parts = Tokenizer.from_str(text), limit, {}
+        self.tokenizer, self.limit = Tokenizer.from_str(text), limit
+        self.parts = _Parts(self.tokenizer, limit)
         self.small = self.tokenizer.get_vocab_size() <= 1 << 16  # ids fit 16 bits
         steps = json.dumps([json.loads(text)[k] for k in ("normalizer", "pre_tokenizer")])
         self._refuse_tokens_with_blanks(path)
@@ -58,21 +79,9 @@ class WordIds(dict):
             self.clear()
         text = word.decode()
         found = _PLAIN.fullmatch(text) if self.by_parts else None
-        self[word] = ids = self._part(found[1].lower()) + self._part(found[2]) if found else self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self[word] = ids = self.parts[found[1].lower()] + self.parts[found[2]] if found else _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return ids
 
-    def _part(self, part: str) -> bytes:
-        if part and part not in self.parts:
-            if len(self.parts) >= self.limit:
-                self.parts.clear()
-            letters = part if part.isascii() else part.encode().decode("latin-1").translate(_byte_letters())
-            self.parts[part] = self._packed([t.id for t in self.tokenizer.model.tokenize(letters)])
-        return self.parts[part] if part else b""
-
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
-
     def of_text(self, text: bytes | None) -> bytes:
         """The ids of a whole text: no tokenizer of this kind joins words across blanks."""
         return b"".join(map(self.__getitem__, (text or b"").split()))
