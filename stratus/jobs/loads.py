@@ -208,6 +208,22 @@ def merge_corrections(spark: SparkSession, tables_dir: str, lake: TB.Lakehouse |
     return corrections.merge_corrections(spark, lake, C.bronze_lines(spark, tables_dir))
 
 
+def publish_catalog(spark: SparkSession, tables_dir: str, root: str | None = None, database: str = "weather") -> DataFrame:
+    """The data dictionary of the silver and gold tables, after publishing them for SQL in ``database``.
+
+    The tables are written under ``root``, by default a folder that lasts as long as
+    the application; publishing there again replaces them.
+    """
+    lake = TB.Lakehouse(root or run_dir(spark, "catalog"))
+    TB.create_tables(spark, lake)
+    for table, stored in STORED.items():
+        TB.replace(C.read_table(spark, tables_dir, stored), lake, table)
+    readings = C.stored_readings(spark, tables_dir).where("obs_date IS NOT NULL")
+    TB.replace(gold.daily_averages(readings), lake, TB.FACT)
+    TB.register_catalog(spark, lake, database)
+    return TB.data_dictionary(spark, database, [*STORED, TB.FACT])
+
+
 def withdraw_landing_day(spark: SparkSession, tables_dir: str, day: _dt.date | str = DEFAULT_WITHDRAWN) -> DataFrame:
     """The daily averages that change when one landing day is taken back from a lakehouse that holds all days."""
     lake = seeded_lakehouse(spark, tables_dir, "withdraw-day", [TB.SILVER])

@@ -121,6 +121,52 @@ GEO_POINTS = T.StructType(
     ]
 )
 
+# What the columns hold, by table, for users of the catalog.
+_PLACE = {"country": "Country of the city", "latitude": "Latitude of the city", "longitude": "Longitude of the city"}
+_LINE = {"path": "File that the line was landed in", "line_no": "Number of the line in its file", "ingest_date": "Day folder that the file was landed in"}
+COMMENTS = {
+    "silver": _PLACE
+    | {
+        "city": "Name of the city",
+        "temp_celsius": "Temperature in Celsius",
+        "temp_fahrenheit": "Temperature in Fahrenheit",
+        "humidity": "Humidity percentage",
+        "pressure": "Atmospheric pressure in hPa",
+        "wind_speed": "Wind speed in meters per second",
+        "description": "Text description of weather conditions",
+        "timestamp": "Timestamp of data collection",
+        "obs_date": "Date of data collection, by which the table is partitioned",
+    },
+    "fact": {
+        "date_key": "Date key for joining with DateDim",
+        "city_key": "City key for joining with CityDim",
+        "avg_temp_celsius": "Average temperature in Celsius",
+        "avg_humidity": "Average humidity",
+        "avg_pressure": "Average pressure",
+        "avg_wind_speed": "Average wind speed",
+    },
+    "date_dim": {
+        "date_key": "Unique identifier for the date",
+        "full_date": "Full date in DATE format",
+        "year": "Year",
+        "month": "Month number (1-12)",
+        "day": "Day of the month",
+        "day_of_week": "Day of the week (0-6)",
+        "day_name": "Name of the day",
+        "month_name": "Name of the month",
+        "quarter": "Quarter of the year (1-4)",
+    },
+    "city_dim": _PLACE | {"city_key": "Unique identifier for the city", "city_name": "Name of the city"},
+    "rejects": _LINE | {"reason": "Why the line cannot become a silver row", "value": "Text of the line"},
+    "defaulted": _LINE
+    | {
+        "missing_key": "First key that the document lacks",
+        "name": "Name of the city as the document has it",
+        "timestamp_text": "Timestamp as the document has it",
+        "message": "Message of the weather service, as in its error replies",
+    },
+}
+
 # The ten document paths a silver row is built from, in the order they are reported.
 REQUIRED_PATHS = [
     "name",

@@ -9,8 +9,9 @@ puts the same folders into the session catalog for SQL users.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,15 +153,37 @@ def count_rows(spark: SparkSession, lake: Lakehouse, table: str) -> int:
 
 
 def register_catalog(spark: SparkSession, lake: Lakehouse, database: str) -> None:
-    """Declare the tables in the session catalog over their folders, for SQL."""
+    """Declare the tables in the session catalog over their folders, for SQL, with a comment on every column.
+
+    Declaring them again replaces the entries. An entry of the same name that owns
+    its data was not made here and is an error.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, (schema, parts) in LAYOUT.items():
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and holds data of its own")
+            spark.sql(f"DROP TABLE {name}")  # the entry alone; the files of an external table stay
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()} COMMENT '{S.COMMENTS[table][f.name]}'" for f in schema.fields)
         partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({ddl}) USING parquet"
-            f"{partitioned} LOCATION '{lake.path(table)}'"
-        )
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{partitioned} LOCATION '{lake.path(table)}'")
         if parts:
-            spark.sql(f"ALTER TABLE {database}.{table} RECOVER PARTITIONS")
-        spark.sql(f"REFRESH TABLE {database}.{table}")
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+def data_dictionary(spark: SparkSession, database: str, tables: Sequence[str]) -> DataFrame:
+    """``table_name, column_name, data_type, comment, row_count, null_count`` of published tables, as the catalog has them."""
+    parts = []
+    for table in tables:
+        rows = spark.table(f"{database}.{table}")
+        counted = rows.agg(F.count("*").alias("rows"), *[F.count_if(F.col(f.name).isNull()).alias(f"null_{f.name}") for f in rows.schema.fields])
+        entries = [
+            F.struct(
+                F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(f.metadata["comment"]).alias("comment"), F.col("rows").alias("row_count"), F.col(f"null_{f.name}").alias("null_count"),
+            )
+            for f in rows.schema.fields
+        ]
+        parts.append(counted.select(F.inline(F.array(*entries))))
+    return reduce(DataFrame.unionByName, parts)

@@ -18,6 +18,7 @@ from stratus.operators import reports as report_operators
 from stratus.plans import daily, scheduled
 from stratus.session import run_dir
 from stratus.sources import fetch
+from stratus.sources import tables as TB
 from tests import brute
 
 SILVER = ["city", "country", "latitude", "longitude", "temp_celsius", "temp_fahrenheit", "humidity", "pressure", "wind_speed", "description", "timestamp", "obs_date"]
@@ -503,3 +504,15 @@ def test_forecasts_rest_on_earlier_days_only(spark, tmp_path):
         told.append({(r.city_key, r.date): r.forecast for r in forecast.forecasts(known, saved).collect()})
     same_days = {k for k in told[0] if k[1] <= dt.date(2026, 7, 10)}
     assert len(same_days) == 4 * 9 and all(told[0][k] == pytest.approx(told[1][k]) for k in same_days)
+
+
+def test_published_catalog(spark, odd, tmp_path):
+    facts = [r.asDict() for r in loads.gold_rebuild_from_silver(spark, odd.folder).collect()]
+    tables = {"silver": odd.stored, "date_dim": odd.dates, "city_dim": odd.cities, "fact": facts}
+    for _ in range(2):
+        entries = loads.publish_catalog(spark, odd.folder, str(tmp_path / "published"), "published").collect()
+        assert all(r.comment.strip() for r in entries)
+        got = {(r.table_name, r.column_name): (r.data_type, r.row_count, r.null_count) for r in entries}
+        expected = {(t, f.name): (f.dataType.simpleString(), len(rows), sum(r[f.name] is None for r in rows)) for t, rows in tables.items() for f in TB.LAYOUT[t][0].fields}
+        assert got == expected
+        assert spark.sql("SELECT count(*) FROM published.fact JOIN published.date_dim USING (date_key)").first()[0] >= len(facts)
