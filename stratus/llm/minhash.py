@@ -7,15 +7,18 @@ into bands; documents that agree on a whole band are candidates, and their full
 shingle sets decide.
 
 A bucket of n documents never gives n * n pairs. Each bucket first links its
-members to its smallest one, which joins most copies. Only members that are then
-still in another component than the bucket's largest one are compared with the
-rest, shingle by shingle, in blocks of bounded size. A block returns no pairs of
-documents, only the components that it joins, each once.
+members to its smallest one, which joins most copies. Documents of buckets that
+then still hold several components meet anew by their rarest shingles: sets that are
+alike enough share one among the first few of either, while pages that only share a
+template don't, however many there are. Those that meet are compared shingle by shingle,
+in blocks of bounded size. A block returns no pairs of documents, only the
+components that it joins, each once.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -31,6 +34,7 @@ from stratus.session import written
 UNIVERSE = 1 << 20
 ROWS, BANDS = 6, 40
 BLOCK, BLOCK_BYTES = 2000, 8 << 20
+SLOTS = 1 << 16  # counters for how often shingles occur
 
 SETS = "doc_id long, n_bytes long, n_shingles long, set_id binary, buckets array<long>"
 
@@ -98,27 +102,32 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return map_texts(both.select("src", "dst", "src_text", "dst_text"), alike, "src long, dst long", "src_text")
 
 
-def joined_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def joined_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray, early: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs of labels that alike sets join, each label taken in at most once.
 
-    Every set of ``asks`` is compared with all others whose size allows ``percent``.
+    Every set of ``asks`` is compared with the others whose size allows ``percent``;
+    either it or the other one has to be ``early``.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    sets, labels, asks = [sets[k] for k in order], labels[order], asks[order]
+    sets, labels, asks, early = [sets[k] for k in order], labels[order], asks[order], early[order]
     counts = np.array([len(s) for s in sets])
     numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.append(0, np.cumsum(counts))
     marked, found = np.zeros(len(numbers), bool), []
     for k in np.flatnonzero(asks):
         low, high = np.searchsorted(100 * counts, percent * counts[k]), np.searchsorted(percent * counts, 100 * counts[k], "right")
-        near = labels[low:high]
+        others = np.arange(low, high) if early[k] else low + np.flatnonzero(early[low:high])
+        near = labels[others]
         if (near == labels[k]).all():
             continue
         own = numbers[starts[k] : starts[k + 1]]
         marked[own] = True
-        common = np.add.reduceat(marked[numbers[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        if early[k]:
+            common = np.add.reduceat(marked[numbers[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        else:
+            common = np.array([np.count_nonzero(marked[numbers[starts[o] : starts[o + 1]]]) for o in others])
         marked[own] = False
-        alike = 100 * common >= percent * (counts[k] + counts[low:high] - common)
+        alike = 100 * common >= percent * (counts[k] + counts[others] - common)
         for other in np.setdiff1d(near[alike], labels[k : k + 1]):
             found.append((int(labels[k]), int(other)))
             labels[labels == other] = labels[k]
@@ -128,8 +137,8 @@ def joined_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray,
 def _joined_components(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``src, dst``: components with alike documents in one bucket.
 
-    ``members``: bucket, id, n_bytes, component, and ``apart``, true outside the
-    bucket's largest component. The members apart are dealt into rows and all members
+    ``members``: bucket, id, n_bytes, component, ``apart``, true outside the bucket's
+    largest component, and ``early`` (see :func:`joined_labels`). The members apart are dealt into rows and all members
     into columns, so that a task holds two blocks of bounded size.
     """
     blocks = lambda n, n_bytes: F.ceil(F.greatest(n / BLOCK, n_bytes / BLOCK_BYTES, F.lit(1))).cast("int")
@@ -142,8 +151,8 @@ def _joined_components(members: DataFrame, texts: DataFrame, size: int, percent:
     as_asking = F.when(F.col("apart"), F.transform(every("columns"), lambda c: cell(own("rows"), c))).otherwise(F.array().cast("array<struct<row:int,column:int>>"))
     as_other = F.transform(every("rows"), lambda r: cell(r, own("columns")))
     dealt = members.join(counts, "bucket").select(
-        "bucket", "id", "component", "apart", own("rows").alias("own_row"), F.explode(F.array_union(as_asking, as_other)).alias("cell")
-    ).select("bucket", "cell.row", "cell.column", "id", "component", (F.col("apart") & (F.col("own_row") == F.col("cell.row"))).alias("asks"))
+        "bucket", "id", "component", "apart", "early", own("rows").alias("own_row"), F.explode(F.array_union(as_asking, as_other)).alias("cell")
+    ).select("bucket", "cell.row", "cell.column", "id", "component", "early", (F.col("apart") & (F.col("own_row") == F.col("cell.row"))).alias("asks"))
 
     def compare(cell: pa.Table) -> pa.Table:
         sets = []
@@ -151,12 +160,62 @@ def _joined_components(members: DataFrame, texts: DataFrame, size: int, percent:
             for part in slices(batch, "text"):
                 words, starts = word_hashes(part["text"])
                 sets += [np.unique(shingle_hashes(words[a:b], size)) for a, b in zip(starts, starts[1:], strict=False)]
-        found = joined_labels(sets, cell["component"].to_numpy().copy(), cell["asks"].to_numpy(), percent)
+        found = joined_labels(sets, cell["component"].to_numpy().copy(), cell["asks"].to_numpy(), cell["early"].to_numpy(), percent)
         return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
 
     return dealt.join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("bucket", "row", "column").applyInArrow(compare, "src long, dst long")
 
 
+def _sets_of(part: pa.RecordBatch, size: int) -> list[np.ndarray]:
+    words, starts = word_hashes(part["text"])
+    return [np.unique(shingle_hashes(words[a:b], size)) for a, b in zip(starts, starts[1:], strict=False)]
+
+
+def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``id, n_bytes, bucket, early``: the rarest shingles of each document, by which alike ones meet.
+
+    Of two sets that share ``percent`` in a hundred of their union, the smaller one has a
+    shingle among its ``early`` ones that is listed for the other one too, if both are in the
+    same order. The order is by how often shingles with the same last bits occur in ``texts``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for shingles in _sets_of(part, size):
+                    total += np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(seen), "n": pa.array(total[seen])})
+
+    often = np.zeros(SLOTS, np.int64)
+    for row in texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():  # SLOTS rows at most
+        often[row.slot] = row.n
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def first(part: pa.RecordBatch) -> pa.RecordBatch:
+        rare, early = [], []
+        for shingles in _sets_of(part, size):
+            n = len(shingles)
+            order = np.lexsort((shingles, shared.value[(shingles % np.uint64(SLOTS)).astype(np.int64)]))
+            rare.append(shingles[order[: n + 1 + -percent * n // 100]].view(np.int64))
+            early.append(n + 1 + -2 * percent * n // (100 + percent))
+        return pa.RecordBatch.from_arrays(
+            [part["doc_id"], pc.binary_length(part["text"]).cast(pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(early, pa.int64())], names=["id", "n_bytes", "rare", "n_early"]
+        )
+
+    listed = map_texts(texts.select("doc_id", "text"), first, "id long, n_bytes long, rare array<long>, n_early long")
+    return listed.select("id", "n_bytes", "n_early", F.posexplode("rare").alias("at", "bucket")).select("id", "n_bytes", "bucket", (F.col("at") < F.col("n_early")).alias("early"))
+
+
+def _meeting(placed: DataFrame) -> DataFrame:
+    """Members (``bucket, id, component``, and more) of buckets with several components; ``apart`` outside the largest one."""
+    largest = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")
+    ).where("n > 1").drop("n")
+    return placed.join(largest, "bucket").withColumn("apart", F.col("component") != F.col("main")).drop("main")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -184,12 +243,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ids = groups.select(F.col("first").alias("id"))
     found = written(connected_components(ids, links), "components")
 
-    placed = shared.join(found, "id")
-    largest = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n")
-    ).where("n > 1").drop("n")
-    apart = placed.join(largest, "bucket").select("bucket", "id", "component", (F.col("component") != F.col("main")).alias("apart"))
-    members = written(apart.join(firsts.select(F.col("doc_id").alias("id"), "n_bytes"), "id"), "apart")
+    unsettled = written(_meeting(shared.join(found, "id")).select(F.col("id").alias("doc_id")).distinct(), "unsettled")
+    rare = written(rare_shingles(texts.join(unsettled, "doc_id", "left_semi"), size, percent).join(found, "id"), "rare-shingles")
+    useful = rare.groupBy("bucket").agg(F.bool_or("early").alias("any"), F.min("component").alias("a"), F.max("component").alias("b")).where("any AND a < b")
+    members = written(_meeting(rare.join(useful.select("bucket"), "bucket", "left_semi")), "apart")
     joined = written(_joined_components(members, texts, size, percent), "joined")
     ends = joined.select(F.col("src").alias("id")).unionByName(joined.select(F.col("dst").alias("id")))
     moved = connected_components(ends, joined).toDF("component", "whole").where("component <> whole")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 from stratus.llm import minhash
 
@@ -67,3 +68,36 @@ def test_signatures_estimate_likeness():
     shared, a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (800, 100, 100))
     x, y = minhash.signature(np.append(shared, a)), minhash.signature(np.append(shared, b))
     assert abs((x == y).mean() - 0.8) < 0.1
+
+
+def test_pages_of_one_template_hardly_meet(make_docs, monkeypatch):
+    # Made-up pages: 70 % template, the rest their own, some of them near copies of another.
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(210)]
+    pages = [template + [f"p{n}w{k}" for k in range(60)] for n in range(300)]
+    pages += [[*p[:250], "x", *p[251:]] for p in pages[:20]]
+    rng.shuffle(pages)
+    met, compare = [], minhash._joined_components
+    monkeypatch.setattr(minhash, "_joined_components", lambda members, *rest: met.append(members.count()) or compare(members, *rest))
+    texts = [" ".join(p) for p in pages]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(make_docs(texts), size=4).collect()}
+    assert got == _groups(texts)
+    assert met[0] <= 20 * len(pages)
+
+
+def test_alike_sets_meet_by_a_rare_shingle(make_docs):
+    texts = [t for t in _texts() if t and t.strip()]
+    rows = minhash.rare_shingles(make_docs(texts), 4, 80).collect()
+    listed, early = defaultdict(set), defaultdict(set)
+    for r in rows:
+        listed[r.id].add(r.bucket)
+        if r.early:
+            early[r.id].add(r.bucket)
+    sets = []
+    for t in texts:
+        w = t.lower().split()
+        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))})
+    for a in range(len(texts)):
+        for b in range(len(texts)):
+            if len(sets[a]) <= len(sets[b]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                assert early[a] & listed[b]
