@@ -7,11 +7,13 @@ into bands; documents that agree on a whole band are candidates, and their full
 shingle sets decide.
 
 A bucket of n documents never gives n * n pairs. Each bucket first links its
-members to its smallest one, which joins most copies. Documents of buckets that
-then still hold several components meet anew by their rarest shingles: sets that are
-alike enough share one among the first few of either, while pages that only share a
-template don't, however many there are. Those that meet are compared shingle by shingle,
-in blocks of bounded size. A block returns no pairs of documents, only the
+members to its smallest one, which joins most copies. Only members that are then
+still in another component than the bucket's largest one look for others, by their rarest
+shingles: sets that are alike enough share one among the first few of either, while
+pages that only share a template don't, however many there are. Those found are
+compared shingle by shingle. This happens in blocks of bounded size. Members of buckets
+larger than a block are first dealt anew by their rarest shingles, so that only
+those meet that can be alike. A block returns no pairs of documents, only the
 components that it joins, each once.
 """
 
@@ -102,33 +104,55 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return map_texts(both.select("src", "dst", "src_text", "dst_text"), alike, "src long, dst long", "src_text")
 
 
-def joined_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray, early: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def early_and_listed(n: int | np.ndarray, percent: int) -> tuple[int, int] | tuple[np.ndarray, np.ndarray]:
+    """How many of their rarest shingles sets of ``n`` meet by, as the smaller and as the larger one of a pair.
+
+    Two sets that share ``percent`` in a hundred of their union have so many shingles in
+    common that the first ones of both, in the same order, can't all differ.
+    """
+    return n + 1 + -2 * percent * n // (100 + percent), n + 1 + -percent * n // 100
+
+
+def joined_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs of labels that alike sets join, each label taken in at most once.
 
-    Every set of ``asks`` is compared with the others whose size allows ``percent``;
-    either it or the other one has to be ``early``.
+    Every set of ``asks`` is compared with those that its rarest shingles lead to.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    sets, labels, asks, early = [sets[k] for k in order], labels[order], asks[order], early[order]
+    sets, labels, asks = [sets[k] for k in order], labels[order], asks[order]
     counts = np.array([len(s) for s in sets])
     numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    starts = np.append(0, np.cumsum(counts))
+    starts, owner = np.append(0, np.cumsum(counts)), np.repeat(np.arange(len(sets)), counts)
+    by_rarity = np.lexsort((numbers, np.bincount(numbers)[numbers], owner))
+    rare, place = numbers[by_rarity], np.arange(len(numbers)) - starts[owner]
+    early, listed = early_and_listed(counts, percent)
+
+    def index(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sets that have each shingle among their ``first`` ones, and where those of a shingle start."""
+        own = np.flatnonzero(place < first[owner])
+        own = own[np.argsort(rare[own], kind="stable")]
+        return owner[own], np.searchsorted(rare[own], np.arange(len(numbers) + 1))
+
+    among_early, among_listed = index(early), index(listed)
+    led_to = lambda k, first, to: [to[0][to[1][t] : to[1][t + 1]] for t in rare[starts[k] : starts[k] + first[k]]]
     marked, found = np.zeros(len(numbers), bool), []
     for k in np.flatnonzero(asks):
         low, high = np.searchsorted(100 * counts, percent * counts[k]), np.searchsorted(percent * counts, 100 * counts[k], "right")
-        others = np.arange(low, high) if early[k] else low + np.flatnonzero(early[low:high])
-        near = labels[others]
-        if (near == labels[k]).all():
+        if (labels[low:high] == labels[k]).all():
+            continue
+        near = np.zeros(len(sets), bool)
+        near[np.concatenate(led_to(k, early, among_listed) + led_to(k, listed, among_early))] = True
+        others = low + np.flatnonzero(near[low:high] & (labels[low:high] != labels[k]))
+        if len(others) == 0:
             continue
-        own = numbers[starts[k] : starts[k + 1]]
-        marked[own] = True
-        if early[k]:
-            common = np.add.reduceat(marked[numbers[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)
+        marked[numbers[starts[k] : starts[k + 1]]] = True
+        if 8 * len(others) > high - low:
+            common = np.add.reduceat(marked[numbers[starts[low] : starts[high]]], starts[low:high] - starts[low], dtype=np.int64)[others - low]
         else:
             common = np.array([np.count_nonzero(marked[numbers[starts[o] : starts[o + 1]]]) for o in others])
-        marked[own] = False
+        marked[numbers[starts[k] : starts[k + 1]]] = False
         alike = 100 * common >= percent * (counts[k] + counts[others] - common)
-        for other in np.setdiff1d(near[alike], labels[k : k + 1]):
+        for other in np.unique(labels[others[alike]]):
             found.append((int(labels[k]), int(other)))
             labels[labels == other] = labels[k]
     return found
@@ -137,8 +161,8 @@ def joined_labels(sets: list[np.ndarray], labels: np.ndarray, asks: np.ndarray,
 def _joined_components(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``src, dst``: components with alike documents in one bucket.
 
-    ``members``: bucket, id, n_bytes, component, ``apart``, true outside the bucket's
-    largest component, and ``early`` (see :func:`joined_labels`). The members apart are dealt into rows and all members
+    ``members``: bucket, id, n_bytes, component, and ``apart``, true outside the
+    bucket's largest component. The members apart are dealt into rows and all members
     into columns, so that a task holds two blocks of bounded size.
     """
     blocks = lambda n, n_bytes: F.ceil(F.greatest(n / BLOCK, n_bytes / BLOCK_BYTES, F.lit(1))).cast("int")
@@ -151,8 +175,8 @@ def _joined_components(members: DataFrame, texts: DataFrame, size: int, percent:
     as_asking = F.when(F.col("apart"), F.transform(every("columns"), lambda c: cell(own("rows"), c))).otherwise(F.array().cast("array<struct<row:int,column:int>>"))
     as_other = F.transform(every("rows"), lambda r: cell(r, own("columns")))
     dealt = members.join(counts, "bucket").select(
-        "bucket", "id", "component", "apart", "early", own("rows").alias("own_row"), F.explode(F.array_union(as_asking, as_other)).alias("cell")
-    ).select("bucket", "cell.row", "cell.column", "id", "component", "early", (F.col("apart") & (F.col("own_row") == F.col("cell.row"))).alias("asks"))
+        "bucket", "id", "component", "apart", own("rows").alias("own_row"), F.explode(F.array_union(as_asking, as_other)).alias("cell")
+    ).select("bucket", "cell.row", "cell.column", "id", "component", (F.col("apart") & (F.col("own_row") == F.col("cell.row"))).alias("asks"))
 
     def compare(cell: pa.Table) -> pa.Table:
         sets = []
@@ -160,7 +184,7 @@ def _joined_components(members: DataFrame, texts: DataFrame, size: int, percent:
             for part in slices(batch, "text"):
                 words, starts = word_hashes(part["text"])
                 sets += [np.unique(shingle_hashes(words[a:b], size)) for a, b in zip(starts, starts[1:], strict=False)]
-        found = joined_labels(sets, cell["component"].to_numpy().copy(), cell["asks"].to_numpy(), cell["early"].to_numpy(), percent)
+        found = joined_labels(sets, cell["component"].to_numpy().copy(), cell["asks"].to_numpy(), percent)
         return pa.table({"src": pa.array([a for a, _ in found], pa.int64()), "dst": pa.array([b for _, b in found], pa.int64())})
 
     return dealt.join(texts.select(F.col("doc_id").alias("id"), "text"), "id").groupBy("bucket", "row", "column").applyInArrow(compare, "src long, dst long")
@@ -174,9 +198,8 @@ def _sets_of(part: pa.RecordBatch, size: int) -> list[np.ndarray]:
 def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``id, n_bytes, bucket, early``: the rarest shingles of each document, by which alike ones meet.
 
-    Of two sets that share ``percent`` in a hundred of their union, the smaller one has a
-    shingle among its ``early`` ones that is listed for the other one too, if both are in the
-    same order. The order is by how often shingles with the same last bits occur in ``texts``.
+    They are those of :func:`early_and_listed`, in the order of how often shingles with
+    the same last bits occur in ``texts``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,10 +219,10 @@ def rare_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
     def first(part: pa.RecordBatch) -> pa.RecordBatch:
         rare, early = [], []
         for shingles in _sets_of(part, size):
-            n = len(shingles)
             order = np.lexsort((shingles, shared.value[(shingles % np.uint64(SLOTS)).astype(np.int64)]))
-            rare.append(shingles[order[: n + 1 + -percent * n // 100]].view(np.int64))
-            early.append(n + 1 + -2 * percent * n // (100 + percent))
+            n_early, n_listed = early_and_listed(len(shingles), percent)
+            rare.append(shingles[order[:n_listed]].view(np.int64))
+            early.append(n_early)
         return pa.RecordBatch.from_arrays(
             [part["doc_id"], pc.binary_length(part["text"]).cast(pa.int64()), pa.array(rare, pa.list_(pa.int64())), pa.array(early, pa.int64())], names=["id", "n_bytes", "rare", "n_early"]
         )
@@ -243,10 +266,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ids = groups.select(F.col("first").alias("id"))
     found = written(connected_components(ids, links), "components")
 
-    unsettled = written(_meeting(shared.join(found, "id")).select(F.col("id").alias("doc_id")).distinct(), "unsettled")
-    rare = written(rare_shingles(texts.join(unsettled, "doc_id", "left_semi"), size, percent).join(found, "id"), "rare-shingles")
+    mixed = _meeting(shared.join(found, "id")).join(firsts.select(F.col("doc_id").alias("id"), "n_bytes"), "id")
+    mixed = written(mixed.join(mixed.groupBy("bucket").agg((F.count("*") > BLOCK).alias("large")), "bucket"), "mixed-buckets")
+    crowded = mixed.where("large").select(F.col("id").alias("doc_id")).distinct()
+    rare = written(rare_shingles(texts.join(crowded, "doc_id", "left_semi"), size, percent).join(found, "id"), "rare-shingles")
     useful = rare.groupBy("bucket").agg(F.bool_or("early").alias("any"), F.min("component").alias("a"), F.max("component").alias("b")).where("any AND a < b")
-    members = written(_meeting(rare.join(useful.select("bucket"), "bucket", "left_semi")), "apart")
+    dealt_anew = _meeting(rare.join(useful.select("bucket"), "bucket", "left_semi"))
+    columns = ["bucket", "id", "n_bytes", "component", "apart"]
+    members = written(mixed.where("NOT large").select(columns).unionByName(dealt_anew.select(columns)), "apart")
     joined = written(_joined_components(members, texts, size, percent), "joined")
     ends = joined.select(F.col("src").alias("id")).unionByName(joined.select(F.col("dst").alias("id")))
     moved = connected_components(ends, joined).toDF("component", "whole").where("component <> whole")

@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from stratus.llm import minhash
 
 
@@ -62,27 +64,39 @@ def test_empty_table_and_rows_without_id(spark, make_docs):
 
 
 def test_signatures_estimate_likeness():
-    import numpy as np
-
     rng = np.random.default_rng(1)
     shared, a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (800, 100, 100))
     x, y = minhash.signature(np.append(shared, a)), minhash.signature(np.append(shared, b))
     assert abs((x == y).mean() - 0.8) < 0.1
 
 
-def test_pages_of_one_template_hardly_meet(make_docs, monkeypatch):
-    # Made-up pages: 70 % template, the rest their own, some of them near copies of another.
+def _pages(n):
+    """Made-up pages: 70 % template, the rest their own, some of them near copies of another."""
     rng = random.Random(8)
     template = [f"t{k}" for k in range(210)]
-    pages = [template + [f"p{n}w{k}" for k in range(60)] for n in range(300)]
-    pages += [[*p[:250], "x", *p[251:]] for p in pages[:20]]
+    pages = [template + [f"p{k}w{j}" for j in range(60)] for k in range(n)]
+    pages += [[*p[:250], "x", *p[251:]] for p in pages[: n // 15]]
     rng.shuffle(pages)
-    met, compare = [], minhash._joined_components
+    return [" ".join(p) for p in pages]
+
+
+def test_crowded_buckets_are_dealt_anew(make_docs, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 50)
+    texts, met, compare = _pages(300), [], minhash._joined_components
     monkeypatch.setattr(minhash, "_joined_components", lambda members, *rest: met.append(members.count()) or compare(members, *rest))
-    texts = [" ".join(p) for p in pages]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_duplicates(make_docs(texts), size=4).collect()}
     assert got == _groups(texts)
-    assert met[0] <= 20 * len(pages)
+    assert met[0] <= 20 * len(texts)
+
+
+def test_pages_of_one_template_are_hardly_compared(monkeypatch):
+    compared, count = [], np.count_nonzero
+    monkeypatch.setattr(np, "count_nonzero", lambda x: compared.append(1) or count(x))
+    for n in (200, 800):
+        sets = [np.unique([hash(tuple(w[i : i + 4])) & (1 << 62) - 1 for i in range(len(w) - 3)]) for w in map(str.split, _pages(n))]
+        compared.clear()
+        joined = minhash.joined_labels(sets, np.arange(len(sets)), np.ones(len(sets), bool), 80)
+        assert len(joined) == n // 15 and len(compared) <= len(sets)
 
 
 def test_alike_sets_meet_by_a_rare_shingle(make_docs):
