@@ -13,7 +13,7 @@ from stratus.plans import corrections
 from stratus.session import run_dir
 from stratus.sources import tables as TB
 from tests import brute
-from tests.test_job_rows import READING, odd, plain, same, smallest
+from tests.test_job_rows import READING, odd, same, smallest
 
 VALUES = [c for c in S.SILVER_COLUMNS if c not in READING]
 
