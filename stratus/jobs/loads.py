@@ -20,7 +20,7 @@ from stratus.jobs import common as C
 from stratus.jobs import reports
 from stratus.operators import gold, silver
 from stratus.operators.relational import keep_new
-from stratus.plans import corrections, daily
+from stratus.plans import corrections, daily, widening
 from stratus.session import run_dir, written
 from stratus.sources import tables as TB
 from stratus.sources.bronze import select_day
@@ -50,7 +50,7 @@ def seeded_lakehouse(spark: SparkSession, tables_dir: str, name: str, tables: It
 
 def day_lines(spark: SparkSession, tables_dir: str, day: _dt.date | str) -> DataFrame:
     """The lines of one ingest day's folder (the folder test reaches the scan)."""
-    return select_day(C.bronze_lines(spark, tables_dir), day).select("path", "line_no", "value")
+    return select_day(C.bronze_lines(spark, tables_dir), day).select("path", "line_no", "value", "landed_at")
 
 
 def silver_sink(spark: SparkSession, tables_dir: str, lake: TB.Lakehouse | None = None) -> DataFrame:
@@ -208,6 +208,21 @@ def merge_corrections(spark: SparkSession, tables_dir: str, lake: TB.Lakehouse |
     return corrections.merge_corrections(spark, lake, C.bronze_lines(spark, tables_dir))
 
 
+def widen_silver(spark: SparkSession, tables_dir: str, lake: TB.Lakehouse | None = None) -> DataFrame:
+    """Silver with rain, wind direction and more, for the stored readings and those landed since.
+
+    Without a lakehouse, a new one is made from the stored table. The daily loads of
+    a widened lakehouse fill the new columns too.
+    """
+    if lake is None:
+        lake = TB.Lakehouse(run_dir(spark, "widen-silver"), details=True)
+        stored = C.read_table(spark, tables_dir, C.STORED_OBSERVATIONS)
+    else:
+        TB.create_tables(spark, lake)
+        stored = TB.read(spark, lake, TB.SILVER)
+    return widening.widen_silver(spark, lake, stored, C.bronze_lines(spark, tables_dir))
+
+
 def publish_catalog(spark: SparkSession, tables_dir: str, root: str | None = None, database: str = "weather") -> DataFrame:
     """The data dictionary of the silver and gold tables, after publishing them for SQL in ``database``.
 

@@ -213,6 +213,30 @@ def silver_batch(lines: DataFrame) -> DataFrame:
     return dedup_readings(flatten(lines, keep=()))
 
 
+# JSON path of each detail that silver can hold besides.
+DETAIL_PATHS = {
+    "feels_like_celsius": "$.main.feels_like", "wind_deg": "$.wind.deg", "cloud_cover": "$.clouds.all", "visibility": "$.visibility", "rain_1h": "$.rain['1h']",
+}
+
+
+def with_details(readings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Readings with the columns of :data:`stratus.schemas.DETAILS`, null where their document has no such number.
+
+    They all come from one document: of the accepted lines with the reading's city
+    and timestamp the one landed last (by ``landed_at`` where ``lines`` has it), then
+    that with the largest path and line number.
+    """
+    landed = [c for c in ("landed_at", *LINE_KEY) if c in lines.columns]
+    inspected = without_default(silver_rows(inspect_lines(lines), [*landed, "value"]))
+    found = inspected.select(*READING_KEY, *landed, J.parse_document(F.col("value")).alias("_doc"))
+    found = found.select(*READING_KEY, *landed, *[J.at(F.col("_doc"), path).alias(c) for c, path in DETAIL_PATHS.items()])
+    number = {c: J.as_double(F.col(c), J.kind(F.col(c), J.type_name(F.col(c)))) for c in DETAIL_PATHS}
+    number["feels_like_celsius"] = kelvin_to_celsius(number["feels_like_celsius"])
+    details = F.struct(*[number[c].alias(c) for c in DETAIL_PATHS])
+    last = found.groupBy(*READING_KEY).agg(F.max_by(details, F.struct(*landed)).alias("_details"))
+    return readings.select(*S.SILVER_COLUMNS).join(last, READING_KEY, "left").select(*S.SILVER_COLUMNS, *[f"_details.{c}" for c in DETAIL_PATHS])
+
+
 def stored_readings(silver: DataFrame) -> DataFrame:
     """The readings of a stored silver table that analyst queries use.
 

@@ -99,7 +99,8 @@ def load_lines(
     Every line is parsed once; all tables are derived from the narrow result.
     The report always tells how many lines were rejected or became the default
     row. With ``count`` it also has the row counts of every table, for which
-    ``before`` may carry those that a previous load reported.
+    ``before`` may carry those that a previous load reported. Where silver has
+    details, their documents are parsed once more.
     """
     if mode not in (IDEMPOTENT, APPEND):
         raise ValueError(f"unknown load mode {mode!r}")
@@ -115,7 +116,7 @@ def load_lines(
 
         # 1. silver
         new_rows = batch if mode == APPEND else silver.new_readings(batch, TB.read(spark, lake, TB.SILVER))
-        TB.append(new_rows, lake, TB.SILVER)
+        TB.append(silver.with_details(new_rows, lines) if lake.details else new_rows, lake, TB.SILVER)
 
         # 2. rejects and defaulted documents, keyed by line so that a rerun adds none
         rejects, defaulted = silver.rejects(inspected), silver.defaulted(inspected)

@@ -36,6 +36,9 @@ SILVER = T.StructType(
     ]
 )
 
+# What silver can hold besides, for readings whose document says so.
+DETAILS = T.StructType([T.StructField(c, T.DoubleType()) for c in ("feels_like_celsius", "wind_deg", "cloud_cover", "visibility", "rain_1h")])
+
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
 
 # Columns that decide which row survives when several rows share (city, timestamp).
@@ -136,6 +139,11 @@ COMMENTS = {
         "description": "Text description of weather conditions",
         "timestamp": "Timestamp of data collection",
         "obs_date": "Date of data collection, by which the table is partitioned",
+        "feels_like_celsius": "Temperature as people feel it, in Celsius",
+        "wind_deg": "Direction that the wind comes from, in degrees",
+        "cloud_cover": "Cloud cover percentage",
+        "visibility": "Visibility in meters",
+        "rain_1h": "Rain of the last hour in mm",
     },
     "fact": {
         "date_key": "Date key for joining with DateDim",

@@ -44,40 +44,47 @@ class Lakehouse:
 
     ``earlier`` names Parquet tables of an earlier warehouse by table. Their rows
     belong to the table as if they had been copied, but are read where they are:
-    such a table can be added to, not rewritten.
+    such a table can be added to, not rewritten. With ``details``, silver also has the
+    columns of :data:`stratus.schemas.DETAILS`.
     """
 
     root: str
     earlier: Mapping[str, str] = field(default_factory=dict)
+    details: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-
-def columns(table: str) -> list[str]:
-    return [f.name for f in LAYOUT[table][0].fields]
+    def schema(self, table: str) -> T.StructType:
+        own = LAYOUT[table][0]
+        return T.StructType([*own.fields, *S.DETAILS.fields]) if self.details and table == SILVER else own
 
 
 def create_tables(spark: SparkSession, lake: Lakehouse) -> None:
     """Create every table that does not exist yet, empty; existing ones are kept."""
-    for table, (schema, parts) in LAYOUT.items():
-        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(
+    for table, (_, parts) in LAYOUT.items():
+        spark.createDataFrame([], lake.schema(table)).write.mode("ignore").partitionBy(*parts).parquet(
             lake.path(table)
         )
 
 
 def read(spark: SparkSession, lake: Lakehouse, table: str) -> DataFrame:
-    schema, _ = LAYOUT[table]
-    own = spark.read.schema(schema).parquet(lake.path(table)).select(*columns(table))
+    schema = lake.schema(table)
+    own = spark.read.schema(schema).parquet(lake.path(table)).select(*schema.names)
     if table not in lake.earlier:
         return own
-    earlier = spark.read.parquet(lake.earlier[table])
-    return earlier.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).unionByName(own)
+    return _typed(spark.read.parquet(lake.earlier[table]), schema).unionByName(own)
+
 
+def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``; details that ``df`` lacks are null."""
+    lacking = {f.name for f in S.DETAILS.fields} - set(df.columns)
+    return df.select(*[(F.lit(None) if f.name in lacking else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
-def _prepared(df: DataFrame, table: str) -> DataFrame:
-    schema, parts = LAYOUT[table]
-    out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+def _prepared(df: DataFrame, lake: Lakehouse, table: str) -> DataFrame:
+    _, parts = LAYOUT[table]
+    out = _typed(df, lake.schema(table))
     # Spread large partitions over several tasks (AQE splits skewed ones) while
     # keeping few files per partition value.
     return out.hint("rebalance", *parts) if parts else out
@@ -91,7 +98,7 @@ def _only_own_rows(lake: Lakehouse, table: str) -> None:
 def append(df: DataFrame, lake: Lakehouse, table: str) -> None:
     """Add rows to a table; stored rows are never rewritten."""
     _, parts = LAYOUT[table]
-    _prepared(df, table).write.mode("append").partitionBy(*parts).parquet(lake.path(table))
+    _prepared(df, lake, table).write.mode("append").partitionBy(*parts).parquet(lake.path(table))
 
 
 def overwrite_partitions(df: DataFrame, lake: Lakehouse, table: str) -> None:
@@ -99,7 +106,7 @@ def overwrite_partitions(df: DataFrame, lake: Lakehouse, table: str) -> None:
     _only_own_rows(lake, table)
     _, parts = LAYOUT[table]
     (
-        _prepared(df, table)
+        _prepared(df, lake, table)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -116,12 +123,12 @@ def replace_partitions(df: DataFrame, lake: Lakehouse, table: str, values: DataF
     that a correction touches.
     """
     _only_own_rows(lake, table)
-    schema, (part,) = LAYOUT[table]
-    staged = _prepared(df, table).checkpoint(eager=True)
+    _, (part,) = LAYOUT[table]
+    staged = _prepared(df, lake, table).checkpoint(eager=True)
     overwrite_partitions(staged, lake, table)
     filled = staged.select(part).distinct().withColumnRenamed(part, "_filled")
     emptied = values.toDF(part).distinct().join(filled, F.col(part).eqNullSafe(F.col("_filled")), "left_anti")
-    stored = [f.name for f in schema.fields if f.name != part]
+    stored = [c for c in staged.columns if c != part]
     for row in emptied.select(F.col(part).cast("string")).collect():
         folder = f"{lake.path(table)}/{part}={'__HIVE_DEFAULT_PARTITION__' if row[0] is None else row[0]}"
         staged.limit(0).select(*stored).write.mode("overwrite").parquet(folder)
@@ -135,7 +142,7 @@ def replace(df: DataFrame, lake: Lakehouse, table: str) -> None:
     """
     _only_own_rows(lake, table)
     _, parts = LAYOUT[table]
-    staged = _prepared(df, table).checkpoint(eager=True)
+    staged = _prepared(df, lake, table).checkpoint(eager=True)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         *parts
     ).parquet(lake.path(table))
@@ -159,13 +166,13 @@ def register_catalog(spark: SparkSession, lake: Lakehouse, database: str) -> Non
     its data was not made here and is an error.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table, (schema, parts) in LAYOUT.items():
+    for table, (_, parts) in LAYOUT.items():
         name = f"{database}.{table}"
         if spark.catalog.tableExists(name):
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} exists and holds data of its own")
             spark.sql(f"DROP TABLE {name}")  # the entry alone; the files of an external table stay
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()} COMMENT '{S.COMMENTS[table][f.name]}'" for f in schema.fields)
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()} COMMENT '{S.COMMENTS[table][f.name]}'" for f in lake.schema(table).fields)
         partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{partitioned} LOCATION '{lake.path(table)}'")
         if parts:
