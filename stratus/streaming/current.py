@@ -10,7 +10,7 @@ from stratus import schemas as S
 from stratus.functions.keys import city_key
 from stratus.operators import silver
 from stratus.session import written
-from stratus.streaming.bronze import FILES_PER_BATCH, bronze_stream
+from stratus.streaming.bronze import bronze_stream
 
 SHOWN = ["city", "country", "timestamp", "temp_celsius", "humidity", "pressure", "wind_speed", "description"]
 
@@ -54,7 +54,7 @@ def read_current_conditions(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_current_conditions(
-    spark: SparkSession, stored: DataFrame, bronze_root: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, stored: DataFrame, bronze_root: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Take in every bronze file not yet committed and keep the table under ``out`` current.
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from stratus import schemas as S
@@ -179,3 +180,26 @@ def test_current_conditions_do_not_depend_on_the_order_of_files(spark, tmp_path)
             current.stream_current_conditions(spark, readings, str(base / "bronze"), out, check, per_batch)
         got = {r.city_key: (r.city, r.timestamp.hour, round(r.temp_celsius, 2), r.humidity) for r in current.read_current_conditions(spark, out).collect()}
         assert got == {"alpha_xx": ("ALPHA", 5, 20.0, None), "beta_xx": ("Beta", 12, 7.0, None), "delta_xx": ("Delta", 12, 8.0, None), "gamma_xx": ("Gamma", 1, 5.0, None)}
+
+
+def _runs(spark, root, base):
+    """Each stream over ``root``, by name."""
+    lake, check = TB.Lakehouse(f"{base}/lake"), f"{base}/check"
+    stored = spark.createDataFrame([], S.SILVER)
+    return {
+        "incremental_load": lambda: B.incremental_load(spark, lake, root, check),
+        "silver": lambda: B.stream_silver(spark, lake, root, check),
+        "rejects": lambda: B.stream_rejects(spark, lake, root, check),
+        "daily_averages": lambda: B.stream_daily_averages(spark, lake, root, check),
+        "hourly_city_counts": lambda: B.stream_hourly_city_counts(spark, root, f"{base}/out", check),
+        "late_alerts": lambda: B.stream_late_alerts(spark, root, f"{base}/out", check),
+        "current_conditions": lambda: current.stream_current_conditions(spark, stored, root, f"{base}/out", check),
+    }
+
+
+@pytest.mark.parametrize("name", ["incremental_load", "silver", "rejects", "daily_averages", "hourly_city_counts", "late_alerts", "current_conditions"])
+def test_many_small_files_make_one_micro_batch(spark, tmp_path, name):
+    root = str(tmp_path / "bronze")
+    _write(root, [(f"ingest_date=2026-10-01/{k}.json", 1, [_doc(f"City {k}", "2026-10-01T01:00:00", 280.15)]) for k in range(70)])
+    progress = _runs(spark, root, tmp_path)[name]().recentProgress
+    assert [p.numInputRows > 0 for p in progress].count(True) == 1
