@@ -3,16 +3,14 @@
 The model reads subword ids. Attention over the ids so far gives the weights of a
 few next-id distributions; their mixture is the prediction, an exact probability
 at little cost per id. The first distribution is the frequency of ids in all
-training documents. The attention is first trained on windows of a few of them, then
-by all tasks side by side on a fixed share of the windows of all, so that it learns from
-more the larger the corpus is. The other distributions follow from expected counts over all
+training documents. The attention starts from windows of a few of them and is then
+trained on every id of all of them, by all tasks side by side. The other distributions follow from expected counts over all
 training documents. Texts are scored in overlapping windows: each id is
 scored once, with at least ``CONTEXT`` ids before it in view.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -30,7 +28,7 @@ WINDOW, CONTEXT = 32, 8
 WIDTH, MIXED = 16, 16
 FREQUENT = 200_000
 SAMPLE_DOCS, SAMPLE_WINDOWS = 2000, 32  # to start from
-SHARE = 32  # one in so many windows of all training documents is learnt from after that
+BATCH = 256  # windows to a step of the training on all documents
 
 _ONES = np.ones((max(WINDOW, MIXED), 1), np.float32)
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
@@ -111,6 +109,7 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
     return ((counts + 0.5) / (counts.sum() + 0.5 * len(counts))).astype(np.float32)
 
 
+_PLACES = np.arange(BATCH)[:, None] * WINDOW + np.arange(WINDOW + 1)
 _AWAY = np.abs(np.arange(WINDOW)[:, None] - np.arange(WINDOW)[None])
 
 
@@ -264,7 +263,7 @@ def _ids(packed: bytes, path: str) -> np.ndarray:
 
 
 def _trained(texts: DataFrame, path: str, end_id: int, steps: int) -> Scorer:
-    """The model of the training rows of ``texts``: distributions from all of them, attention from windows of a sample."""
+    """The model of the training rows of ``texts``: distributions and attention from all of them; a few give the attention's first values."""
     size = word_ids(path).tokenizer.get_vocab_size()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -295,8 +294,9 @@ def _trained(texts: DataFrame, path: str, end_id: int, steps: int) -> Scorer:
 
 
 def _learnt_together(training: DataFrame, model: Attention, emit: np.ndarray, path: str, end_id: int) -> Attention:
-    """``model`` after every task has gone on training it on one in ``SHARE`` windows of its documents.
+    """``model`` after every task has gone on training it on all of its documents.
 
+    Their ids are read as one sequence, cut so that each id is learnt once as the next one.
     The parameters that the tasks arrive at are averaged, those of an id by how often
     each task has seen it.
     """
@@ -305,17 +305,23 @@ def _learnt_together(training: DataFrame, model: Attention, emit: np.ndarray, pa
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, emit = shared.value
         own = Attention({n: x.copy() for n, x in start.layers.items()}, start.squares)
-        seen, steps, held = np.zeros(len(emit), np.int64), 0, []
+        seen, steps, held = np.zeros(len(emit), np.int64), 0, np.array([end_id])
+
+        def take(windows: np.ndarray) -> None:
+            nonlocal steps
+            own.learn(windows, emit)
+            np.add.at(seen, windows[:, :-1].ravel(), 1)
+            steps += 1
+
         for batch in batches:
-            for packed in batch["ids"].to_pylist():
-                ids = np.append(end_id, _ids(packed, path))
-                last = len(ids) // (WINDOW + 1)
-                held += [ids[at * (WINDOW + 1) : (at + 1) * (WINDOW + 1)] for at in range(zlib.crc32(packed) % SHARE, last, SHARE)]
-                while len(held) >= 64:
-                    windows, held = np.stack(held[:64]), held[64:]
-                    own.learn(windows, emit)
-                    seen += np.bincount(windows[:, :-1].ravel(), minlength=len(seen))
-                    steps += 1
+            for part in slices(batch, "ids"):
+                held = np.append(held, _ids(b"".join(part["ids"].to_pylist()), path))
+                while len(held) > BATCH * WINDOW:
+                    take(held[_PLACES])
+                    held = held[BATCH * WINDOW :]
+        if len(held) > 1:  # filled up in front with ends of texts
+            rest = np.append(np.full(-(len(held) - 1) % WINDOW, end_id), held)
+            take(rest[_PLACES[: len(rest) // WINDOW]])
         if steps:
             for name, layer in own.layers.items():
                 rows = layer.reshape(-1, WIDTH)

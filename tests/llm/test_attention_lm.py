@@ -63,7 +63,7 @@ def test_scores_are_probabilities_and_do_not_depend_on_windows():
         assert alone == pytest.approx(own, rel=1e-4)
 
 
-def test_the_model_learns_from_every_training_text(spark, monkeypatch):
+def test_the_model_learns_from_every_training_text(spark):
     rng, path = np.random.default_rng(5), subwords.default_path("word_bpe_49k.json")
     texts = [np.repeat(rng.integers(0, 400, n), 2) for n in rng.integers(1, 150, 300)]
     counts = np.bincount(np.concatenate(texts), minlength=49408)
@@ -72,7 +72,6 @@ def test_the_model_learns_from_every_training_text(spark, monkeypatch):
     table = spark.createDataFrame([(bytearray(t.astype("<u2").tobytes()),) for t in texts], "ids binary")
     expected = attention_lm._expected(table, model, path, END)
     assert np.allclose(expected.sum(axis=1), counts, atol=1e-2)
-    monkeypatch.setattr(attention_lm, "SHARE", 1)
     layers = {name: layer.copy() for name, layer in attention.layers.items()}
     learnt = attention_lm._learnt_together(table.repartition(2), attention, emit, path, END)
     assert all((learnt.layers[name] != layer).any() for name, layer in layers.items())
@@ -81,6 +80,17 @@ def test_the_model_learns_from_every_training_text(spark, monkeypatch):
     assert better.scores(texts, END).sum() > model.scores(texts, END).sum()
 
 
+def test_attention_changes_for_every_id_of_short_and_long_texts(spark):
+    path = subwords.default_path("word_bpe_49k.json")
+    texts = [np.append(np.arange(at, at + n), END) for at, n in ((100, 3), (200, 32), (300, 33), (1000, 9000))]
+    attention, emit = attention_lm.train(np.zeros((0, attention_lm.WINDOW + 1), np.int64), np.ones(49408), steps=1)
+    before = attention.layers["e"].copy()
+    table = spark.createDataFrame([(bytearray(t.astype("<u2").tobytes()),) for t in texts], "ids binary")
+    learnt = attention_lm._learnt_together(table.coalesce(1), attention, emit, path, END).layers["e"]
+    changed = set(np.flatnonzero((learnt != before).any(axis=1)))
+    assert changed == set(np.concatenate(texts))
+
+
 def test_rare_words_are_joined_and_empty_tables_pass(make_docs, monkeypatch, rows):
     monkeypatch.setattr(attention_lm, "FREQUENT", 3)
     path = subwords.default_path("word_bpe_49k.json")
