@@ -18,6 +18,7 @@ from stratus import schemas as S
 from stratus.functions.calendar import date_key
 from stratus.functions.keys import city_key
 from stratus.operators import gold, silver
+from stratus.operators.documents import inspect_lines
 from stratus.operators.relational import keep_smallest
 from stratus.plans.daily import add_dimensions, averages_of_dates
 from stratus.session import written
@@ -71,7 +72,12 @@ def merge_corrections(spark: SparkSession, lake: TB.Lakehouse, lines: DataFrame)
 
 def first_landed(lines: DataFrame) -> DataFrame:
     """The readings of accepted lines as an incremental load keeps them: landed first wins, then the smallest row."""
-    rows = silver.without_default(silver.flatten(lines, keep=("landed_at",)))
+    return first_of_inspected(inspect_lines(lines))
+
+
+def first_of_inspected(inspected: DataFrame) -> DataFrame:
+    """:func:`first_landed` of lines that are inspected already."""
+    rows = silver.without_default(silver.silver_rows(inspected, keep=("landed_at",)))
     return keep_smallest(rows, silver.READING_KEY, ["landed_at", *S.SILVER_TIEBREAK]).select(*S.SILVER_COLUMNS)
 
 
