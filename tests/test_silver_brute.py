@@ -1,6 +1,7 @@
 """The silver and daily-fact operators against a row-by-row statement of the rules."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,21 @@ def test_reasons_of_odd_shapes_match(spark):
         assert got[path][0] == reason, (value, got[path], reason)
         if reason is None:
             assert got[path][1] == missing, value
+
+
+def test_the_code_that_inspects_lines_can_be_compiled(spark, capsys):
+    """The JVM compiles methods of up to 8,000 bytes; longer ones run many times slower."""
+    lines = spark.range(9).select(F.col("id").cast("string").alias("value"))
+    documents.inspect_lines(lines).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_values_missing_from_a_container_of_another_kind(spark):
+    """Documents made up for this test: the container is there, but isn't what holds such values."""
+    whole = '"name": "A", "timestamp": "2026-10-01T00:00:00", "coord": {"lat": 1, "lon": 2}, "main": {"temp": 280, "humidity": 7, "pressure": 9}, "wind": {"speed": 1}'
+    rest = ['"sys": 5, "weather": [{"description": "d"}]', '"sys": {}, "weather": [{"description": "d"}]', '"sys": {"country": "X"}, "weather": []', '"sys": {"country": "X"}, "weather": {}']
+    lines = spark.createDataFrame([(k, f"{{{whole}, {r}}}") for k, r in enumerate(rest)], "line_no int, value string")
+    got = documents.inspect_lines(lines).orderBy("line_no").select("reason", "missing_key").collect()
+    assert [r.reason for r in got] == ["bad_type", None, "empty_weather", "bad_type"]
+    assert got[1].missing_key == "country"
