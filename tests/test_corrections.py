@@ -9,7 +9,7 @@ from stratus import schemas as S
 from stratus.jobs import common as C
 from stratus.jobs import loads
 from stratus.operators import silver
-from stratus.plans import corrections
+from stratus.plans import corrections, daily
 from stratus.session import run_dir
 from stratus.sources import tables as TB
 from tests import brute
@@ -89,3 +89,10 @@ def test_a_withdrawn_day_leaves_no_trace(spark):
     assert sorted((r.city, r.temp_celsius) for r in TB.read(spark, lake, TB.SILVER).collect()) == [("Bb", 12.0), ("Cc", 17.0)]
     assert sorted((r.date_key, r.avg_temp_celsius) for r in TB.read(spark, lake, TB.FACT).collect()) == [(20261002, 12.0), (20261003, 17.0)]
     assert TB.count_rows(spark, lake, TB.REJECTS) == 0
+
+
+def test_first_readings_of_lines_inspected_for_all_tables(spark, odd):
+    lines = C.bronze_lines(spark, odd.folder)
+    once = corrections.first_of_inspected(daily.inspected_once(lines, "landed_at"))
+    assert once.exceptAll(corrections.first_landed(lines)).isEmpty()
+    assert once.count() == corrections.first_landed(lines).count() > 0
