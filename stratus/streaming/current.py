@@ -10,7 +10,7 @@ from stratus import schemas as S
 from stratus.functions.keys import city_key
 from stratus.operators import silver
 from stratus.session import written
-from stratus.streaming.bronze import bronze_stream
+from stratus.streaming.bronze import bronze_stream, finish
 
 SHOWN = ["city", "country", "timestamp", "temp_celsius", "humidity", "pressure", "wind_speed", "description"]
 
@@ -75,12 +75,5 @@ def stream_current_conditions(
     lines = latest_landed(bronze_stream(spark, bronze_root, files_per_batch))
     if not _versions(spark, out):
         write(spark.createDataFrame([], lines.schema), 0)
-    query = (
-        lines.writeStream.outputMode("complete")
-        .foreachBatch(lambda landed, batch_id: write(landed, batch_id + 1))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    writer = lines.writeStream.outputMode("complete").foreachBatch(lambda landed, batch_id: write(landed, batch_id + 1))
+    return finish(spark, writer.option("checkpointLocation", checkpoint))

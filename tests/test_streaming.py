@@ -203,3 +203,21 @@ def test_many_small_files_make_one_micro_batch(spark, tmp_path, name):
     _write(root, [(f"ingest_date=2026-10-01/{k}.json", 1, [_doc(f"City {k}", "2026-10-01T01:00:00", 280.15)]) for k in range(70)])
     progress = _runs(spark, root, tmp_path)[name]().recentProgress
     assert [p.numInputRows > 0 for p in progress].count(True) == 1
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session set to more shuffle partitions than its cores can use at once; gives twice the number of cores."""
+    before, cores = spark.conf.get(B.PARTITIONS), spark.sparkContext.defaultParallelism
+    spark.conf.set(B.PARTITIONS, 5 * cores)
+    yield 2 * cores
+    assert spark.conf.get(B.PARTITIONS) == str(5 * cores)  # the session keeps its own setting
+    spark.conf.set(B.PARTITIONS, before)
+
+
+def test_current_conditions_keep_state_in_few_partitions(spark, tmp_path, many_partitions):
+    _write(tmp_path / "bronze", FILES)
+    stored = spark.createDataFrame([], S.SILVER)
+    current.stream_current_conditions(spark, stored, str(tmp_path / "bronze"), str(tmp_path / "out"), str(tmp_path / "cp"))
+    assert len([p for p in os.listdir(tmp_path / "cp/state/0") if p.isdigit()]) == many_partitions
+    assert current.read_current_conditions(spark, str(tmp_path / "out")).count() == 3
