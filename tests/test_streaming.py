@@ -221,3 +221,9 @@ def test_current_conditions_keep_state_in_few_partitions(spark, tmp_path, many_p
     current.stream_current_conditions(spark, stored, str(tmp_path / "bronze"), str(tmp_path / "out"), str(tmp_path / "cp"))
     assert len([p for p in os.listdir(tmp_path / "cp/state/0") if p.isdigit()]) == many_partitions
     assert current.read_current_conditions(spark, str(tmp_path / "out")).count() == 3
+
+
+def test_hourly_counts_keep_state_in_few_partitions(spark, tmp_path, many_partitions):
+    _write(tmp_path / "bronze", FILES)
+    B.stream_hourly_city_counts(spark, str(tmp_path / "bronze"), str(tmp_path / "out"), str(tmp_path / "cp"))
+    assert len([p for p in os.listdir(tmp_path / "cp/state/0") if p.isdigit()]) == many_partitions
