@@ -123,3 +123,13 @@ def test_values_missing_from_a_container_of_another_kind(spark):
     got = documents.inspect_lines(lines).orderBy("line_no").select("reason", "missing_key").collect()
     assert [r.reason for r in got] == ["bad_type", None, "empty_weather", "bad_type"]
     assert got[1].missing_key == "country"
+
+
+def test_whole_numbers_are_read_however_they_are_written(spark):
+    """Documents made up for this test; a long beyond 2**53 keeps its last digit."""
+    document = '{"name": "A", "timestamp": "2026-10-01T00:00:00", "sys": {"country": "X"}, "coord": {"lat": 1, "lon": 2}, "main": {"temp": 280, "humidity": %s, "pressure": 9}, "wind": {"speed": 1}, "weather": [{"description": "d"}]}'
+    numbers = ["70", "70.0", "7e1", "9007199254740993", "70.5", '"70"', "null"]
+    lines = spark.createDataFrame([(k, document % n) for k, n in enumerate(numbers)], "line_no int, value string")
+    got = documents.inspect_lines(lines).orderBy("line_no").select("reason", "humidity").collect()
+    assert [r.reason for r in got] == [None, None, None, None, "bad_type", "bad_type", None]
+    assert [got[k].humidity for k in (0, 1, 2, 3, 6)] == [70, 70, 70, 9007199254740993, None]
