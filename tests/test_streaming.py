@@ -227,3 +227,10 @@ def test_hourly_counts_keep_state_in_few_partitions(spark, tmp_path, many_partit
     _write(tmp_path / "bronze", FILES)
     B.stream_hourly_city_counts(spark, str(tmp_path / "bronze"), str(tmp_path / "out"), str(tmp_path / "cp"))
     assert len([p for p in os.listdir(tmp_path / "cp/state/0") if p.isdigit()]) == many_partitions
+
+
+def test_loads_shuffle_a_micro_batch_into_few_partitions(spark, tmp_path, many_partitions):
+    _write(tmp_path / "bronze", FILES)
+    seen = []
+    B._run(spark, str(tmp_path / "bronze"), None, str(tmp_path / "cp"), lambda batch: seen.append(batch.sparkSession.conf.get(B.PARTITIONS)))
+    assert seen == [str(many_partitions)]
