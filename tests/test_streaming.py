@@ -234,3 +234,9 @@ def test_loads_shuffle_a_micro_batch_into_few_partitions(spark, tmp_path, many_p
     seen = []
     B._run(spark, str(tmp_path / "bronze"), None, str(tmp_path / "cp"), lambda batch: seen.append(batch.sparkSession.conf.get(B.PARTITIONS)))
     assert seen == [str(many_partitions)]
+
+
+def test_whole_files_are_read_as_bytes(spark, tmp_path, capsys):
+    _write(tmp_path / "bronze", FILES)
+    B.bronze_stream(spark, str(tmp_path / "bronze")).explain(True)
+    assert "binaryFile" in capsys.readouterr().out
