@@ -20,7 +20,7 @@ from stratus.functions.keys import city_key
 from stratus.operators import gold, silver
 from stratus.operators.documents import inspect_lines
 from stratus.operators.relational import keep_smallest
-from stratus.plans.daily import add_dimensions, averages_of_dates
+from stratus.plans.daily import add_cities, add_dates, averages_of_dates
 from stratus.session import written
 from stratus.sources import tables as TB
 from stratus.sources.bronze import select_day
@@ -43,7 +43,8 @@ def rewrite_readings(spark: SparkSession, lake: TB.Lakehouse, gone: DataFrame, r
     )
     kept = stored.join(gone.select(*silver.READING_KEY), silver.READING_KEY, "left_anti")
     TB.replace_partitions(silver.each_reading_once(kept).unionByName(rows.select(*S.SILVER_COLUMNS)), lake, TB.SILVER, dates)
-    add_dimensions(spark, lake, rows)
+    add_dates(spark, lake, rows)
+    add_cities(spark, lake, rows)
     known = dates.where("obs_date IS NOT NULL")
     TB.replace_partitions(averages_of_dates(spark, lake, F.broadcast(known)), lake, TB.FACT, known.select(date_key(F.col("obs_date"))))
     return dates

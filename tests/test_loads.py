@@ -1,6 +1,7 @@
 """Daily loads, sinks and repairs: reruns change nothing, partial runs are repaired."""
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,21 @@ def test_rerun_changes_no_table(spark, data_dir):
     assert _contents(spark, lake) == first
 
 
+def test_tables_that_need_nothing_of_each_other_are_written_at_the_same_time(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    lake = loads.seeded_lakehouse(spark, folder, "test-together")
+    both, append = threading.Barrier(2, timeout=60), TB.append
+
+    def meet(df, lake, table):
+        if table in (TB.REJECTS, TB.CITY_DIM):
+            both.wait()  # fails unless the other table is being written too
+        append(df, lake, table)
+
+    monkeypatch.setattr(TB, "append", meet)
+    daily.load_lines(spark, lake, loads.day_lines(spark, folder, "2026-10-01"))
+    assert TB.count_rows(spark, lake, TB.FACT) > 0
+
+
 def test_partial_run_is_repaired_by_rerun(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     clean = loads.seeded_lakehouse(spark, folder, "test-clean")
