@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stratus.functions.calendar import ISO_STAMP_PATTERN
 from stratus.functions.keys import city_key
 from stratus.operators import documents, gold, silver
 from stratus.sources.bronze import read_lines_table
@@ -115,6 +116,12 @@ def test_the_code_that_inspects_lines_can_be_compiled(spark, capsys):
     assert sizes and max(sizes) < 8000
 
 
+def test_the_stamp_of_a_line_is_read_once(spark, capsys):
+    lines = spark.range(9).select(F.col("id").cast("string").alias("value"))
+    silver.without_default(silver.flatten(lines, keep=())).select("city", "timestamp").explain()
+    assert capsys.readouterr().out.count(ISO_STAMP_PATTERN) == 1
+
+
 def test_values_missing_from_a_container_of_another_kind(spark):
     """Documents made up for this test: the container is there, but isn't what holds such values."""
     whole = '"name": "A", "timestamp": "2026-10-01T00:00:00", "coord": {"lat": 1, "lon": 2}, "main": {"temp": 280, "humidity": 7, "pressure": 9}, "wind": {"speed": 1}'
