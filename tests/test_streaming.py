@@ -236,6 +236,15 @@ def test_loads_shuffle_a_micro_batch_into_few_partitions(spark, tmp_path, many_p
     assert seen == [str(many_partitions)]
 
 
+def test_small_files_are_dealt_to_few_tasks(spark, tmp_path):
+    _write(tmp_path / "bronze", FILES)
+    names, seen = (B.OPEN_COST, B.LEAST_TASKS), []
+    before = [spark.conf.get(n, None) for n in names]
+    B._run(spark, str(tmp_path / "bronze"), None, str(tmp_path / "cp"), lambda batch: seen.append([spark.conf.get(n) for n in names]))
+    assert seen == [[str(B.OPEN_COST_BYTES), str(4 * spark.sparkContext.defaultParallelism)]]
+    assert [spark.conf.get(n, None) for n in names] == before  # the session keeps its own settings
+
+
 def test_whole_files_are_read_as_bytes(spark, tmp_path, capsys):
     _write(tmp_path / "bronze", FILES)
     B.bronze_stream(spark, str(tmp_path / "bronze")).explain(True)
