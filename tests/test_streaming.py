@@ -245,6 +245,16 @@ def test_small_files_are_dealt_to_few_tasks(spark, tmp_path):
     assert [spark.conf.get(n, None) for n in names] == before  # the session keeps its own settings
 
 
+def test_later_micro_batches_are_as_large_as_the_first(spark, tmp_path):
+    folder = tmp_path / "bronze/ingest_date=2026-10-01"
+    folder.mkdir(parents=True)
+    for k in range(15_600):
+        (folder / f"{k}.json").touch()
+    seen = []
+    B._run(spark, str(tmp_path / "bronze"), 5_200, str(tmp_path / "cp"), lambda batch: seen.append(len(batch.inputFiles())))
+    assert len(seen) == 3
+
+
 def test_whole_files_are_read_as_bytes(spark, tmp_path, capsys):
     _write(tmp_path / "bronze", FILES)
     B.bronze_stream(spark, str(tmp_path / "bronze")).explain(True)
