withdraw_landing_day: parse lines once and read only the dates it changes

Symptom: Taking back a landing day parsed every landed line a second time and read the whole silver table for each step.
Evidence: Over 48,789 lines the profiler counted 1,131,213 rows read, 27 MB shuffled and 2,738 CPU seconds a GB. Plans showed a second parse of all lines, and scans of silver without a filter on its partitions, since Spark prunes by a join only where the other side has a selective filter.
Fix: Lines inspected for the load also serve the withdrawal, readings are picked by key before their copies are compared, and the few dates concerned are looked up first, so that a plain filter leaves the other partitions unread. merge_corrections rewrites its dates in the same way.
Effect: at 1 GB of input CPU 1933 -> 1350 s, shuffle 2.82 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.08 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 219 -> 126 MB; at 6 GB of input CPU 6339 -> 4562 s, shuffle 16.49 -> 12.69 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 12.19 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 2010 -> 1465 s, shuffle 2.82 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.08 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 219 -> 126 MB.

@@ -245,11 +245,12 @@ def withdraw_landing_day(spark: SparkSession, tables_dir: str, day: _dt.date | s
     lines = C.bronze_lines(spark, tables_dir)
     inspected = written(daily.inspected_once(lines, "landed_at"), "inspected-lines")  # parsed once for all tables
     landed = written(corrections.first_of_inspected(inspected), "landed-readings")
-    TB.append(silver.new_readings(landed, TB.read(spark, lake, TB.SILVER)), lake, TB.SILVER)
-    for table, rows in ((TB.REJECTS, silver.rejects(inspected)), (TB.DEFAULTED, silver.defaulted(inspected))):
+    TB.append(silver.new_readings(landed, TB.read(spark, lake, TB.SILVER), cached=True), lake, TB.SILVER)
+    aside = written(daily.set_aside(inspected), "lines-set-aside")
+    for table, rows in ((TB.REJECTS, silver.rejects(aside)), (TB.DEFAULTED, silver.defaulted(aside))):
         TB.append(daily.new_of_days(rows, TB.read(spark, lake, table)), lake, table)
-    TB.overwrite_partitions(daily.averages_of_dates(spark, lake, silver.touched_dates(landed)), lake, TB.FACT)
-    return corrections.withdraw_landing_day(spark, lake, lines, C.stored_readings(spark, tables_dir), day)
+    TB.overwrite_partitions(daily.averages_of_dates(spark, lake, silver.listed(silver.touched_dates(landed))), lake, TB.FACT)
+    return corrections.withdraw_landing_day(spark, lake, inspected, C.stored_readings(spark, tables_dir), day)
 
 
 # Reference SQL (DuckDB dialect) of the repaired dimensions and the rebuilt fact.

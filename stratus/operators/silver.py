@@ -187,23 +187,39 @@ def touched_dates(rows: DataFrame, margin: int = 0) -> DataFrame:
     return F.broadcast(dates.distinct())
 
 
-def rows_of_dates(table: DataFrame, dates: DataFrame) -> DataFrame:
-    """Rows of a silver table (partitioned by ``obs_date``) on the given dates."""
-    return table.join(dates, "obs_date", "left_semi")
+def listed(dates: DataFrame) -> list[str | None]:
+    """The values of a frame of distinct dates as texts, one for each calendar day at most.
+
+    With these at hand, :func:`rows_of_dates` reads no other partition. A join leaves
+    partitions out only where the plan of ``dates`` has a selective filter, which that
+    of stored or cached rows has not.
+    """
+    return [row[0] for row in dates.select(F.col("obs_date").cast("string")).collect()]
+
+
+def rows_of_dates(table: DataFrame, dates: DataFrame | Sequence[str | None]) -> DataFrame:
+    """Rows of a silver table (partitioned by ``obs_date``) on the given dates; a list may name None for rows without one."""
+    if isinstance(dates, DataFrame):
+        return table.join(dates, "obs_date", "left_semi")
+    known = F.col("obs_date").isin([d for d in dates if d is not None])
+    return table.where(known | F.col("obs_date").isNull() if None in dates else known)
 
 
-def new_readings(rows: DataFrame, table: DataFrame) -> DataFrame:
+def new_readings(rows: DataFrame, table: DataFrame, cached: bool = False) -> DataFrame:
     """Rows whose reading (city, timestamp) a silver table does not hold yet.
 
     Only the table's partitions within :data:`DATE_MARGIN_DAYS` of the rows'
     dates, and the one of rows without a date, can hold such a reading, so a
-    daily load reads a few partitions of silver, not all of it.
+    daily load reads a few partitions of silver, not all of it. Dates of ``cached``
+    (or stored) rows are looked up first.
     """
-    return keep_new(rows, rows_near(table, rows).select(*READING_KEY), READING_KEY)
+    return keep_new(rows, rows_near(table, rows, cached).select(*READING_KEY), READING_KEY)
 
 
-def rows_near(table: DataFrame, rows: DataFrame) -> DataFrame:
+def rows_near(table: DataFrame, rows: DataFrame, cached: bool = False) -> DataFrame:
     """The rows of a silver table that can hold the readings of ``rows``: near their dates, or without one."""
+    if cached:
+        return rows_of_dates(table, [*listed(touched_dates(touched_dates(rows), DATE_MARGIN_DAYS)), None])
     near = rows_of_dates(table, touched_dates(rows, DATE_MARGIN_DAYS)).select(*table.columns)
     return near.unionByName(table.where(F.col("obs_date").isNull()))
 

@@ -33,20 +33,18 @@ def rewrite_readings(spark: SparkSession, lake: TB.Lakehouse, gone: DataFrame, r
 
     Returns the dates whose partitions were written again. On these dates every
     reading is then stored once; default rows and rows without a timestamp stay as
-    they are. Reading both frames must not depend on the tables written here.
+    they are. Both frames are stored or cached, and reading them must not depend on the tables written here.
     """
-    near = silver.rows_near(TB.read(spark, lake, TB.SILVER), gone)
+    near = silver.rows_near(TB.read(spark, lake, TB.SILVER), gone, cached=True)
     touched = near.join(gone.select(*silver.READING_KEY), silver.READING_KEY, "left_semi").select("obs_date")
     dates = written(touched.unionByName(rows.select("obs_date")).distinct(), "changed-dates")
-    stored = TB.read(spark, lake, TB.SILVER).join(
-        F.broadcast(dates.toDF("_date")), F.col("obs_date").eqNullSafe(F.col("_date")), "left_semi"  # a row for each calendar day at most
-    )
+    stored = silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), silver.listed(dates))
     kept = stored.join(gone.select(*silver.READING_KEY), silver.READING_KEY, "left_anti")
     TB.replace_partitions(silver.each_reading_once(kept).unionByName(rows.select(*S.SILVER_COLUMNS)), lake, TB.SILVER, dates)
     add_dates(spark, lake, rows)
     add_cities(spark, lake, rows)
     known = dates.where("obs_date IS NOT NULL")
-    TB.replace_partitions(averages_of_dates(spark, lake, F.broadcast(known)), lake, TB.FACT, known.select(date_key(F.col("obs_date"))))
+    TB.replace_partitions(averages_of_dates(spark, lake, silver.listed(known)), lake, TB.FACT, known.select(date_key(F.col("obs_date"))))
     return dates
 
 
@@ -71,22 +69,28 @@ def merge_corrections(spark: SparkSession, lake: TB.Lakehouse, lines: DataFrame)
     return changes
 
 
-def first_landed(lines: DataFrame) -> DataFrame:
-    """The readings of accepted lines as an incremental load keeps them: landed first wins, then the smallest row."""
-    return first_of_inspected(inspect_lines(lines))
+def first_landed(lines: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The readings of accepted lines as an incremental load keeps them: landed first wins, then the smallest row.
+
+    Lines that are inspected already are not parsed again. With ``among``, only
+    the readings (city, timestamp) of that frame are looked at.
+    """
+    return first_of_inspected(lines if "is_default" in lines.columns else inspect_lines(lines), among)
 
 
-def first_of_inspected(inspected: DataFrame) -> DataFrame:
+def first_of_inspected(inspected: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """:func:`first_landed` of lines that are inspected already."""
     rows = silver.without_default(silver.silver_rows(inspected, keep=("landed_at",)))
+    if among is not None:
+        rows = rows.join(among, silver.READING_KEY, "left_semi")
     return keep_smallest(rows, silver.READING_KEY, ["landed_at", *S.SILVER_TIEBREAK]).select(*S.SILVER_COLUMNS)
 
 
 def withdraw_landing_day(spark: SparkSession, lake: TB.Lakehouse, lines: DataFrame, earlier: DataFrame, day: _dt.date | str) -> DataFrame:
     """Leave the lakehouse as if the files of one landing day had never come.
 
-    ``lines`` are all landed lines; those of other days may carry a withdrawn
-    reading too, which then keeps their values. ``earlier`` are stored readings
+    ``lines`` are all landed lines, inspected or not; those of other days may carry a
+    withdrawn reading too, which then keeps their values. ``earlier`` are stored readings
     that never came from ``lines`` and so stay. The day's rejects and defaulted
     documents go as well.
 
@@ -96,18 +100,23 @@ def withdraw_landing_day(spark: SparkSession, lake: TB.Lakehouse, lines: DataFra
     own = first_landed(select_day(lines, day)).select(*silver.READING_KEY)
     doubtful = written(own.join(earlier.select(*silver.READING_KEY), silver.READING_KEY, "left_anti"), "doubtful-readings")
     others = lines.where(~F.col("path").startswith(f"ingest_date={_dt.date.fromisoformat(str(day))}/"))
-    carried = written(first_landed(others).join(doubtful, silver.READING_KEY, "left_semi"), "carried-elsewhere")
+    carried = written(first_landed(others, among=doubtful), "carried-elsewhere")
 
-    stored = silver.stored_readings(TB.read(spark, lake, TB.SILVER))
-    lost = written(stored.join(doubtful, silver.READING_KEY, "left_semi"), "withdrawn-readings")
+    # Readings are picked by key before their copies are compared, so that few rows of silver are shuffled.
+    stored = TB.read(spark, lake, TB.SILVER)
+    lost = written(silver.stored_readings(stored.join(doubtful, silver.READING_KEY, "left_semi")), "withdrawn-readings")
     changed = written(lost.exceptAll(carried).unionByName(carried.exceptAll(lost)), "changed-readings")
-    before = written(_grouped(stored.join(F.broadcast(silver.touched_dates(changed)), "obs_date", "left_semi"), changed, "before"), "before")
+    dates = silver.listed(silver.touched_dates(changed))
+    there = written(silver.rows_of_dates(stored, dates).select(*silver.READING_KEY).toDF("_city", "_timestamp"), "readings-of-dates")
+    same_reading = F.col("city").eqNullSafe(F.col("_city")) & (F.col("timestamp") == F.col("_timestamp"))
+    readings = silver.rows_of_dates(silver.stored_readings(stored.join(there, same_reading, "left_semi")), dates)
+    before = written(_grouped(readings, changed, "before"), "before")
     rewrite_readings(spark, lake, changed, carried.join(changed.select(*silver.READING_KEY), silver.READING_KEY, "left_semi"))
     landed = spark.createDataFrame([(_dt.date.fromisoformat(str(day)),)], "ingest_date date")
     for table in (TB.REJECTS, TB.DEFAULTED):
         TB.replace_partitions(TB.read(spark, lake, table).limit(0), lake, table, landed)
 
-    left = silver.stored_readings(silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), silver.touched_dates(changed)))
+    left = silver.stored_readings(silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), dates))
     both = before.join(_grouped(left, changed, "after"), ["date_key", "city_key"], "full")
     count = lambda when: F.coalesce(f"readings_{when}", F.lit(0)).alias(f"readings_{when}")
     return both.select("date_key", "city_key", count("before"), count("after"), "avg_temp_celsius_before", "avg_temp_celsius_after")

@@ -18,7 +18,7 @@ by side, then the fact, so that no fact row lacks its dimensions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -97,6 +97,11 @@ def inspected_once(lines: DataFrame, *keep: str) -> DataFrame:
     return inspected.withColumn("value", F.when(F.col("reason").isNotNull() | F.col("is_default"), F.col("value")))
 
 
+def set_aside(inspected: DataFrame) -> DataFrame:
+    """The inspected lines that were rejected or became the default row: few, and read several times."""
+    return inspected.where(F.col("reason").isNotNull() | F.col("is_default"))
+
+
 def load_lines(
     spark: SparkSession,
     lake: TB.Lakehouse,
@@ -134,15 +139,15 @@ def load_lines(
         # cities of the whole batch, the default row included
         rejects, defaulted = silver.rejects(inspected), silver.defaulted(inspected)
 
-        def set_aside(table: str, rows: DataFrame) -> None:
+        def add_lines(table: str, rows: DataFrame) -> None:
             TB.append(new_of_days(rows, TB.read(spark, lake, table)), lake, table)
 
         report.rejects_by_reason, report.defaults_by_key, *_ = side_by_side(
             spark,
             lambda: counts_by(rejects, "reason"),
             lambda: counts_by(defaulted, "missing_key"),
-            lambda: set_aside(TB.REJECTS, rejects),
-            lambda: set_aside(TB.DEFAULTED, defaulted),
+            lambda: add_lines(TB.REJECTS, rejects),
+            lambda: add_lines(TB.DEFAULTED, defaulted),
             lambda: add_dates(spark, lake, batch, stored_too=mode == APPEND),
             lambda: add_cities(spark, lake, batch),
         )
@@ -174,8 +179,8 @@ def add_cities(spark: SparkSession, lake: TB.Lakehouse, readings: DataFrame) ->
     TB.append(gold.new_cities(cities, TB.read(spark, lake, TB.CITY_DIM)), lake, TB.CITY_DIM)
 
 
-def averages_of_dates(spark: SparkSession, lake: TB.Lakehouse, dates: DataFrame) -> DataFrame:
-    """Daily averages of the given dates over all readings that silver now holds for them."""
+def averages_of_dates(spark: SparkSession, lake: TB.Lakehouse, dates: DataFrame | Sequence[str | None]) -> DataFrame:
+    """Daily averages of the given dates (see :func:`silver.rows_of_dates`) over all readings that silver now holds for them."""
     return gold.daily_averages(silver.stored_readings(silver.rows_of_dates(TB.read(spark, lake, TB.SILVER), dates)))
 
 

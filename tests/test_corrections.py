@@ -1,6 +1,7 @@
 """Merged corrections and withdrawn landing days, against plain Python over the odd tables."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from stratus.jobs import common as C
 from stratus.jobs import loads
 from stratus.operators import silver
 from stratus.plans import corrections, daily
-from stratus.session import run_dir
+from stratus.session import run_dir, written
 from stratus.sources import tables as TB
 from tests import brute
 from tests.test_job_rows import READING, odd, same, smallest
@@ -96,3 +97,32 @@ def test_first_readings_of_lines_inspected_for_all_tables(spark, odd):
     once = corrections.first_of_inspected(daily.inspected_once(lines, "landed_at"))
     assert once.exceptAll(corrections.first_landed(lines)).isEmpty()
     assert once.count() == corrections.first_landed(lines).count() > 0
+
+
+def test_readings_are_taken_from_inspected_lines_without_parsing_them_again(spark):
+    # Made-up lines: two readings, the first one sent again later.
+    text = '{{"name":"{}","coord":{{"lat":1.0,"lon":2.0}},"weather":[{{"description":"x"}}],"main":{{"temp":{},"humidity":1,"pressure":2}},"wind":{{"speed":1.0}},"sys":{{"country":"XX"}},"timestamp":"2026-10-01T12:00:00"}}'
+    at = dt.datetime(2026, 10, 2)
+    rows = [("a.json", 1, text.format("Aa", 285.15), at), ("a.json", 2, text.format("Bb", 281.15), at), ("b.json", 1, text.format("Aa", 280.15), at + dt.timedelta(hours=1))]
+    lines = spark.createDataFrame(rows, "path string, line_no int, value string, landed_at timestamp")
+    inspected = written(daily.inspected_once(lines, "landed_at"), "test-inspected")
+    landed = corrections.first_landed(inspected)
+    assert "parse_json" not in landed._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.city, r.temp_celsius) for r in landed.collect()) == [("Aa", 12.0), ("Bb", 8.0)]
+    some = corrections.first_landed(lines, among=landed.where("city = 'Aa'").select(*READING))
+    assert [(r.city, r.temp_celsius) for r in some.collect()] == [("Aa", 12.0)]
+
+
+def test_listed_dates_leave_other_partitions_unread(spark):
+    dates = ["2026-10-01", "2026-10-02", "+10000-01-02", None]
+    rows = spark.createDataFrame([(str(d), d) for d in dates], "city string, day string")
+    lake = TB.Lakehouse(run_dir(spark, "test-listed"))
+    stored = rows.select("city", *[F.lit(None).cast(f.dataType).alias(f.name) for f in S.SILVER.fields if f.name not in ("city", "obs_date")], F.col("day").cast("date").alias("obs_date"))
+    TB.append(stored, lake, TB.SILVER)
+    table = TB.read(spark, lake, TB.SILVER)
+    for some in (dates[:1], dates[1:3], dates[2:], [None], []):
+        frame = stored.where(F.col("city").isin([str(d) for d in some])).select("obs_date")
+        got = silver.rows_of_dates(table, silver.listed(frame))
+        assert sorted(r.city for r in got.select("city").collect()) == sorted(map(str, some))
+    plan = silver.rows_of_dates(table, dates[:2])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*2026-10-01", plan)
